@@ -1,0 +1,51 @@
+"""Each query against its reference SQL in DuckDB, on regular and odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import compare_with_sql
+from tests.conftest import duck_views
+from vitrine.operators import kpis, star
+from vitrine.plans import kpis as kpi_jobs
+
+CASES = {
+    "dim_time": (kpi_jobs.dim_time, star.DIM_TIME_SQL),
+    "dim_products": (kpi_jobs.dim_products, star.DIM_PRODUCTS_SQL),
+    "dim_users": (kpi_jobs.dim_users, star.DIM_USERS_SQL),
+    "fact_orders": (kpi_jobs.fact_orders, star.FACT_ORDERS_SQL),
+    "clv_by_order_month": (kpi_jobs.clv_by_order_month, kpis.CLV_BY_ORDER_MONTH_SQL),
+    "country_sales": (kpi_jobs.country_sales, kpis.COUNTRY_SALES_SQL),
+    "clv_by_category": (kpi_jobs.clv_by_category, kpis.CLV_BY_CATEGORY_SQL),
+    "return_rates": (kpi_jobs.return_rates, kpis.RETURN_RATES_SQL),
+    "category_market_share": (kpi_jobs.category_market_share, kpis.CATEGORY_MARKET_SHARE_SQL),
+    "customer_segments": (kpi_jobs.customer_segments, kpis.CUSTOMER_SEGMENTS_SQL),
+    "segment_counts": (kpi_jobs.segment_counts, kpis.SEGMENT_COUNTS_SQL),
+    "revenue_growth_day_weighted": (kpi_jobs.revenue_growth_day_weighted, kpis.REVENUE_GROWTH_DAY_WEIGHTED_SQL),
+    "revenue_growth": (kpi_jobs.revenue_growth, kpis.REVENUE_GROWTH_SQL),
+    "clv_by_cohort": (kpi_jobs.clv_by_cohort, kpis.CLV_BY_COHORT_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_root
+
+    return str(data_root() / request.param)
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duck_views(folder)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, folder, con, name):
+    job, sql = CASES[name]
+    compare_with_sql(job(spark, folder), con, sql)
+
+
+def test_comparison_detects_a_difference(spark, sf001):
+    con = duck_views(sf001)
+    with pytest.raises(AssertionError):
+        compare_with_sql(kpi_jobs.revenue_growth(spark, sf001), con, kpis.REVENUE_GROWTH_DAY_WEIGHTED_SQL)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import discounted
+from vitrine.functions.sqltext import discounted_sql
 from vitrine.operators.enrich import with_luxury_flag
 from vitrine.operators.joins import lookup_join
 from vitrine.schemas import FACT_ORDERS
@@ -107,3 +108,44 @@ def build_star(users: DataFrame, products: DataFrame, orders: DataFrame, brand_t
         dim_products=dp,
         dim_users=du,
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating the same tables.
+# --------------------------------------------------------------------------
+
+
+DIM_TIME_SQL = """
+SELECT DISTINCT strftime(CAST("timestamp" AS DATE), '%Y%m%d') AS date_id,
+       year("timestamp") AS year, month("timestamp") AS month, day("timestamp") AS day
+FROM shop_orders
+"""
+
+DIM_PRODUCTS_SQL = f"""
+SELECT p.product_id AS productkey, p.product_name, p.category, p.brand, p.price, p.discount,
+       {discounted_sql('p.price', 'p.discount')} AS final_price,
+       coalesce(p.brand IN (SELECT brand FROM brand_tiers WHERE tier = 'luxury'), false) AS luxury_brand
+FROM shop_products p
+"""
+
+DIM_USERS_SQL = """
+SELECT user_id AS userkey, first_name, last_name, country, premium_member FROM shop_users
+"""
+
+FACT_ORDERS_SQL = """
+SELECT o.order_id, u.user_id AS userkey, u.country, p.product_id AS productkey, p.category,
+       strftime(CAST(o."timestamp" AS DATE), '%Y%m%d') AS date_id,
+       year(o."timestamp") AS year, month(o."timestamp") AS month,
+       o.quantity, o.total_price, o.order_status
+FROM shop_orders o
+LEFT JOIN shop_users u ON o.user_id = u.user_id
+LEFT JOIN shop_products p ON o.product_id = p.product_id
+"""
+
+# The star as common table expressions, for SQL over the star.
+STAR_CTES_SQL = f"""
+fact_orders AS ({FACT_ORDERS_SQL}),
+dim_time AS ({DIM_TIME_SQL}),
+dim_users AS ({DIM_USERS_SQL}),
+dim_products AS ({DIM_PRODUCTS_SQL})
+"""
