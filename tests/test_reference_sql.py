@@ -6,8 +6,9 @@ import pytest
 
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
-from vitrine.operators import kpis, star
+from vitrine.operators import enrich, kpis, reports, star
 from vitrine.plans import kpis as kpi_jobs
+from vitrine.plans import reports as report_jobs
 
 CASES = {
     "dim_time": (kpi_jobs.dim_time, star.DIM_TIME_SQL),
@@ -24,6 +25,36 @@ CASES = {
     "revenue_growth_day_weighted": (kpi_jobs.revenue_growth_day_weighted, kpis.REVENUE_GROWTH_DAY_WEIGHTED_SQL),
     "revenue_growth": (kpi_jobs.revenue_growth, kpis.REVENUE_GROWTH_SQL),
     "clv_by_cohort": (kpi_jobs.clv_by_cohort, kpis.CLV_BY_COHORT_SQL),
+
+        "revenue_by_region": (report_jobs.revenue_by_region, reports.REVENUE_BY_REGION_SQL),
+        "luxury_share_by_country": (report_jobs.luxury_share_by_country, reports.LUXURY_SHARE_BY_COUNTRY_SQL),
+        "return_rates_by_year_month": (report_jobs.return_rates_by_year_month, reports.RETURN_RATES_BY_YEAR_MONTH_SQL),
+        "top_products_by_category": (report_jobs.top_products_by_category, reports.TOP_PRODUCTS_BY_CATEGORY_SQL),
+        "top_customers": (report_jobs.top_customers, reports.TOP_CUSTOMERS_SQL),
+        "repeat_purchase_rate": (report_jobs.repeat_purchase_rate, reports.REPEAT_PURCHASE_RATE_SQL),
+        "cohort_retention": (report_jobs.cohort_retention, reports.COHORT_RETENTION_SQL),
+        "rfm_scores": (report_jobs.rfm_scores, reports.RFM_SCORES_SQL),
+        "basket_by_brand_tier": (report_jobs.basket_by_brand_tier, reports.BASKET_BY_BRAND_TIER_SQL),
+        "discount_band_sales": (report_jobs.discount_band_sales, reports.DISCOUNT_BAND_SALES_SQL),
+        "stock_vs_demand": (report_jobs.stock_vs_demand, reports.STOCK_VS_DEMAND_SQL),
+        "premium_vs_standard_clv": (report_jobs.premium_vs_standard_clv, reports.PREMIUM_VS_STANDARD_CLV_SQL),
+        "conversion_by_price_band": (report_jobs.conversion_by_price_band, reports.CONVERSION_BY_PRICE_BAND_SQL),
+        "signup_to_first_order": (report_jobs.signup_to_first_order, reports.SIGNUP_TO_FIRST_ORDER_SQL),
+        "orders_before_signup": (report_jobs.orders_before_signup, reports.ORDERS_BEFORE_SIGNUP_SQL),
+        "daily_order_kpis": (report_jobs.daily_order_kpis, reports.DAILY_ORDER_KPIS_SQL),
+        "year_over_year_growth": (report_jobs.year_over_year_growth, reports.YEAR_OVER_YEAR_GROWTH_SQL),
+        "running_revenue": (report_jobs.running_revenue, reports.RUNNING_REVENUE_SQL),
+        "category_brand_rollup": (report_jobs.category_brand_rollup, reports.CATEGORY_BRAND_ROLLUP_SQL),
+        "demographic_sales": (report_jobs.demographic_sales, reports.DEMOGRAPHIC_SALES_SQL),
+        "customer_lifetime_summary": (report_jobs.customer_lifetime_summary, reports.CUSTOMER_LIFETIME_SUMMARY_SQL),
+        "product_performance": (report_jobs.product_performance, reports.PRODUCT_PERFORMANCE_SQL),
+        "late_arrivals_report": (report_jobs.late_arrivals_report, reports.LATE_ARRIVALS_REPORT_SQL),
+        "apply_discount": (report_jobs.apply_discount, enrich.APPLY_DISCOUNT_SQL),
+        "flag_luxury": (report_jobs.flag_luxury, enrich.FLAG_LUXURY_SQL),
+        "price_orders": (report_jobs.price_orders, enrich.PRICE_ORDERS_SQL),
+        "derive_returns": (report_jobs.derive_returns, enrich.DERIVE_RETURNS_SQL),
+        "normalize_order_status": (report_jobs.normalize_order_status, enrich.NORMALIZE_ORDER_STATUS_SQL),
+        "clean_users": (report_jobs.clean_users, enrich.CLEAN_USERS_SQL),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.draws import choice
 from vitrine.functions.numeric import discounted, round_div
+from vitrine.functions.sqltext import canonical_status_sql, discounted_sql, key_sql, ratio_sql
 from vitrine.functions.status import canonical_status, match_key
 from vitrine.operators.joins import lookup_join, small_lookup
 
@@ -113,3 +114,42 @@ def clean_users(users: DataFrame, country_regions: DataFrame) -> DataFrame:
         F.lower(F.trim("email")).alias("email"),
         "premium_member",
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# --------------------------------------------------------------------------
+
+APPLY_DISCOUNT_SQL = f"""
+SELECT product_id, price, discount, {discounted_sql('price', 'discount')} AS final_price FROM shop_products
+"""
+
+FLAG_LUXURY_SQL = """
+SELECT product_id, brand,
+       coalesce(brand IN (SELECT brand FROM brand_tiers WHERE tier = 'luxury'), false) AS luxury_brand
+FROM shop_products
+"""
+
+PRICE_ORDERS_SQL = f"""
+WITH p AS (SELECT product_id, {discounted_sql('price', 'discount')} AS final_price FROM shop_products)
+SELECT o.order_id, o.product_id, o.quantity, p.final_price,
+       {ratio_sql('p.final_price * o.quantity', '1')} AS total_price
+FROM shop_orders o LEFT JOIN p ON o.product_id = p.product_id
+"""
+
+DERIVE_RETURNS_SQL = """
+SELECT order_id, order_status, quantity,
+       CASE WHEN order_status = 'Returned' THEN quantity ELSE 0 END AS returns,
+       CASE WHEN order_status = 'Returned' THEN (CASE WHEN quantity <> 0 THEN 1.00 END) ELSE 0.00 END AS return_rate
+FROM shop_orders
+"""
+
+NORMALIZE_ORDER_STATUS_SQL = f"""
+SELECT order_id, order_status AS raw_status, {canonical_status_sql('order_status')} AS status FROM shop_orders
+"""
+
+CLEAN_USERS_SQL = f"""
+SELECT u.user_id, trim(u.first_name) AS first_name, trim(u.last_name) AS last_name,
+       r.country, r.region, lower(trim(u.email)) AS email, u.premium_member
+FROM shop_users u LEFT JOIN country_regions r ON {key_sql('u.country')} = {key_sql('r.country')}
+"""

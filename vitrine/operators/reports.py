@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import percent, round_div
+from vitrine.functions.sqltext import discounted_sql, key_sql, percent_sql, ratio_sql, returned_sql
 from vitrine.functions.status import match_key, returned_flag
 from vitrine.operators.enrich import luxury_brands, region_lookup
 from vitrine.operators.joins import lookup_join, small_lookup
@@ -22,8 +23,8 @@ from vitrine.operators.ranking import add_tile
 DEFAULT_AS_OF = datetime(2025, 1, 1)
 
 
-def _revenue(c: Column = F.col("total_price")) -> Column:
-    return F.sum(c)
+def _revenue() -> Column:
+    return F.sum("total_price")
 
 
 def _money28(c: Column) -> Column:
@@ -487,3 +488,250 @@ def late_arrivals_report(orders: DataFrame) -> DataFrame:
         F.count_if(late).alias("late"),
         F.max(delay_days).cast("int").alias("max_delay_days"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# --------------------------------------------------------------------------
+
+_LUXURY_KEYS = "(SELECT lower(trim(brand)) FROM brand_tiers WHERE tier = 'luxury')"
+
+REVENUE_BY_REGION_SQL = f"""
+SELECT year(o."timestamp") AS year, r.region, COUNT(*) AS orders, COUNT(DISTINCT o.user_id) AS customers,
+       coalesce(SUM(o.total_price), 0) AS revenue
+FROM shop_orders o
+LEFT JOIN shop_users u ON o.user_id = u.user_id
+LEFT JOIN country_regions r ON {key_sql('u.country')} = {key_sql('r.country')}
+WHERE o."timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LUXURY_SHARE_BY_COUNTRY_SQL = f"""
+WITH rows AS (
+  SELECT r.country, o.total_price,
+         {key_sql('p.brand')} IN {_LUXURY_KEYS} AS lux
+  FROM shop_orders o
+  JOIN shop_users u ON o.user_id = u.user_id
+  JOIN shop_products p ON o.product_id = p.product_id
+  LEFT JOIN country_regions r ON {key_sql('u.country')} = {key_sql('r.country')})
+SELECT country, coalesce(SUM(total_price), 0) AS revenue,
+       coalesce(SUM(CASE WHEN lux THEN total_price END), 0) AS luxury_revenue,
+       {percent_sql('coalesce(SUM(CASE WHEN lux THEN total_price END), 0)', 'coalesce(SUM(total_price), 0)')} AS luxury_share
+FROM rows GROUP BY country
+"""
+
+RETURN_RATES_BY_YEAR_MONTH_SQL = f"""
+SELECT year(o."timestamp") AS year, month(o."timestamp") AS month, p.category,
+       COUNT(*) AS orders, SUM({returned_sql('o.order_status')}) AS returned,
+       {percent_sql(f"SUM({returned_sql('o.order_status')})", 'COUNT(*)', 2, 0)} AS return_rate
+FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+WHERE o."timestamp" IS NOT NULL AND o.order_status IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = """
+WITH sales AS (
+  SELECT p.category, p.product_id, p.product_name, SUM(o.total_price) AS revenue, COUNT(*) AS orders
+  FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+  GROUP BY p.category, p.product_id, p.product_name HAVING SUM(o.total_price) IS NOT NULL),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS rank FROM sales)
+SELECT category, rank, product_id, product_name, revenue, orders FROM ranked WHERE rank <= 10
+"""
+
+TOP_CUSTOMERS_SQL = """
+WITH sales AS (
+  SELECT o.user_id, COUNT(*) AS orders, SUM(o.total_price) AS revenue,
+         MIN(o."timestamp") AS first_order, MAX(o."timestamp") AS last_order
+  FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+  GROUP BY o.user_id HAVING SUM(o.total_price) IS NOT NULL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY revenue DESC, user_id) AS rank FROM sales)
+SELECT rank, user_id, orders, revenue, first_order, last_order FROM ranked WHERE rank <= 100
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH per_user AS (
+  SELECT u.user_id, u.country, COUNT(*) AS n
+  FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id GROUP BY u.user_id, u.country)
+SELECT country, COUNT(*) AS buyers, SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS repeat_buyers,
+       {percent_sql('SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END)', 'COUNT(*)', 2, 0)} AS repeat_rate
+FROM per_user GROUP BY country
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT o.user_id, date_trunc('month', o."timestamp")::DATE AS m
+  FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+  WHERE o."timestamp" IS NOT NULL),
+cohorts AS (SELECT user_id, MIN(m) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month,
+       CAST((year(a.m) - year(c.cohort_month)) * 12 + month(a.m) - month(c.cohort_month) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active,
+       {percent_sql('COUNT(*)', 's.cohort_size', 2, 0)} AS retention
+FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_month)
+GROUP BY c.cohort_month, months_since, s.cohort_size
+"""
+
+RFM_SCORES_SQL = """
+WITH base AS (
+  SELECT o.user_id,
+         CAST((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(MAX(o."timestamp"))) // 86400000000 AS INTEGER) AS recency_days,
+         COUNT(*) AS frequency, coalesce(SUM(o.total_price), 0) AS monetary
+  FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+  WHERE o."timestamp" IS NOT NULL AND o."timestamp" < TIMESTAMP '2025-01-01 00:00:00'
+  GROUP BY o.user_id),
+scored AS (
+  SELECT *, 6 - NTILE(5) OVER (ORDER BY recency_days, user_id) AS r_score,
+            6 - NTILE(5) OVER (ORDER BY frequency DESC, user_id) AS f_score,
+            6 - NTILE(5) OVER (ORDER BY monetary DESC, user_id) AS m_score
+  FROM base)
+SELECT user_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM scored
+"""
+
+BASKET_BY_BRAND_TIER_SQL = f"""
+SELECT coalesce(t.tier, 'unknown') AS tier, COUNT(*) AS orders, coalesce(SUM(o.quantity), 0) AS units,
+       coalesce(SUM(o.total_price), 0) AS revenue,
+       {ratio_sql('SUM(o.total_price)', 'COUNT(o.total_price)')} AS avg_order_value
+FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+LEFT JOIN brand_tiers t ON {key_sql('p.brand')} = {key_sql('t.brand')}
+GROUP BY 1
+"""
+
+DISCOUNT_BAND_SALES_SQL = f"""
+SELECT CASE WHEN p.discount = 0 THEN 'none' WHEN p.discount > 0 AND p.discount < 20 THEN 'low'
+            WHEN p.discount >= 20 AND p.discount < 35 THEN 'mid' WHEN p.discount >= 35 THEN 'high'
+            ELSE 'unknown' END AS band,
+       COUNT(DISTINCT p.product_id) AS products, COUNT(*) AS orders,
+       coalesce(SUM(o.quantity), 0) AS units, coalesce(SUM(o.total_price), 0) AS revenue,
+       {percent_sql(f"SUM({returned_sql('o.order_status')})", 'COUNT(o.order_status)', 2, 0)} AS return_rate
+FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+GROUP BY 1
+"""
+
+STOCK_VS_DEMAND_SQL = f"""
+WITH units AS (
+  SELECT product_id, SUM(quantity) AS u FROM shop_orders
+  WHERE "timestamp" >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 90 DAY
+    AND "timestamp" < TIMESTAMP '2025-01-01 00:00:00'
+  GROUP BY product_id)
+SELECT p.product_id, p.stock, coalesce(u.u, 0) AS units_90d,
+       CASE WHEN p.stock IS NOT NULL AND coalesce(u.u, 0) > 0
+            THEN {ratio_sql('p.stock * 90', 'u.u', 2, 0)} END AS cover_days
+FROM shop_products p LEFT JOIN units u ON p.product_id = u.product_id
+"""
+
+PREMIUM_VS_STANDARD_CLV_SQL = f"""
+SELECT u.premium_member, COUNT(DISTINCT u.user_id) AS customers, COUNT(*) AS orders,
+       coalesce(SUM(o.total_price), 0) AS revenue,
+       {ratio_sql('coalesce(SUM(o.total_price), 0)', 'COUNT(DISTINCT u.user_id)')} AS avg_clv,
+       {ratio_sql('COUNT(*)', 'COUNT(DISTINCT u.user_id)', 2, 0)} AS avg_orders,
+       {percent_sql(f"SUM({returned_sql('o.order_status')})", 'COUNT(*)', 2, 0)} AS returned_share
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+GROUP BY u.premium_member
+"""
+
+CONVERSION_BY_PRICE_BAND_SQL = f"""
+WITH priced AS (
+  SELECT o.conversion_rate, {discounted_sql('p.price', 'p.discount')} AS final_price
+  FROM shop_orders o LEFT JOIN shop_products p ON o.product_id = p.product_id)
+SELECT CASE WHEN final_price < 200 THEN 'under_200' WHEN final_price >= 200 THEN 'from_200' END AS band,
+       COUNT(*) AS orders, COUNT(conversion_rate) AS rated,
+       {ratio_sql('SUM(conversion_rate)', 'COUNT(conversion_rate)', 4)} AS avg_conversion
+FROM priced GROUP BY 1
+"""
+
+SIGNUP_TO_FIRST_ORDER_SQL = """
+WITH firsts AS (
+  SELECT user_id, MIN("timestamp") AS first_order_at FROM shop_orders
+  WHERE "timestamp" IS NOT NULL GROUP BY user_id)
+SELECT u.user_id, u.signup_date, f.first_order_at,
+       CAST(date_diff('day', u.signup_date, CAST(f.first_order_at AS DATE)) AS INTEGER) AS days_to_first_order,
+       date_diff('day', u.signup_date, CAST(f.first_order_at AS DATE)) < 0 AS ordered_before_signup
+FROM shop_users u JOIN firsts f ON u.user_id = f.user_id
+WHERE u.signup_date IS NOT NULL
+"""
+
+ORDERS_BEFORE_SIGNUP_SQL = """
+SELECT o.order_id, o.user_id, CAST(o."timestamp" AS DATE) AS order_date, u.signup_date,
+       CAST(date_diff('day', CAST(o."timestamp" AS DATE), u.signup_date) AS INTEGER) AS days_early
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+WHERE o."timestamp" IS NOT NULL AND u.signup_date IS NOT NULL AND CAST(o."timestamp" AS DATE) < u.signup_date
+"""
+
+DAILY_ORDER_KPIS_SQL = f"""
+SELECT CAST("timestamp" AS DATE) AS order_date, COUNT(*) AS orders, COUNT(DISTINCT user_id) AS customers,
+       coalesce(SUM(quantity), 0) AS units, coalesce(SUM(total_price), 0) AS revenue,
+       SUM({returned_sql('order_status')}) AS returned,
+       {ratio_sql('SUM(total_price)', 'COUNT(total_price)')} AS avg_order_value
+FROM shop_orders WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+_MONTHLY_SQL = """
+SELECT year("timestamp") AS year, month("timestamp") AS month, coalesce(SUM(total_price), 0) AS revenue
+FROM shop_orders WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = f"""
+WITH m AS ({_MONTHLY_SQL})
+SELECT a.year, a.month, a.revenue, b.revenue AS previous_year_revenue,
+       CASE WHEN b.revenue > 0 THEN {percent_sql('a.revenue - b.revenue', 'b.revenue')} END AS yoy_growth
+FROM m a LEFT JOIN m b ON b.year = a.year - 1 AND b.month = a.month
+"""
+
+RUNNING_REVENUE_SQL = f"""
+WITH m AS ({_MONTHLY_SQL})
+SELECT year, month, revenue,
+       SUM(revenue) OVER (ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+       SUM(revenue) OVER (PARTITION BY year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year_to_date
+FROM m
+"""
+
+CATEGORY_BRAND_ROLLUP_SQL = """
+WITH j AS (SELECT p.category, p.brand, o.total_price
+           FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id)
+SELECT 'detail' AS level, category, brand, COUNT(*) AS orders, coalesce(SUM(total_price), 0) AS revenue
+FROM j GROUP BY category, brand
+UNION ALL
+SELECT 'category', category, NULL, COUNT(*), coalesce(SUM(total_price), 0) FROM j GROUP BY category
+UNION ALL
+SELECT 'total', NULL, NULL, COUNT(*), coalesce(SUM(total_price), 0) FROM j
+"""
+
+DEMOGRAPHIC_SALES_SQL = """
+SELECT u.gender,
+       CASE WHEN u.age IS NULL THEN NULL WHEN u.age < 18 OR u.age > 100 THEN 'invalid'
+            WHEN u.age <= 24 THEN '18-24' WHEN u.age <= 34 THEN '25-34' WHEN u.age <= 44 THEN '35-44'
+            WHEN u.age <= 54 THEN '45-54' WHEN u.age <= 64 THEN '55-64' ELSE '65-100' END AS age_band,
+       COUNT(DISTINCT u.user_id) AS customers, COUNT(*) AS orders, coalesce(SUM(o.total_price), 0) AS revenue
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+GROUP BY 1, 2
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+SELECT u.user_id, COUNT(o.order_id) AS orders, coalesce(SUM(o.total_price), 0) AS revenue,
+       coalesce(SUM(CASE WHEN o.order_id IS NOT NULL THEN {returned_sql('o.order_status')} END), 0) AS returned_orders,
+       MIN(o."timestamp") AS first_order_at, MAX(o."timestamp") AS last_order_at,
+       COUNT(DISTINCT date_trunc('month', o."timestamp")) AS active_months
+FROM shop_users u LEFT JOIN shop_orders o ON o.user_id = u.user_id
+GROUP BY u.user_id
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+SELECT p.product_id, COUNT(o.order_id) AS orders, coalesce(SUM(o.quantity), 0) AS units,
+       coalesce(SUM(o.total_price), 0) AS revenue,
+       coalesce(SUM(CASE WHEN o.order_id IS NOT NULL THEN {returned_sql('o.order_status')} END), 0) AS returned,
+       {percent_sql(f"SUM(CASE WHEN o.order_id IS NOT NULL THEN {returned_sql('o.order_status')} END)", 'COUNT(o.order_status)', 2, 0)} AS return_rate
+FROM shop_products p LEFT JOIN shop_orders o ON o.product_id = p.product_id
+GROUP BY p.product_id
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT CAST(ingested_at AS DATE) AS arrival_date, COUNT(*) AS arrived,
+       SUM(CASE WHEN "timestamp" IS NULL THEN 1 ELSE 0 END) AS undated,
+       SUM(CASE WHEN ingested_at > "timestamp" + INTERVAL 24 HOUR THEN 1 ELSE 0 END) AS late,
+       CAST(MAX(trunc((epoch_us(ingested_at) - epoch_us("timestamp")) / 86400000000.0)) AS INTEGER) AS max_delay_days
+FROM shop_orders GROUP BY 1
+"""
