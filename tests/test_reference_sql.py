@@ -6,8 +6,10 @@ import pytest
 
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
-from vitrine.operators import enrich, kpis, reports, star
+from vitrine.operators import changes, enrich, kpis, quality, reports, star
 from vitrine.plans import kpis as kpi_jobs
+from vitrine.plans import checks as check_jobs
+from vitrine.plans import feeds as feed_jobs
 from vitrine.plans import reports as report_jobs
 
 CASES = {
@@ -55,6 +57,15 @@ CASES = {
         "derive_returns": (report_jobs.derive_returns, enrich.DERIVE_RETURNS_SQL),
         "normalize_order_status": (report_jobs.normalize_order_status, enrich.NORMALIZE_ORDER_STATUS_SQL),
         "clean_users": (report_jobs.clean_users, enrich.CLEAN_USERS_SQL),
+    "apply_order_updates": (feed_jobs.apply_order_updates, changes.APPLY_ORDER_UPDATES_SQL),
+    "order_status_transitions": (feed_jobs.order_status_transitions, changes.ORDER_STATUS_TRANSITIONS_SQL),
+    "fulfilment_times": (feed_jobs.fulfilment_times, changes.FULFILMENT_TIMES_SQL),
+    "merge_user_updates": (feed_jobs.merge_user_updates, changes.MERGE_USER_UPDATES_SQL),
+    "scd2_user_history": (feed_jobs.scd2_user_history, changes.SCD2_USER_HISTORY_SQL),
+    "ingest_order_drops": (feed_jobs.ingest_order_drops, changes.INGEST_ORDER_DROPS_SQL),
+    "merge_order_drops": (feed_jobs.merge_order_drops, changes.MERGE_ORDER_DROPS_SQL),
+    "validate_orders": (check_jobs.validate_orders, quality.VALIDATE_ORDERS_SQL),
+    "data_quality_summary": (check_jobs.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
 }
 
 

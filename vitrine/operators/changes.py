@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.sqltext import canonical_status_sql
 from vitrine.functions.status import canonical_status
 from vitrine.operators.ranking import global_rank
 from vitrine.schemas import ORDER_CSV_FIELDS
@@ -295,3 +296,165 @@ def merge_order_drops(orders: DataFrame, records: DataFrame) -> DataFrame:
         *[F.when(has, F.col(f"__rec.{c}")).otherwise(F.col(c)).alias(c) for c in cols],
         "ingested_at",
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# --------------------------------------------------------------------------
+
+_COUNTED_SQL = f"""
+SELECT DISTINCT order_id, update_id, {canonical_status_sql('status')} AS status, event_time
+FROM order_updates WHERE {canonical_status_sql('status')} IS NOT NULL
+"""
+
+APPLY_ORDER_UPDATES_SQL = f"""
+WITH c AS ({_COUNTED_SQL}),
+r AS (SELECT order_id, status, event_time,
+             ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY event_time DESC, update_id DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY order_id) AS changes
+      FROM c)
+SELECT o.order_id,
+       CASE WHEN r.order_id IS NOT NULL THEN r.status ELSE {canonical_status_sql('o.order_status')} END AS status,
+       CASE WHEN r.order_id IS NOT NULL THEN r.event_time ELSE o."timestamp" END AS status_time,
+       coalesce(r.changes, 0) AS changes
+FROM shop_orders o LEFT JOIN (SELECT * FROM r WHERE rn = 1) r ON o.order_id = r.order_id
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH c AS ({_COUNTED_SQL}),
+k AS (SELECT c.*, {canonical_status_sql('o.order_status')} AS initial
+      FROM c JOIN shop_orders o ON c.order_id = o.order_id),
+s AS (SELECT order_id,
+             CASE WHEN ROW_NUMBER() OVER w = 1 THEN initial ELSE LAG(status) OVER w END AS from_status,
+             status AS to_status
+      FROM k WINDOW w AS (PARTITION BY order_id ORDER BY event_time, update_id))
+SELECT from_status, to_status, COUNT(*) AS transitions, COUNT(DISTINCT order_id) AS orders
+FROM s GROUP BY 1, 2
+"""
+
+FULFILMENT_TIMES_SQL = f"""
+WITH c AS ({_COUNTED_SQL}),
+f AS (SELECT order_id, MIN(CASE WHEN status = 'Completed' THEN event_time END) AS done_at,
+             MIN(CASE WHEN status = 'Returned' THEN event_time END) AS returned_at
+      FROM c GROUP BY order_id),
+d AS (SELECT o.order_id, year(o."timestamp") AS year, month(o."timestamp") AS month,
+             (epoch_us(f.done_at) - epoch_us(o."timestamp")) / 86400000000.0 AS tc,
+             (epoch_us(f.returned_at) - epoch_us(o."timestamp")) / 86400000000.0 AS tr
+      FROM shop_orders o LEFT JOIN f ON o.order_id = f.order_id WHERE o."timestamp" IS NOT NULL),
+rc AS (SELECT year, month, tc, ROW_NUMBER() OVER (PARTITION BY year, month ORDER BY tc, order_id) AS i,
+              COUNT(*) OVER (PARTITION BY year, month) AS n FROM d WHERE tc IS NOT NULL),
+rr AS (SELECT year, month, tr, ROW_NUMBER() OVER (PARTITION BY year, month ORDER BY tr, order_id) AS i,
+              COUNT(*) OVER (PARTITION BY year, month) AS n FROM d WHERE tr IS NOT NULL),
+months AS (SELECT DISTINCT year, month FROM d)
+SELECT m.year, m.month, coalesce(a.n, 0) AS completed, a.tc AS median_days_to_complete,
+       coalesce(b.n, 0) AS returned, b.tr AS median_days_to_return
+FROM months m
+LEFT JOIN (SELECT * FROM rc WHERE i = CAST(ceil(n / 2.0) AS BIGINT)) a ON a.year = m.year AND a.month = m.month
+LEFT JOIN (SELECT * FROM rr WHERE i = CAST(ceil(n / 2.0) AS BIGINT)) b ON b.year = m.year AND b.month = m.month
+"""
+
+_KNOWN_USER_CHANGES_SQL = """
+SELECT DISTINCT * FROM user_updates WHERE user_id IN (SELECT user_id FROM shop_users)
+"""
+
+
+def _latest_value_sql(column: str) -> str:
+    return f"""
+    SELECT user_id, {column} AS v FROM (
+      SELECT user_id, {column}, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) AS rn
+      FROM ch WHERE op = 'update' AND {column} IS NOT NULL) WHERE rn = 1"""
+
+
+MERGE_USER_UPDATES_SQL = f"""
+WITH ch AS ({_KNOWN_USER_CHANGES_SQL}),
+l AS (SELECT user_id, op, changed_at FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM ch)
+      WHERE rn = 1),
+lc AS ({_latest_value_sql('country')}),
+lp AS ({_latest_value_sql('premium_member')}),
+le AS ({_latest_value_sql('email')})
+SELECT u.user_id, u.first_name, u.last_name, coalesce(lc.v, u.country) AS country,
+       coalesce(lp.v, u.premium_member) AS premium_member, coalesce(le.v, u.email) AS email,
+       l.changed_at AS updated_at
+FROM shop_users u
+LEFT JOIN l ON u.user_id = l.user_id
+LEFT JOIN lc ON u.user_id = lc.user_id
+LEFT JOIN lp ON u.user_id = lp.user_id
+LEFT JOIN le ON u.user_id = le.user_id
+WHERE l.op IS NULL OR l.op <> 'delete'
+"""
+
+SCD2_USER_HISTORY_SQL = f"""
+WITH ch AS ({_KNOWN_USER_CHANGES_SQL}),
+rows AS (
+  SELECT user_id, CAST(NULL AS TIMESTAMP) AS changed_at, CAST(NULL AS BIGINT) AS change_id, 'base' AS op,
+         country, premium_member, email, 0 AS seq FROM shop_users
+  UNION ALL
+  SELECT user_id, changed_at, change_id, op, country, premium_member, email, 1 FROM ch),
+w AS (
+  SELECT *,
+         last_value(CASE WHEN op <> 'delete' THEN country END IGNORE NULLS) OVER upto AS c_country,
+         last_value(CASE WHEN op <> 'delete' THEN premium_member END IGNORE NULLS) OVER upto AS c_premium,
+         last_value(CASE WHEN op <> 'delete' THEN email END IGNORE NULLS) OVER upto AS c_email,
+         LEAD(changed_at) OVER ordered AS valid_to,
+         SUM(CASE WHEN op <> 'delete' THEN 1 ELSE 0 END) OVER upto AS version
+  FROM rows
+  WINDOW ordered AS (PARTITION BY user_id ORDER BY seq, changed_at, change_id),
+         upto AS (PARTITION BY user_id ORDER BY seq, changed_at, change_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT user_id, CAST(version AS INTEGER) AS version, c_country AS country, c_premium AS premium_member,
+       c_email AS email, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM w WHERE op <> 'delete'
+"""
+
+_INT_FIELD = "regexp_full_match({f}, '[+-]?[0-9]+')"
+_DEC_FIELD = "regexp_full_match({f}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')"
+_TS_FIELD = "regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+
+
+def _opt(f: str, test: str, cast: str) -> str:
+    return f"({f} = '' OR ({test.format(f=f)} AND {cast} IS NOT NULL))"
+
+
+INGEST_ORDER_DROPS_SQL = f"""
+WITH d AS (SELECT DISTINCT file_name, line_no, line FROM order_drops WHERE line_no > 1),
+p AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM d),
+v AS (SELECT file_name, line_no, line, len(f) AS n,
+             f[1] AS a1, f[2] AS a2, f[3] AS a3, f[4] AS a4, f[5] AS a5, f[6] AS a6, f[7] AS a7, f[8] AS a8
+      FROM p)
+SELECT file_name, line_no,
+       TRY_CAST(a1 AS BIGINT) AS order_id,
+       CASE WHEN a2 <> '' THEN TRY_CAST(a2 AS BIGINT) END AS user_id,
+       CASE WHEN a3 <> '' THEN TRY_CAST(a3 AS BIGINT) END AS product_id,
+       CASE WHEN a4 <> '' THEN TRY_CAST(a4 AS INTEGER) END AS quantity,
+       CASE WHEN a5 <> '' THEN TRY_CAST(a5 AS DECIMAL(18,2)) END AS total_price,
+       CASE WHEN a6 <> '' THEN a6 END AS order_status,
+       CASE WHEN a7 <> '' THEN TRY_CAST(a7 AS DECIMAL(5,2)) END AS conversion_rate,
+       CASE WHEN a8 <> '' THEN TRY_STRPTIME(a8, '%Y-%m-%d %H:%M:%S') END AS "timestamp"
+FROM v
+WHERE trim(line) <> '' AND n = 8 AND a1 <> ''
+  AND {_INT_FIELD.format(f='a1')} AND TRY_CAST(a1 AS BIGINT) IS NOT NULL
+  AND {_opt('a2', _INT_FIELD, 'TRY_CAST(a2 AS BIGINT)')}
+  AND {_opt('a3', _INT_FIELD, 'TRY_CAST(a3 AS BIGINT)')}
+  AND {_opt('a4', _INT_FIELD, 'TRY_CAST(a4 AS INTEGER)')}
+  AND {_opt('a5', _DEC_FIELD, 'TRY_CAST(a5 AS DECIMAL(18,2))')}
+  AND {_opt('a7', _DEC_FIELD, 'TRY_CAST(a7 AS DECIMAL(5,2))')}
+  AND {_opt('a8', _TS_FIELD, "TRY_STRPTIME(a8, '%Y-%m-%d %H:%M:%S')")}
+"""
+
+MERGE_ORDER_DROPS_SQL = f"""
+WITH valid AS ({INGEST_ORDER_DROPS_SQL}),
+w AS (SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY file_name DESC, line_no DESC) AS rn FROM valid)
+      WHERE rn = 1)
+SELECT coalesce(o.order_id, w.order_id) AS order_id,
+       CASE WHEN w.order_id IS NOT NULL THEN w.user_id ELSE o.user_id END AS user_id,
+       CASE WHEN w.order_id IS NOT NULL THEN w.product_id ELSE o.product_id END AS product_id,
+       CASE WHEN w.order_id IS NOT NULL THEN w.quantity ELSE o.quantity END AS quantity,
+       CASE WHEN w.order_id IS NOT NULL THEN w.total_price ELSE o.total_price END AS total_price,
+       CASE WHEN w.order_id IS NOT NULL THEN w.order_status ELSE o.order_status END AS order_status,
+       CASE WHEN w.order_id IS NOT NULL THEN w.conversion_rate ELSE o.conversion_rate END AS conversion_rate,
+       CASE WHEN w.order_id IS NOT NULL THEN w."timestamp" ELSE o."timestamp" END AS "timestamp",
+       o.ingested_at
+FROM shop_orders o FULL OUTER JOIN w ON o.order_id = w.order_id
+"""

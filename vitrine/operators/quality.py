@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.sqltext import key_sql
 from vitrine.functions.status import CANONICAL_STATUSES, match_key
 from vitrine.operators.joins import lookup_join, small_lookup
 
@@ -123,3 +124,52 @@ def data_quality_summary(
         .unionByName(_summary("shop_users", u, user_rules))
         .unionByName(_summary("shop_products", p, product_rules))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# --------------------------------------------------------------------------
+
+_ORDER_FLAGS_SQL = f"""
+SELECT o.order_id,
+       o.user_id IS NULL AS user_missing,
+       o.user_id IS NOT NULL AND u.user_id IS NULL AS user_unknown,
+       o.product_id IS NULL AS product_missing,
+       o.product_id IS NOT NULL AND p.product_id IS NULL AS product_unknown,
+       o.quantity IS NULL OR o.quantity < 1 AS quantity_invalid,
+       o.total_price IS NULL AS price_missing,
+       o.order_status IS NULL OR {key_sql('o.order_status')} NOT IN ('completed', 'pending', 'cancelled', 'returned')
+         AS status_invalid,
+       o."timestamp" IS NULL AS timestamp_missing
+FROM shop_orders o
+LEFT JOIN shop_users u ON o.user_id = u.user_id
+LEFT JOIN shop_products p ON o.product_id = p.product_id
+"""
+
+VALIDATE_ORDERS_SQL = f"""
+WITH c AS ({_ORDER_FLAGS_SQL})
+{" UNION ALL ".join(f"SELECT order_id, '{r}' AS rule FROM c WHERE {r}" for r in ORDER_RULES)}
+"""
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+WITH c AS ({_ORDER_FLAGS_SQL}),
+u AS (SELECT u.*, r.country AS known_country FROM shop_users u
+      LEFT JOIN (SELECT DISTINCT {key_sql('country')} AS country FROM country_regions) r
+      ON {key_sql('u.country')} = r.country),
+p AS (SELECT p.*, b.brand AS known_brand FROM shop_products p
+      LEFT JOIN (SELECT DISTINCT {key_sql('brand')} AS brand FROM brand_tiers) b
+      ON {key_sql('p.brand')} = b.brand)
+{" UNION ALL ".join(
+    f"SELECT 'shop_orders' AS table_name, '{r}' AS rule, COUNT(*) AS rows, SUM(CASE WHEN {r} THEN 1 ELSE 0 END) AS violations FROM c"
+    for r in ORDER_RULES)}
+UNION ALL SELECT 'shop_users', 'country_unknown', COUNT(*),
+  SUM(CASE WHEN country IS NULL OR known_country IS NULL THEN 1 ELSE 0 END) FROM u
+UNION ALL SELECT 'shop_users', 'age_invalid', COUNT(*),
+  SUM(CASE WHEN age IS NULL OR age < 18 OR age > 100 THEN 1 ELSE 0 END) FROM u
+UNION ALL SELECT 'shop_users', 'email_missing', COUNT(*), SUM(CASE WHEN email IS NULL THEN 1 ELSE 0 END) FROM u
+UNION ALL SELECT 'shop_products', 'price_missing', COUNT(*), SUM(CASE WHEN price IS NULL THEN 1 ELSE 0 END) FROM p
+UNION ALL SELECT 'shop_products', 'price_zero', COUNT(*), SUM(CASE WHEN price = 0 THEN 1 ELSE 0 END) FROM p
+UNION ALL SELECT 'shop_products', 'brand_unknown', COUNT(*),
+  SUM(CASE WHEN brand IS NULL OR known_brand IS NULL THEN 1 ELSE 0 END) FROM p
+UNION ALL SELECT 'shop_products', 'category_missing', COUNT(*), SUM(CASE WHEN category IS NULL THEN 1 ELSE 0 END) FROM p
+"""
