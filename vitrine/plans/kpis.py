@@ -12,18 +12,25 @@ from vitrine.operators import kpis, star
 from vitrine.sources.tables import ShopTables
 
 
-def raw_star(spark: SparkSession, root: str) -> star.Star:
-    """The star schema computed from the raw tables under ``root``."""
+def raw_star(spark: SparkSession, root: str, users: bool = True, products: bool = True) -> star.Star:
+    """The star schema computed from the raw tables under ``root``.
+
+    ``users`` / ``products`` False skips that dimension's lookup in the fact
+    (its columns stay NULL); each report below asks only for what it reads.
+    """
     t = ShopTables(spark, root)
-    return star.build_star(t.users, t.products, t.orders, t.brand_tiers)
+    du = star.dim_users(t.users)
+    dp = star.dim_products(t.products, t.brand_tiers)
+    fact = star.fact_orders(t.orders, du if users else None, dp if products else None)
+    return star.Star(fact_orders=fact, dim_time=star.dim_time(t.orders), dim_products=dp, dim_users=du)
 
 
 def clv_by_order_month(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.clv_by_order_month(raw_star(spark, root))
+    return kpis.clv_by_order_month(raw_star(spark, root, products=False))
 
 
 def country_sales(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.country_sales(raw_star(spark, root))
+    return kpis.country_sales(raw_star(spark, root, products=False))
 
 
 def clv_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -35,27 +42,27 @@ def return_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_market_share(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.category_market_share(raw_star(spark, root))
+    return kpis.category_market_share(raw_star(spark, root, users=False))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.customer_segments(raw_star(spark, root))
+    return kpis.customer_segments(raw_star(spark, root, products=False))
 
 
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.segment_counts(raw_star(spark, root))
+    return kpis.segment_counts(raw_star(spark, root, products=False))
 
 
 def revenue_growth_day_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.revenue_growth_day_weighted(raw_star(spark, root))
+    return kpis.revenue_growth_day_weighted(raw_star(spark, root, users=False, products=False))
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.revenue_growth(raw_star(spark, root))
+    return kpis.revenue_growth(raw_star(spark, root, users=False, products=False))
 
 
 def clv_by_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.clv_by_cohort(raw_star(spark, root))
+    return kpis.clv_by_cohort(raw_star(spark, root, products=False))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
