@@ -93,9 +93,7 @@ def lookup_join(
         dim.join(hot, F.col(dim_key) == F.col(_HKEY), "left")
         .withColumn(
             _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ).cast("int"),
+            F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
         )
         .drop(_HKEY, _HOT)
         .withColumnRenamed(_SALT, _SALT + "_d")
