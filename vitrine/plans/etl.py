@@ -74,6 +74,14 @@ def export_single_file(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Reference SQL (DuckDB): the raw order table as stored.
+READ_RAW_ORDERS_SQL = """
+SELECT order_id, user_id, product_id, quantity, total_price, order_status, conversion_rate,
+       "timestamp", ingested_at
+FROM shop_orders
+"""
+
+
 def read_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     """The raw order table, checked against its declared schema."""
     return read_declared(spark, table_path(root, "shop_orders"), SHOP_ORDERS, "shop_orders")
