@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.joins import lookup_join
+from vitrine.session import ensure_checkpoint_dir
 
 
 def approx_daily_active_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -91,8 +93,14 @@ def heavy_hitter_products(orders: DataFrame, support: float = 0.001, error: floa
     summaries = orders.select("product_id").mapInPandas(
         _misra_gries(counters, "product_id"), "product_id long, count long"
     )
-    merged = summaries.groupBy("product_id").agg(F.sum("count").alias("orders"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    # At most `counters` rows per input partition; kept so the data is read once.
+    merged = summaries.groupBy("product_id").agg(F.sum("count").alias("orders")).checkpoint(eager=True)
     total = merged.where(F.col("product_id").isNull()).select(F.sum("orders")).scalar()
-    return merged.where(
-        F.col("product_id").isNotNull() & (F.col("orders") >= total * F.lit(support - error))
-    ).select("product_id", F.col("orders").cast("long"))
+    # orders >= (support - error) * N, compared exactly in integers (millionths).
+    millionths = int((Decimal(str(support)) - Decimal(str(error))) * 1_000_000)
+    lhs = F.col("orders").cast("decimal(38,0)") * F.lit(1_000_000)
+    rhs = total.cast("decimal(38,0)") * F.lit(millionths)
+    return merged.where(F.col("product_id").isNotNull() & (lhs >= rhs)).select(
+        "product_id", F.col("orders").cast("long")
+    )
