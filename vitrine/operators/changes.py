@@ -4,19 +4,21 @@ The feeds are delivered at least once and out of order. Every operator here is
 stated by its result, never by arrival order: re-delivered copies collapse on
 their id, and "latest" means greatest (event time, id). Latest values are found
 with ``max(struct(...))`` aggregations, which combine partially on the map side,
-rather than with windows that would put all of one key's changes in one task.
+and ordered histories with a skew-safe ordered scan (``operators.sequences``),
+never with windows that would put all of one key's changes in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.sqltext import canonical_status_sql
 from vitrine.functions.status import canonical_status
 from vitrine.operators.ranking import global_rank
+from vitrine.operators.sequences import ScanSpec, ordered_scan
 from vitrine.schemas import ORDER_CSV_FIELDS
 
 # --------------------------------------------------------------------------
@@ -62,18 +64,17 @@ def order_status_transitions(orders: DataFrame, updates: DataFrame) -> DataFrame
 
     Each counted change is one transition from the previous counted change of its
     order (by event_time, update_id) or, for the first, from the order's own status.
-    A change chain belongs to one order and holds a handful of rows, so the
-    ordered window per order is small.
+    The previous change comes from a skew-safe ordered scan, so even an order with
+    an enormous change history is spread over many tasks.
     """
     changes = counted_changes(updates).dropDuplicates(["update_id"])
     known = changes.join(
         orders.select("order_id", canonical_status(F.col("order_status")).alias("initial")), "order_id"
     )
-    w = Window.partitionBy("order_id").orderBy("event_time", "update_id")
-    first = F.row_number().over(w) == 1
-    steps = known.select(
+    scanned = ordered_scan(known, ScanSpec(key="order_id", order=["event_time", "update_id"], prev=["status"]))
+    steps = scanned.select(
         "order_id",
-        F.when(first, F.col("initial")).otherwise(F.lag("status", 1).over(w)).alias("from_status"),
+        F.when(F.col("__pos") == 0, F.col("initial")).otherwise(F.col("status__prev")).alias("from_status"),
         F.col("status").alias("to_status"),
     )
     return steps.groupBy("from_status", "to_status").agg(
@@ -172,8 +173,10 @@ def scd2_user_history(users: DataFrame, user_updates: DataFrame) -> DataFrame:
 
     Version 1 holds the user table's values. Each update starts a version whose
     columns take the update's non-NULL values, else the previous version's; a
-    delete closes the current version without opening one.
+    delete closes the current version without opening one. The per-user history
+    is computed by a skew-safe ordered scan, not a window per user.
     """
+    is_version = F.col("op") != "delete"
     base = users.select(
         "user_id",
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
@@ -185,25 +188,30 @@ def scd2_user_history(users: DataFrame, user_updates: DataFrame) -> DataFrame:
     changes = known_user_changes(users, user_updates).select(
         "user_id", "changed_at", "change_id", "op", *USER_CHANGE_COLUMNS, F.lit(1).alias("__seq")
     )
-    rows = base.unionByName(changes)
-    w = Window.partitionBy("user_id").orderBy("__seq", "changed_at", "change_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = rows.select(
+    rows = base.unionByName(changes).select(
         "user_id",
+        "changed_at",
+        "change_id",
         "op",
-        *[F.last(F.when(F.col("op") != "delete", F.col(c)), ignorenulls=True).over(upto).alias(c) for c in USER_CHANGE_COLUMNS],
-        F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at", 1).over(w).alias("valid_to"),
-        F.sum(F.when(F.col("op") != "delete", 1).otherwise(0)).over(upto).alias("version"),
+        "__seq",
+        *[F.when(is_version, F.col(c)).alias(c) for c in USER_CHANGE_COLUMNS],
+        is_version.cast("long").alias("__v"),
+    )
+    spec = ScanSpec(
+        key="user_id",
+        order=["__seq", "changed_at", "change_id"],
+        sums=["__v"],
+        carry=list(USER_CHANGE_COLUMNS),
+        next=["changed_at"],
     )
-    versions = carried.where(F.col("op") != "delete")
+    versions = ordered_scan(rows, spec).where(F.col("op") != "delete")
     return versions.select(
         "user_id",
-        F.col("version").cast("int").alias("version"),
-        *USER_CHANGE_COLUMNS,
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("__v__sum").cast("int").alias("version"),
+        *[F.col(f"{c}__last").alias(c) for c in USER_CHANGE_COLUMNS],
+        F.col("changed_at").alias("valid_from"),
+        F.col("changed_at__next").alias("valid_to"),
+        F.col("changed_at__next").isNull().alias("is_current"),
     )
 
 
