@@ -66,6 +66,9 @@ CASES = {
     "merge_order_drops": (feed_jobs.merge_order_drops, changes.MERGE_ORDER_DROPS_SQL),
     "validate_orders": (check_jobs.validate_orders, quality.VALIDATE_ORDERS_SQL),
     "data_quality_summary": (check_jobs.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
+    "price_realisation": (report_jobs.price_realisation, reports.PRICE_REALISATION_SQL),
+    "customer_churn": (report_jobs.customer_churn, reports.CUSTOMER_CHURN_SQL),
+    "pending_backlog": (feed_jobs.pending_backlog, changes.PENDING_BACKLOG_SQL),
 }
 
 

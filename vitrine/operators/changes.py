@@ -11,6 +11,7 @@ never with windows that would put all of one key's changes in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,6 +130,26 @@ def fulfilment_times(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def pending_backlog(orders: DataFrame, updates: DataFrame, as_of=None) -> DataFrame:
+    """Orders still Pending after the status feed, by age since ordering.
+
+    Age is whole days from the order timestamp to ``as_of`` (default 2025-01-01),
+    banded 0-7, 8-30, 31-90 and 91+ days; undated orders are left out.
+    """
+    cutoff = F.lit(as_of or datetime(2025, 1, 1)).cast("timestamp_ntz")
+    current = apply_order_updates(orders, updates).where(F.col("status") == "Pending")
+    dated = current.join(orders.select("order_id", "timestamp", "total_price"), "order_id").where(
+        F.col("timestamp").isNotNull()
+    )
+    age = F.timestamp_diff("DAY", F.col("timestamp"), cutoff)
+    band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
+    return dated.groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(28,2)").alias("value"),
+        F.max(age).cast("int").alias("max_age_days"),
+    )
+
+
 # --------------------------------------------------------------------------
 # User change feed
 # --------------------------------------------------------------------------
@@ -466,3 +487,14 @@ SELECT coalesce(o.order_id, w.order_id) AS order_id,
        o.ingested_at
 FROM shop_orders o FULL OUTER JOIN w ON o.order_id = w.order_id
 """
+
+PENDING_BACKLOG_SQL = f"""
+WITH current AS ({APPLY_ORDER_UPDATES_SQL}),
+p AS (SELECT o.order_id, o.total_price,
+             (epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(o."timestamp")) // 86400000000 AS age
+      FROM current c JOIN shop_orders o ON c.order_id = o.order_id
+      WHERE c.status = 'Pending' AND o."timestamp" IS NOT NULL)
+SELECT CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END AS age_band,
+       COUNT(*) AS orders, coalesce(SUM(total_price), 0) AS value, CAST(MAX(age) AS INTEGER) AS max_age_days
+FROM p GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.numeric import percent, round_div
+from vitrine.functions.numeric import discounted, percent, round_div
 from vitrine.functions.sqltext import discounted_sql, key_sql, percent_sql, ratio_sql, returned_sql
 from vitrine.functions.status import match_key, returned_flag
 from vitrine.operators.enrich import luxury_brands, region_lookup
@@ -309,8 +309,6 @@ def premium_vs_standard_clv(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def conversion_by_price_band(orders: DataFrame, products: DataFrame, threshold: int = 200) -> DataFrame:
     """Mean conversion rate of orders below and from ``threshold`` after discount."""
-    from vitrine.functions.numeric import discounted
-
     per_product = orders.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("conversion_rate").alias("rated"),
@@ -490,6 +488,56 @@ def late_arrivals_report(orders: DataFrame) -> DataFrame:
     )
 
 
+def price_realisation(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """How far charged amounts stray from the current catalogue, by month and category.
+
+    Over dated orders with an amount, a quantity and a known product with a final
+    price. list_value = final price times quantity, rounded to cents; an order is
+    repriced when its amount differs from that. gap = charged - list_value.
+    """
+    catalogue = products.select(
+        F.col("product_id").alias("__pid"),
+        "category",
+        discounted(F.col("price"), F.col("discount")).alias("final_price"),
+    ).where(F.col("final_price").isNotNull())
+    priced = _dated(orders).where(F.col("total_price").isNotNull() & F.col("quantity").isNotNull())
+    joined = lookup_join(priced.select("product_id", "quantity", "total_price", "timestamp"), catalogue, "product_id", "__pid", "inner")
+    listed = F.round(F.col("final_price") * F.col("quantity"), 2)
+    agg = joined.groupBy(F.year("timestamp").alias("year"), F.month("timestamp").alias("month"), "category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("total_price") != listed).alias("repriced"),
+        _money28(F.sum("total_price")).alias("charged"),
+        _money28(F.sum(listed)).alias("list_value"),
+    )
+    return agg.select(
+        "year",
+        "month",
+        "category",
+        "orders",
+        "repriced",
+        percent(F.col("repriced"), F.col("orders"), 2, 0).alias("repriced_share"),
+        "charged",
+        "list_value",
+        _money28(F.col("charged") - F.col("list_value")).alias("gap"),
+    )
+
+
+def customer_churn(
+    orders: DataFrame, users: DataFrame, country_regions: DataFrame, as_of: datetime = DEFAULT_AS_OF, days: int = 180
+) -> DataFrame:
+    """Customers without an order in the ``days`` before ``as_of``, by first-order
+    year and canonical country (NULL when the country matches no region)."""
+    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    recent = _dated(orders).where(F.col("timestamp") < cutoff)
+    sales = _known_user_sales(recent, users, "country")
+    countries = sales.join(region_lookup(country_regions), match_key(F.col("country")) == F.col("__country_key"), "left")
+    churned = F.col("last_ts") < cutoff - F.expr(f"INTERVAL {days} DAYS")
+    agg = countries.groupBy(F.year("first_ts").alias("cohort_year"), F.col("__country_name").alias("country")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churned")
+    )
+    return agg.withColumn("churn_rate", percent(F.col("churned"), F.col("customers"), 2, 0))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views) stating the same results.
 # --------------------------------------------------------------------------
@@ -735,3 +783,30 @@ SELECT CAST(ingested_at AS DATE) AS arrival_date, COUNT(*) AS arrived,
        CAST(MAX(trunc((epoch_us(ingested_at) - epoch_us("timestamp")) / 86400000000.0)) AS INTEGER) AS max_delay_days
 FROM shop_orders GROUP BY 1
 """
+
+PRICE_REALISATION_SQL = f"""
+WITH j AS (
+  SELECT year(o."timestamp") AS year, month(o."timestamp") AS month, p.category, o.total_price,
+         {ratio_sql(f"{discounted_sql('p.price', 'p.discount')} * o.quantity", '1')} AS listed
+  FROM shop_orders o JOIN shop_products p ON o.product_id = p.product_id
+  WHERE o."timestamp" IS NOT NULL AND o.total_price IS NOT NULL AND o.quantity IS NOT NULL
+    AND p.price IS NOT NULL AND p.discount IS NOT NULL)
+SELECT year, month, category, COUNT(*) AS orders,
+       SUM(CASE WHEN total_price <> listed THEN 1 ELSE 0 END) AS repriced,
+       {percent_sql('SUM(CASE WHEN total_price <> listed THEN 1 ELSE 0 END)', 'COUNT(*)', 2, 0)} AS repriced_share,
+       SUM(total_price) AS charged, SUM(listed) AS list_value, SUM(total_price) - SUM(listed) AS gap
+FROM j GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_CHURN_SQL = f"""
+WITH per_user AS (
+  SELECT u.user_id, u.country, MIN(o."timestamp") AS first_ts, MAX(o."timestamp") AS last_ts
+  FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+  WHERE o."timestamp" IS NOT NULL AND o."timestamp" < TIMESTAMP '2025-01-01 00:00:00'
+  GROUP BY u.user_id, u.country)
+SELECT year(first_ts) AS cohort_year, r.country, COUNT(*) AS customers,
+       SUM(CASE WHEN last_ts < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 180 DAY THEN 1 ELSE 0 END) AS churned,
+       {percent_sql("SUM(CASE WHEN last_ts < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 180 DAY THEN 1 ELSE 0 END)", 'COUNT(*)', 2, 0)} AS churn_rate
+FROM per_user p LEFT JOIN country_regions r ON {key_sql('p.country')} = {key_sql('r.country')}
+GROUP BY 1, 2
+"""

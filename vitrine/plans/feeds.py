@@ -64,3 +64,8 @@ def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
     second = f"{out}/v2"
     changes.merge_order_drops(spark.read.parquet(first), records).write.parquet(second)
     return spark.read.parquet(second)
+
+
+def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return changes.pending_backlog(t.orders, t.order_updates)

@@ -148,3 +148,13 @@ def normalize_order_status(spark: SparkSession, root: str) -> DataFrame:
 def clean_users(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return enrich.clean_users(t.users, t.country_regions)
+
+
+def price_realisation(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.price_realisation(t.orders, t.products)
+
+
+def customer_churn(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.customer_churn(t.orders, t.users, t.country_regions)
