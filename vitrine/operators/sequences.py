@@ -16,11 +16,9 @@ pandas pass per partition computes, for every row:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -53,46 +51,51 @@ def _summary_schema(schema: T.StructType, spec: ScanSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def _last_valid(s: pd.Series):
-    valid = s.dropna()
-    return valid.iloc[-1] if len(valid) else None
+def _summary_columns(spec: ScanSpec) -> list[str]:
+    return (
+        ["pid", "rows", "first_key", "last_key", "n_last"]
+        + [f"sum_{c}" for c in spec.sums]
+        + [f"carry_{c}" for c in spec.carry]
+        + [f"tail_{c}" for c in spec.prev]
+        + [f"head_{c}" for c in spec.next]
+    )
 
 
 def _summarise(spec: ScanSpec):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per-partition summary function. It closes over plain values only, so it
+    ships to Python workers without the package installed there."""
+    key, sums, carry, prev, nxt = spec.key, list(spec.sums), list(spec.carry), list(spec.prev), list(spec.next)
+    columns = _summary_columns(spec)
+
+    def run(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
         frames = list(batches)
         part = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        pid = TaskContext.get().partitionId()
-        row = {"pid": pid, "rows": len(part)}
+        row = {"pid": TaskContext.get().partitionId(), "rows": len(part)}
         if len(part) == 0:
-            yield pd.DataFrame([row]).reindex(columns=list(_cols(spec)))
+            yield pd.DataFrame([row]).reindex(columns=columns)
             return
-        keys = part[spec.key]
+        keys = part[key]
         last_key = keys.iloc[-1]
         same = keys.isna() if pd.isna(last_key) else keys == last_key
         tail = part[same.values]
         row.update(first_key=keys.iloc[0], last_key=last_key, n_last=len(tail))
-        for c in spec.sums:
+        for c in sums:
             row[f"sum_{c}"] = int(tail[c].fillna(0).sum())
-        for c in spec.carry:
-            row[f"carry_{c}"] = _last_valid(tail[c])
-        for c in spec.prev:
+        for c in carry:
+            valid = tail[c].dropna()
+            row[f"carry_{c}"] = valid.iloc[-1] if len(valid) else None
+        for c in prev:
             row[f"tail_{c}"] = part[c].iloc[-1]
-        for c in spec.next:
+        for c in nxt:
             row[f"head_{c}"] = part[c].iloc[0]
-        yield pd.DataFrame([row]).reindex(columns=list(_cols(spec)))
+        yield pd.DataFrame([row]).reindex(columns=columns)
 
     return run
 
 
-def _cols(spec: ScanSpec):
-    yield from ("pid", "rows", "first_key", "last_key", "n_last")
-    yield from (f"sum_{c}" for c in spec.sums)
-    yield from (f"carry_{c}" for c in spec.carry)
-    yield from (f"tail_{c}" for c in spec.prev)
-    yield from (f"head_{c}" for c in spec.next)
-
-
 def _same_key(a, b) -> bool:
     if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
         return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
@@ -135,45 +138,46 @@ def _chain(summaries: list, spec: ScanSpec) -> dict[int, dict]:
 
 
 def _scan(spec: ScanSpec, states: dict[int, dict], out_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per-partition scan function; closes over plain values only (see _summarise)."""
+    key, sums, carry, prev, nxt = spec.key, list(spec.sums), list(spec.carry), list(spec.prev), list(spec.next)
+
+    def run(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
         frames = list(batches)
         if not frames or sum(len(f) for f in frames) == 0:
             return
         part = pd.concat(frames, ignore_index=True)
-        pid = TaskContext.get().partitionId()
-        st = states.get(pid, {"in": None, "head": None})
+        st = states.get(TaskContext.get().partitionId(), {"in": None, "head": None})
         incoming, head = st["in"], st["head"]
-        groups = part.groupby(spec.key, sort=False, dropna=False)
-        keys = part[spec.key]
+        keys = part[key]
+        groups = part.groupby(key, sort=False, dropna=False)
         first_key = keys.iloc[0]
         first_rows = (keys.isna() if pd.isna(first_key) else keys == first_key).values
-        pos = groups.cumcount().astype("int64")
-        if incoming is not None:
-            pos = pos + first_rows * incoming["pos"]
         out = part.copy()
-        out["__pos"] = pos
-        for c in spec.sums:
-            run_sum = groups[c].transform(lambda s: s.fillna(0).cumsum()).astype("int64")
-            if incoming is not None:
-                run_sum = run_sum + first_rows * incoming[f"sum_{c}"]
-            out[f"{c}__sum"] = run_sum
-        for c in spec.carry:
+        pos = groups.cumcount().astype("int64")
+        out["__pos"] = pos + first_rows * incoming["pos"] if incoming is not None else pos
+        for c in sums:
+            run_sum = part[c].fillna(0).astype("int64").groupby(keys, sort=False, dropna=False).cumsum()
+            out[f"{c}__sum"] = run_sum + first_rows * incoming[f"sum_{c}"] if incoming is not None else run_sum
+        for c in carry:
             filled = groups[c].ffill()
             if incoming is not None and incoming[f"carry_{c}"] is not None:
                 mask = first_rows & filled.isna().values
                 filled = filled.astype(object)
                 filled[mask] = incoming[f"carry_{c}"]
             out[f"{c}__last"] = filled
-        for c in spec.prev:
-            prev = groups[c].shift(1).astype(object)
+        for c in prev:
+            shifted = groups[c].shift(1).astype(object)
             if incoming is not None:
-                prev.iloc[0] = incoming[f"tail_{c}"]
-            out[f"{c}__prev"] = prev
-        for c in spec.next:
-            nxt = groups[c].shift(-1).astype(object)
+                shifted.iloc[0] = incoming[f"tail_{c}"]
+            out[f"{c}__prev"] = shifted
+        for c in nxt:
+            shifted = groups[c].shift(-1).astype(object)
             if head is not None:
-                nxt.iloc[len(nxt) - 1] = head[c]
-            out[f"{c}__next"] = nxt
+                shifted.iloc[len(shifted) - 1] = head[c]
+            out[f"{c}__next"] = shifted
         yield out[out_cols]
 
     return run
