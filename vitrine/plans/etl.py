@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,18 +102,17 @@ def write_raw_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _completed_runs(spark: SparkSession, state: str) -> list[int]:
-    """Run numbers whose state was committed (a ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Run numbers whose state was committed.
+
+    A state write becomes visible only when its job commits, and every
+    committed state holds at least one row, so the committed runs are the
+    ``run`` values the reader finds.
+    """
+    try:
+        found = spark.read.parquet(state).select("run").distinct().collect()
+    except AnalysisException:
         return []
-    runs = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("run=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            runs.append(int(name[4:]))
-    return sorted(runs)
+    return sorted(int(r.run) for r in found)
 
 
 def refresh_fact_increment(
@@ -136,7 +136,7 @@ def refresh_fact_increment(
     runs = _completed_runs(spark, state)
     candidates = orders
     if runs:
-        last = spark.read.parquet(f"{state}/run={runs[-1]}")
+        last = spark.read.schema("mark timestamp_ntz, order_id bigint").parquet(f"{state}/run={runs[-1]}")
         mark = last.select(F.max("mark")).first()[0]
         seen = last.where(F.col("order_id").isNotNull()).select("order_id")
         candidates = orders.where(F.col("ingested_at") >= F.lit(mark)).join(seen, "order_id", "left_anti")
@@ -152,7 +152,7 @@ def refresh_fact_increment(
     new_mark = taken.select(F.max("ingested_at")).first()[0]
     at_mark = taken.where(F.col("ingested_at") == F.lit(new_mark)).select("order_id")
     if runs:
-        previous = spark.read.parquet(f"{state}/run={runs[-1]}")
+        previous = spark.read.schema("mark timestamp_ntz, order_id bigint").parquet(f"{state}/run={runs[-1]}")
         if previous.select(F.max("mark")).first()[0] == new_mark:
             at_mark = at_mark.unionByName(previous.select("order_id"))
     at_mark.select(F.lit(new_mark).cast("timestamp_ntz").alias("mark"), "order_id").write.parquet(f"{state}/run={run}")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import changes
+from vitrine.schemas import SHOP_ORDERS
 from vitrine.session import new_work_dir
+from vitrine.sources.storage import write_parquet
 from vitrine.sources.tables import ShopTables
 
 
@@ -50,20 +52,22 @@ def ingest_order_drops(spark: SparkSession, root: str) -> DataFrame:
     return parsed.valid
 
 
-def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Order table with landed records upserted, written in place of a working copy.
+def merge_drops_into_table(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+    """Upsert landed records into the Parquet order table at ``table`` and replace
+    it as a whole (written beside it, then swapped in). Returns the new table."""
+    current = spark.read.schema(SHOP_ORDERS).parquet(table)
+    write_parquet(changes.merge_order_drops(current, records), table)
+    return spark.read.schema(SHOP_ORDERS).parquet(table)
+
 
-    The merge is applied twice to show that a rerun with the same files changes
-    nothing; the table read back after the second run is returned.
-    """
+def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the valid landed records into a copy of the order table kept under the
+    shared folder, then run the merge again in place: the second run changes nothing."""
     t = ShopTables(spark, root)
     records = changes.ingest_order_drops(t.order_drops).valid
-    out = new_work_dir(spark, "merge_order_drops")
-    first = f"{out}/v1"
-    changes.merge_order_drops(t.orders, records).write.parquet(first)
-    second = f"{out}/v2"
-    changes.merge_order_drops(spark.read.parquet(first), records).write.parquet(second)
-    return spark.read.parquet(second)
+    table = new_work_dir(spark, "merge_order_drops") + "/shop_orders"
+    write_parquet(changes.merge_order_drops(t.orders, records), table)
+    return merge_drops_into_table(spark, table, records)
 
 
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
