@@ -4,8 +4,9 @@ Shop orders are heavily skewed: the shared guest account alone holds about a ten
 of them, and one key may hold far more. A plain shuffle join sends every row of a
 key to one task. ``lookup_join`` salts the few hottest keys instead:
 
-1. The hottest keys are found from a 1% sample (at most ``max_hot`` keys, so the
-   set broadcast to every task has a fixed size bound).
+1. The hottest keys are found from a 1% sample chosen by a hash of each row's
+   content, so every recomputation finds the same keys (at most ``max_hot``
+   keys, so the set broadcast to every task has a fixed size bound).
 2. Rows of the large side with a hot or NULL key get a salt spread over
    ``spread`` buckets; other rows get salt 0.
 3. Dimension rows of hot keys are copied once per bucket (``max_hot * spread``
@@ -27,9 +28,15 @@ _SALT = "__salt"
 _HKEY = "__hot_key"
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Up to ``max_hot`` most frequent non-NULL values of ``key`` in a sample of ``df``."""
-    sampled = df.select(F.col(key).alias(_HKEY)).where(F.col(_HKEY).isNotNull()).sample(fraction=fraction, seed=seed)
+def hot_keys(df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01) -> DataFrame:
+    """Up to ``max_hot`` most frequent non-NULL values of ``key`` in a sample of ``df``.
+
+    The sample keeps the rows whose content hash falls in one of ``1/fraction``
+    buckets, so it is the same however the input is partitioned or recomputed.
+    """
+    buckets = max(1, round(1 / fraction))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    sampled = df.where(F.col(key).isNotNull() & (F.pmod(row_hash, F.lit(buckets)) == 0)).select(F.col(key).alias(_HKEY))
     return (
         sampled.groupBy(_HKEY)
         .agg(F.count(F.lit(1)).alias("__n"))
