@@ -33,18 +33,16 @@ def test_kmeans_is_converged(spark, sf001):
 
 
 def _auc(pairs):
-    pos = sorted(p for p, y in pairs if y)
-    neg = sorted(p for p, y in pairs if not y)
-    wins = 0.0
-    j = 0
-    ties = 0
+    """Area under the ROC curve: the chance a returned order outranks a kept one."""
     import bisect
 
+    pos = [p for p, y in pairs if y]
+    neg = sorted(p for p, y in pairs if not y)
+    wins = 0.0
     for p in pos:
         lo = bisect.bisect_left(neg, p)
         hi = bisect.bisect_right(neg, p)
         wins += lo + 0.5 * (hi - lo)
-    del j, ties
     return wins / (len(pos) * len(neg))
 
 

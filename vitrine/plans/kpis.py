@@ -66,15 +66,16 @@ def clv_by_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    return raw_star(spark, root).dim_time
+    return star.dim_time(ShopTables(spark, root).orders)
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return raw_star(spark, root).dim_products
+    t = ShopTables(spark, root)
+    return star.dim_products(t.products, t.brand_tiers)
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
-    return raw_star(spark, root).dim_users
+    return star.dim_users(ShopTables(spark, root).users)
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
