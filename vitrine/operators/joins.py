@@ -48,8 +48,14 @@ def hot_keys(df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01)
 
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A collected limit runs incrementally (one partition, then a growing number)
+    and stops once it holds ``max_rows + 1`` rows, so on a large table only a few
+    partitions are read; a ``count()`` of the limit would start a task on every
+    partition. Only a constant column is brought back.
+    """
+    return len(df.select(F.lit(True).alias("__one")).limit(max_rows + 1).collect()) <= max_rows
 
 
 def small_lookup(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
