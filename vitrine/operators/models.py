@@ -76,10 +76,10 @@ def kmeans_customer_clusters(orders: DataFrame, users: DataFrame, k: int = 5, se
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         updated = _means(points, centers)
-        changed = points.where(_nearest(centers) != _nearest(updated)).limit(1).count()
+        stable = points.where(_nearest(centers) != _nearest(updated)).isEmpty()
         assignment_centers = centers
         centers = updated
-        if changed == 0:
+        if stable:
             break
     final = _means(points, assignment_centers)
     order = sorted(range(k), key=lambda i: (final[i][1], final[i][0]))
