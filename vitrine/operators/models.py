@@ -160,7 +160,7 @@ def train_return_risk(features: DataFrame, before: date, model_path: str) -> Pip
         F.col("timestamp").isNotNull() & (F.col("timestamp") < F.lit(before).cast("timestamp_ntz")) & status.isin("completed", "returned")
     ).withColumn("label", (status == "returned").cast("double"))
     model = risk_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return model
 
 

@@ -131,7 +131,9 @@ def refresh_fact_increment(
     takes orders with ``ingested_at >= mark`` except those ids, writes them to
     ``target/batch=n+1`` (replacing that folder if a stopped attempt left one),
     and only then commits state ``run=n+1``. A run stopped at any point is
-    simply repeated; no order is lost or appended twice. Returns rows appended.
+    simply repeated; no order is lost or appended twice. A batch folder left by
+    a stopped attempt is moved aside (hidden from readers), never deleted.
+    Returns rows appended.
     """
     runs = _completed_runs(spark, state)
     candidates = orders
@@ -143,7 +145,7 @@ def refresh_fact_increment(
     run = (runs[-1] if runs else 0) + 1
     batch = f"{target}/batch={run}"
     fact = make_fact_orders(candidates, make_dim_users(users), make_dim_products(products, brand_tiers))
-    fact.write.mode("overwrite").parquet(batch)
+    storage.write_parquet(fact, batch)
     written = spark.read.parquet(batch)
     appended = written.count()
     if appended == 0:

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.operators.star import Star
 from vitrine.schemas import STAR_TABLES
@@ -64,6 +65,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     swap_in(spark, staged, path)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a completely written table (its ``_SUCCESS`` marker)."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a complete table is already there.
+
+    For outputs whose content is fixed by their name (a stream epoch, a numbered
+    batch): a replay finds the committed output and writes nothing; output left
+    by a stopped attempt is moved aside and replaced. Returns True if it wrote.
+    """
+    if is_committed(df.sparkSession, path):
+        return False
+    write_parquet(df, path)
+    return True
+
+
 def publish_star(star: Star, root: str) -> DataFrame:
     """Full refresh of the four star tables under ``root``, one folder each.
 
@@ -142,8 +162,6 @@ def read_raw_csv(spark: SparkSession, path: str, schema, headers: dict[str, str]
     Header names are checked against the schema (case-insensitively) and a
     malformed row stops the read.
     """
-    from pyspark.sql import types as T
-
     csv_schema = T.StructType([T.StructField(headers.get(f.name, f.name), f.dataType, True) for f in schema.fields])
     df = (
         spark.read.schema(csv_schema)

@@ -4,8 +4,9 @@ Every query is checkpointed and exactly-once, so it can be stopped at any point
 and started again with the same checkpoint:
 
 * Sinks written with ``foreachBatch`` put each micro-batch in a folder named by
-  its epoch and overwrite that folder, so a replayed epoch replaces its own
-  output instead of adding to it.
+  its epoch and write it once: a replayed epoch (same id, same input) finds its
+  committed folder and writes nothing, and a folder left half-written by a
+  stopped attempt is moved aside and replaced.
 * Upserted tables (daily revenue, order status) are kept merge-on-read: every
   epoch writes the changed rows; readers take each key's row from the greatest
   epoch. Only changed keys are written per epoch.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,6 +31,7 @@ from vitrine.functions.status import canonical_status
 from vitrine.operators.changes import parse_order_lines
 from vitrine.operators.star import dim_products, dim_users, fact_orders
 from vitrine.schemas import ORDER_DROPS, ORDER_UPDATES, SHOP_ORDERS
+from vitrine.sources.storage import write_once
 
 _EPOCH = "epoch"
 
@@ -53,7 +56,7 @@ def _epoch_writer(sink: str):
     """foreachBatch function writing an epoch's rows to ``sink/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{_EPOCH}={epoch_id}")
+        write_once(batch, f"{sink}/{_EPOCH}={epoch_id}")
 
     return write
 
@@ -98,7 +101,7 @@ def start_fact_orders(
     orders = read_landed(spark, landing, SHOP_ORDERS)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        fact_orders(batch, du, dp).write.mode("overwrite").parquet(f"{sink}/{_EPOCH}={epoch_id}")
+        write_once(fact_orders(batch, du, dp), f"{sink}/{_EPOCH}={epoch_id}")
 
     return _start(orders.writeStream.foreachBatch(load), checkpoint, trigger)
 
@@ -107,7 +110,13 @@ def start_fact_orders(
 # Daily revenue, updated as late orders arrive
 # --------------------------------------------------------------------------
 
-DAILY_REVENUE = "order_date date, orders bigint, revenue decimal(28,2)"
+DAILY_REVENUE = T.StructType(
+    [
+        T.StructField("order_date", T.DateType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue", T.DecimalType(28, 2)),
+    ]
+)
 
 
 def start_daily_revenue(
@@ -127,9 +136,8 @@ def start_daily_revenue(
 
 
 def read_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_latest(spark, sink, _parse_datatype_string(DAILY_REVENUE), ["order_date"])
+    """The daily revenue table: each day's row from the latest epoch that changed it."""
+    return read_latest(spark, sink, DAILY_REVENUE, ["order_date"])
 
 
 # --------------------------------------------------------------------------
@@ -167,7 +175,14 @@ def start_dedup_order_updates(
 # Order status table, upserted from the change feed
 # --------------------------------------------------------------------------
 
-ORDER_STATUS = "order_id bigint, status string, status_time timestamp_ntz, changes bigint"
+ORDER_STATUS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("status_time", T.TimestampNTZType()),
+        T.StructField("changes", T.LongType()),
+    ]
+)
 _STATE = "ids array<bigint>, event_us bigint, update_id bigint, status string"
 _OUT = "order_id bigint, status string, event_us bigint, changes bigint"
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -242,9 +257,8 @@ def start_order_status(
 
 
 def read_order_status(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_latest(spark, sink, _parse_datatype_string(ORDER_STATUS), ["order_id"])
+    """The order status table: each order's row from the latest epoch that changed it."""
+    return read_latest(spark, sink, ORDER_STATUS, ["order_id"])
 
 
 # --------------------------------------------------------------------------
@@ -266,7 +280,7 @@ def start_ingest_order_drops(
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_order_lines(batch)
-        parsed.valid.write.mode("overwrite").parquet(f"{sink}/{_EPOCH}={epoch_id}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine}/{_EPOCH}={epoch_id}")
+        write_once(parsed.valid, f"{sink}/{_EPOCH}={epoch_id}")
+        write_once(parsed.quarantine, f"{quarantine}/{_EPOCH}={epoch_id}")
 
     return _start(lines.writeStream.foreachBatch(load), checkpoint, trigger)
