@@ -102,3 +102,18 @@ def test_rows_sharing_the_mark_are_not_lost(spark, sf0001):
     etl.refresh_fact_increment(spark, t.orders.unionByName(late), t.users, t.products, t.brand_tiers, f"{work}/fact", f"{work}/state")
     ids = etl.read_fact_increments(spark, f"{work}/fact").select("order_id")
     assert ids.count() == t.orders.count() + 1 == ids.distinct().count()
+
+
+def test_write_once_skips_a_replay_and_replaces_a_partial_attempt(spark):
+    root = _work()
+    first = spark.range(0, 10).toDF("id")
+    assert storage.write_once(first, f"{root}/epoch=3")
+    assert not storage.write_once(spark.range(0, 99).toDF("id"), f"{root}/epoch=3")
+    assert spark.read.parquet(f"{root}/epoch=3").count() == 10
+    # A stopped attempt: data files but no commit marker.
+    partial = f"{root}/epoch=4"
+    spark.range(0, 5).toDF("id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    assert not storage.is_committed(spark, partial)
+    assert storage.write_once(spark.range(0, 7).toDF("id"), partial)
+    assert spark.read.parquet(partial).count() == 7
+    assert [d for d in os.listdir(root) if d.startswith(".epoch=4.replaced-")]
