@@ -25,10 +25,11 @@ def _data(spark):
 def test_salted_join_equals_plain_join(spark):
     facts, dims = _data(spark)
     for how in ("left", "inner"):
-        salted = lookup_join(facts, dims, "user_id", "uid", how, spread=16, broadcast_rows=0)
-        plain = facts.join(dims, facts.user_id == dims.uid, how)
-        cols = ["order_id", "user_id", "uid", "attr"]
-        assert sorted(salted.select(cols).collect()) == sorted(plain.select(cols).collect())
+        for row_id in (None, ["order_id"]):
+            salted = lookup_join(facts, dims, "user_id", "uid", how, spread=16, broadcast_rows=0, row_id=row_id)
+            plain = facts.join(dims, facts.user_id == dims.uid, how)
+            cols = ["order_id", "user_id", "uid", "attr"]
+            assert sorted(salted.select(cols).collect()) == sorted(plain.select(cols).collect())
 
 
 def test_hot_key_is_found_and_split(spark):

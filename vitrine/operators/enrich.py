@@ -49,7 +49,9 @@ def flag_luxury(products: DataFrame, brand_tiers: DataFrame) -> DataFrame:
 def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Re-price every order from the current catalogue: final price times quantity."""
     catalogue = apply_discount(products).select(F.col("product_id").alias("__pid"), "final_price")
-    joined = lookup_join(orders.select("order_id", "product_id", "quantity"), catalogue, "product_id", "__pid", "left")
+    joined = lookup_join(
+        orders.select("order_id", "product_id", "quantity"), catalogue, "product_id", "__pid", "left", row_id=["order_id"]
+    )
     return joined.select(
         "order_id",
         "product_id",

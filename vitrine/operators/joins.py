@@ -28,14 +28,23 @@ _SALT = "__salt"
 _HKEY = "__hot_key"
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01) -> DataFrame:
+def _row_hash(df: DataFrame, row_id: list[str] | None):
+    cols = row_id or df.columns
+    return F.xxhash64(*[F.col(f"`{c}`") for c in cols])
+
+
+def hot_keys(
+    df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01, row_id: list[str] | None = None
+) -> DataFrame:
     """Up to ``max_hot`` most frequent non-NULL values of ``key`` in a sample of ``df``.
 
-    The sample keeps the rows whose content hash falls in one of ``1/fraction``
-    buckets, so it is the same however the input is partitioned or recomputed.
+    The sample keeps the rows whose hash of ``row_id`` (columns that tell rows
+    apart; all columns by default) falls in one of ``1/fraction`` buckets, so it
+    is the same however the input is partitioned or recomputed, and the sample
+    scan reads only ``key`` and ``row_id``.
     """
     buckets = max(1, round(1 / fraction))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    row_hash = _row_hash(df, row_id)
     sampled = df.where(F.col(key).isNotNull() & (F.pmod(row_hash, F.lit(buckets)) == 0)).select(F.col(key).alias(_HKEY))
     return (
         sampled.groupBy(_HKEY)
@@ -77,12 +86,15 @@ def lookup_join(
     spread: int | None = None,
     max_hot: int = 64,
     broadcast_rows: int = 200_000,
+    row_id: list[str] | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` whose ``dim_key`` is unique, splitting hot keys.
 
     ``how`` is ``left`` (keep every fact row) or ``inner``. Returns the fact columns
     followed by the dimension columns; ``dim_key`` is kept as a column of its own.
     A dimension of at most ``broadcast_rows`` rows is broadcast instead of salted.
+    ``row_id`` names columns that tell fact rows apart (such as an order id); they
+    drive the sample and the salt, so the sample scan stays narrow.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -92,8 +104,8 @@ def lookup_join(
     if broadcast_rows > 0 and is_small(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     buckets = spread or _spread(fact)
-    hot = F.broadcast(hot_keys(fact, fact_key, max_hot=max_hot))
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    hot = F.broadcast(hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id))
+    row_hash = _row_hash(fact, row_id)
     salted_fact = (
         fact.join(hot, F.col(fact_key) == F.col(_HKEY), "left")
         .withColumn(

@@ -123,14 +123,14 @@ def order_risk_features(orders: DataFrame, products: DataFrame, users: DataFrame
     tiers = small_lookup(brand_tiers.select(match_key(F.col("brand")).alias("__bk"), F.col("tier")))
     prods = prods.join(tiers, F.col("__brand_key") == F.col("__bk"), "left").drop("__bk", "__brand_key")
     base = orders.select("order_id", "user_id", "product_id", "quantity", "timestamp", "order_status")
-    with_product = lookup_join(base, prods, "product_id", "__pid", "inner")
+    with_product = lookup_join(base, prods, "product_id", "__pid", "inner", row_id=["order_id"])
     people = users.select(
         F.col("user_id").alias("__uid"),
         F.col("age").cast("double").alias("age"),
         F.lower(F.trim("gender")).alias("gender"),
         F.col("premium_member").cast("string").alias("premium"),
     )
-    joined = lookup_join(with_product, people, "user_id", "__uid", "left")
+    joined = lookup_join(with_product, people, "user_id", "__uid", "left", row_id=["order_id"])
     return joined.select(
         "order_id",
         "timestamp",

@@ -46,9 +46,11 @@ ORDER_RULES = (
 
 def check_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Orders with an array column ``broken_rules`` (empty for a valid order)."""
-    with_user = lookup_join(orders, users.select(F.col("user_id").alias("__uid")), "user_id", "__uid", "left")
+    with_user = lookup_join(
+        orders, users.select(F.col("user_id").alias("__uid")), "user_id", "__uid", "left", row_id=["order_id"]
+    )
     with_both = lookup_join(
-        with_user, products.select(F.col("product_id").alias("__pid")), "product_id", "__pid", "left"
+        with_user, products.select(F.col("product_id").alias("__pid")), "product_id", "__pid", "left", row_id=["order_id"]
     )
     flagged = with_both.withColumn("__user_known", F.col("__uid").isNotNull()).withColumn(
         "__product_known", F.col("__pid").isNotNull()

@@ -343,7 +343,7 @@ def orders_before_signup(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders dated before their user signed up, with how many days early."""
     signups = _users_key(users, "signup_date").where(F.col("signup_date").isNotNull())
     dated = _dated(orders).select("order_id", "user_id", F.to_date("timestamp").alias("order_date"))
-    joined = lookup_join(dated, signups, "user_id", "__uid", "inner")
+    joined = lookup_join(dated, signups, "user_id", "__uid", "inner", row_id=["order_id"])
     early = joined.where(F.col("order_date") < F.col("signup_date"))
     return early.select(
         "order_id", "user_id", "order_date", "signup_date", F.datediff("signup_date", "order_date").cast("int").alias("days_early")
@@ -501,7 +501,14 @@ def price_realisation(orders: DataFrame, products: DataFrame) -> DataFrame:
         discounted(F.col("price"), F.col("discount")).alias("final_price"),
     ).where(F.col("final_price").isNotNull())
     priced = _dated(orders).where(F.col("total_price").isNotNull() & F.col("quantity").isNotNull())
-    joined = lookup_join(priced.select("product_id", "quantity", "total_price", "timestamp"), catalogue, "product_id", "__pid", "inner")
+    joined = lookup_join(
+        priced.select("order_id", "product_id", "quantity", "total_price", "timestamp"),
+        catalogue,
+        "product_id",
+        "__pid",
+        "inner",
+        row_id=["order_id"],
+    )
     listed = F.round(F.col("final_price") * F.col("quantity"), 2)
     agg = joined.groupBy(F.year("timestamp").alias("year"), F.month("timestamp").alias("month"), "category").agg(
         F.count(F.lit(1)).alias("orders"),

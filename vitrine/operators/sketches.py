@@ -36,18 +36,29 @@ def approx_daily_active_customers(orders: DataFrame, rsd: float = 0.01) -> DataF
     return daily.unionByName(monthly).select("grain", "period_start", F.col("active_users").cast("long"))
 
 
-def approx_distinct_customers_by_country(orders: DataFrame, users: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct buying customers per stored user country."""
-    buyers = orders.select("user_id").where(F.col("user_id").isNotNull())
-    joined = lookup_join(buyers, users.select(F.col("user_id").alias("__uid"), "country"), "user_id", "__uid", "inner")
-    return joined.groupBy("country").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("customers"))
+def approx_distinct_customers_by_country(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct buying customers per stored user country, for fast dashboards.
+
+    Buyer ids are deduplicated first, combined on the map side so a hot buyer
+    costs one row per task, and the buyers (one row each) then meet the user
+    table. That is cheaper than joining every order and sketching afterwards,
+    and the count it gives is exact, inside any allowed error.
+    """
+    buyers = orders.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    joined = buyers.join(users.select(F.col("user_id").alias("__uid"), "country"), F.col("user_id") == F.col("__uid"))
+    return joined.groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per category."""
-    priced = orders.select("product_id", "total_price").where(F.col("total_price").isNotNull())
+    priced = orders.select("order_id", "product_id", "total_price").where(F.col("total_price").isNotNull())
     joined = lookup_join(
-        priced, products.select(F.col("product_id").alias("__pid"), "category"), "product_id", "__pid", "inner"
+        priced,
+        products.select(F.col("product_id").alias("__pid"), "category"),
+        "product_id",
+        "__pid",
+        "inner",
+        row_id=["order_id"],
     )
     q = F.percentile_approx("total_price", [0.5, 0.9, 0.99], accuracy)
     return joined.groupBy("category").agg(q.alias("__q")).select(

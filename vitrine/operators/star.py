@@ -84,12 +84,12 @@ def fact_orders(orders: DataFrame, dim_users_df: DataFrame | None, dim_products_
     base = orders.select("order_id", "user_id", "product_id", "quantity", "total_price", "order_status", "timestamp")
     if dim_users_df is not None:
         users = dim_users_df.select("userkey", "country")
-        base = lookup_join(base, users, "user_id", "userkey", "left")
+        base = lookup_join(base, users, "user_id", "userkey", "left", row_id=["order_id"])
     else:
         base = base.withColumn("userkey", F.lit(None).cast("long")).withColumn("country", F.lit(None).cast("string"))
     if dim_products_df is not None:
         products = dim_products_df.select("productkey", "category")
-        base = lookup_join(base, products, "product_id", "productkey", "left")
+        base = lookup_join(base, products, "product_id", "productkey", "left", row_id=["order_id"])
     else:
         base = base.withColumn("productkey", F.lit(None).cast("long")).withColumn("category", F.lit(None).cast("string"))
     day = F.to_date("timestamp")

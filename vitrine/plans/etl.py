@@ -150,7 +150,7 @@ def refresh_fact_increment(
     appended = written.count()
     if appended == 0:
         return 0
-    taken = orders.join(written.select("order_id"), "order_id", "left_semi")
+    taken = candidates.join(written.select("order_id"), "order_id", "left_semi")
     new_mark = taken.select(F.max("ingested_at")).first()[0]
     at_mark = taken.where(F.col("ingested_at") == F.lit(new_mark)).select("order_id")
     if runs:
