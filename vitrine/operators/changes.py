@@ -245,30 +245,25 @@ _DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def _parse_field(raw: Column, dtype) -> tuple[Column, Column]:
-    """(value, ok) for one CSV field; an empty field is NULL and ok."""
-    empty = raw == ""
+def _parsed_value(raw: Column, dtype) -> Column:
+    """The typed value of one non-empty CSV field, NULL when it does not parse."""
     name = dtype.simpleString()
     if name in ("bigint", "int"):
-        value = F.when(raw.rlike(_INT_RE), raw).try_cast(name)
-        ok = empty | value.isNotNull()
-    elif name.startswith("decimal"):
-        value = F.when(raw.rlike(_DEC_RE), raw).try_cast(name)
-        ok = empty | value.isNotNull()
-    elif name == "timestamp_ntz":
+        return F.when(raw.rlike(_INT_RE), raw).try_cast(name)
+    if name.startswith("decimal"):
+        return F.when(raw.rlike(_DEC_RE), raw).try_cast(name)
+    if name == "timestamp_ntz":
         parts = [F.regexp_extract(raw, _TS_RE, i).try_cast("int") for i in range(1, 7)]
-        value = F.when(raw.rlike(_TS_RE), F.try_make_timestamp_ntz(*parts))
-        ok = empty | value.isNotNull()
-    else:
-        value = raw
-        ok = F.lit(True)
-    return F.when(~empty, value), ok
+        return F.when(raw.rlike(_TS_RE), F.try_make_timestamp_ntz(*parts))
+    return raw
 
 
 @dataclass(frozen=True)
 class ParsedDrops:
-    """Valid order records and quarantined lines of landed order files."""
+    """Parsed landed lines: all of them with their ``reason`` (NULL when valid),
+    the valid order records and the quarantined lines."""
 
+    lines: DataFrame
     valid: DataFrame
     quarantine: DataFrame
 
@@ -281,25 +276,49 @@ def parse_order_lines(lines: DataFrame) -> ParsedDrops:
     every other non-empty field parses as its type. Invalid lines are returned in
     ``quarantine`` with the first broken rule as ``reason``. Copies of a line
     (a file landed twice) must be removed by the caller.
+
+    The line is split once, each field is parsed once and each check reads the
+    parsed value, in successive projections.
     """
-    data = lines.where(F.col("line_no") > 1)
-    fields = F.split(F.col("line"), ",", -1)
-    parsed_cols = []
-    checks = []
-    for i, field in enumerate(ORDER_CSV_FIELDS.fields):
-        raw = F.when(F.size(fields) == 8, F.element_at(fields, i + 1))
-        value, ok = _parse_field(raw, field.dataType)
-        parsed_cols.append(value.cast(field.dataType).alias(field.name))
-        checks.append((field.name, ok))
-    reason = F.when(F.trim(F.col("line")) == "", "empty_line").when(F.size(fields) != 8, "field_count")
-    order_id_raw = F.element_at(fields, 1)
-    reason = reason.when(order_id_raw == "", "order_id_missing")
-    for name, ok in checks:
-        reason = reason.when(~ok, f"{name}_invalid")
-    staged = data.select("file_name", "line_no", "line", reason.alias("reason"), *parsed_cols)
-    valid = staged.where(F.col("reason").isNull()).drop("line", "reason")
-    quarantine = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return ParsedDrops(valid=valid, quarantine=quarantine)
+    fields = ORDER_CSV_FIELDS.fields
+    split = lines.where(F.col("line_no") > 1).select(
+        "file_name", "line_no", "line", F.split(F.col("line"), ",", -1).alias("__f")
+    )
+    raw = split.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("__f").alias("__n"),
+        *[F.when(F.size("__f") == 8, F.try_element_at("__f", F.lit(i + 1))).alias(f"__raw_{f.name}") for i, f in enumerate(fields)],
+    )
+    typed = raw.select(
+        "*",
+        *[
+            F.when(F.col(f"__raw_{f.name}") != "", _parsed_value(F.col(f"__raw_{f.name}"), f.dataType))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in fields
+        ],
+    )
+    reason = F.when(F.trim(F.col("line")) == "", "empty_line").when(F.col("__n") != 8, "field_count")
+    reason = reason.when(F.col("__raw_order_id") == "", "order_id_missing")
+    for f in fields:
+        raw_col = F.col(f"__raw_{f.name}")
+        reason = reason.when((raw_col != "") & F.col(f.name).isNull(), f"{f.name}_invalid")
+    record = F.struct(
+        F.col("file_name"), F.col("line_no"), F.col("line"), reason.alias("reason"), *[F.col(f.name) for f in fields]
+    )
+    # Producing the record through a generator keeps the filters below from being
+    # pushed into the parse, which would inline (and repeat) it in their conditions.
+    staged = typed.select(F.inline(F.array(record)))
+    return split_parsed(staged)
+
+
+def split_parsed(lines: DataFrame) -> ParsedDrops:
+    """Valid records and quarantined lines from parsed lines carrying ``reason``."""
+    valid = lines.where(F.col("reason").isNull()).drop("line", "reason")
+    quarantine = lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return ParsedDrops(lines=lines, valid=valid, quarantine=quarantine)
 
 
 def ingest_order_drops(drops: DataFrame) -> ParsedDrops:

@@ -13,8 +13,10 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     """Broken load rules per order; failing orders are written, unchanged, to a
     quarantine table and the valid ones to the load table."""
     t = ShopTables(spark, root)
-    load = quality.split_orders(t.orders, t.users, t.products)
     out = new_work_dir(spark, "order_load")
+    # The rule checks (two joins) run once; all three outputs read their result.
+    quality.check_orders(t.orders, t.users, t.products).write.parquet(f"{out}/checked")
+    load = quality.split_checked(spark.read.parquet(f"{out}/checked"))
     load.quarantine.write.parquet(f"{out}/quarantine")
     load.valid.write.parquet(f"{out}/orders")
     return load.violations

@@ -45,10 +45,16 @@ def scd2_user_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_order_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Valid landed order records; malformed lines are written to a quarantine table."""
+    """Valid landed order records; malformed lines are written to a quarantine table.
+
+    The lines are deduplicated and parsed once, into a table under the shared
+    folder; the quarantine and the valid records are both read from it.
+    """
     t = ShopTables(spark, root)
-    parsed = changes.ingest_order_drops(t.order_drops)
-    parsed.quarantine.write.parquet(new_work_dir(spark, "order_drops_quarantine"))
+    work = new_work_dir(spark, "order_drops")
+    changes.ingest_order_drops(t.order_drops).lines.write.parquet(f"{work}/parsed")
+    parsed = changes.split_parsed(spark.read.parquet(f"{work}/parsed"))
+    parsed.quarantine.write.parquet(f"{work}/quarantine")
     return parsed.valid
 
 

@@ -279,8 +279,13 @@ def start_ingest_order_drops(
     lines = read_landed(spark, landing, ORDER_DROPS).dropDuplicates(["file_name", "line_no"])
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_order_lines(batch)
-        write_once(parsed.valid, f"{sink}/{_EPOCH}={epoch_id}")
-        write_once(parsed.quarantine, f"{quarantine}/{_EPOCH}={epoch_id}")
+        # Two outputs from one micro-batch: keep the batch instead of reading it twice.
+        batch.persist()
+        try:
+            parsed = parse_order_lines(batch)
+            write_once(parsed.valid, f"{sink}/{_EPOCH}={epoch_id}")
+            write_once(parsed.quarantine, f"{quarantine}/{_EPOCH}={epoch_id}")
+        finally:
+            batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(load), checkpoint, trigger)
