@@ -215,29 +215,27 @@ def _status_folder():
 def start_order_status(
     spark: SparkSession,
     landing: str,
-    orders: DataFrame,
     sink: str,
-    orphans: str,
     checkpoint: str,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep each known order's current status from the streamed change feed.
-
-    Counted changes (canonical status) of orders in ``orders`` are folded into
-    per-order state; an older change arriving late never overrides a newer one,
-    and re-delivered copies count once. Changes for unknown orders are appended
-    to ``orphans`` by a second query. Returns (status query, orphan query).
+) -> StreamingQuery:
+    """Keep each order's current status from the streamed change feed.
+
+    Counted changes (canonical status) are folded into per-order state; an older
+    change arriving late never overrides a newer one, and re-delivered copies
+    count once. The stream does not look orders up: a lookup per micro-batch
+    would scan the whole order table each time. Known orders and orphans are
+    told apart when the table is read (``read_order_status``,
+    ``read_order_status_orphans``).
     """
     updates = read_landed(spark, landing, ORDER_UPDATES)
-    known_ids = orders.select("order_id")
     counted = updates.select(
         "order_id",
         "update_id",
         canonical_status(F.col("status")).alias("status"),
         F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col("event_time")).alias("event_us"),
     ).where(F.col("status").isNotNull())
-    known = counted.join(known_ids, "order_id", "left_semi")
-    folded = known.groupBy("order_id").applyInPandasWithState(
+    folded = counted.groupBy("order_id").applyInPandasWithState(
         _status_folder(), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     rows = folded.select(
@@ -246,19 +244,17 @@ def start_order_status(
         F.timestamp_add("MICROSECOND", F.col("event_us"), F.expr(_EPOCH_NTZ)).alias("status_time"),
         "changes",
     )
-    status_q = _start(rows.writeStream.outputMode("update").foreachBatch(_epoch_writer(sink)), f"{checkpoint}/status", trigger)
-    orphan_rows = updates.join(known_ids, "order_id", "left_anti")
-    orphan_q = _start(
-        orphan_rows.writeStream.outputMode("append").format("parquet").option("path", orphans),
-        f"{checkpoint}/orphans",
-        trigger,
-    )
-    return status_q, orphan_q
+    return _start(rows.writeStream.outputMode("update").foreachBatch(_epoch_writer(sink)), checkpoint, trigger)
+
+
+def read_order_status(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
+    """Current status of every order of ``orders`` that has counted changes."""
+    return read_latest(spark, sink, ORDER_STATUS, ["order_id"]).join(orders.select("order_id"), "order_id", "left_semi")
 
 
-def read_order_status(spark: SparkSession, sink: str) -> DataFrame:
-    """The order status table: each order's row from the latest epoch that changed it."""
-    return read_latest(spark, sink, ORDER_STATUS, ["order_id"])
+def read_order_status_orphans(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
+    """Latest counted change of each order id that ``orders`` does not hold."""
+    return read_latest(spark, sink, ORDER_STATUS, ["order_id"]).join(orders.select("order_id"), "order_id", "left_anti")
 
 
 # --------------------------------------------------------------------------
