@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on regular and odd data."""
+"""Each query against the SQL statement of its result in DuckDB, on regular and odd data."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, con, name):
+def test_query_matches_its_sql(spark, folder, con, name):
     job, sql = CASES[name]
     compare_with_sql(job(spark, folder), con, sql)
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference SQL that states query results.
+"""DuckDB SQL fragments for the SQL statements that state query results.
 
 ``ratio_sql`` renders the same exact rule as ``numeric.round_div``: the ratio in
 units of the last kept digit, rounded half away from zero in 128-bit integers,

@@ -347,7 +347,7 @@ def merge_order_drops(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# The same results stated in SQL (DuckDB, over the raw tables as views), for the tests.
 # --------------------------------------------------------------------------
 
 _COUNTED_SQL = f"""

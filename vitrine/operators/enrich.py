@@ -1,7 +1,7 @@
 """Row-level business rules: prices, flags, returns, e-mails and cleaning.
 
 Each operator maps a raw table to a derived one with the same number of rows.
-They are column expressions, plus lookups into small reference tables or a
+They are column expressions, plus lookups into small lookup tables or a
 skew-safe join to the catalogue.
 """
 
@@ -119,7 +119,7 @@ def clean_users(users: DataFrame, country_regions: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# The same results stated in SQL (DuckDB, over the raw tables as views), for the tests.
 # --------------------------------------------------------------------------
 
 APPLY_DISCOUNT_SQL = f"""

@@ -546,7 +546,7 @@ def customer_churn(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views) stating the same results.
+# The same results stated in SQL (DuckDB, over the raw tables as views), for the tests.
 # --------------------------------------------------------------------------
 
 _LUXURY_KEYS = "(SELECT lower(trim(brand)) FROM brand_tiers WHERE tier = 'luxury')"

@@ -122,7 +122,7 @@ def build_star(users: DataFrame, products: DataFrame, orders: DataFrame, brand_t
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views) stating the same tables.
+# The same tables stated in SQL (DuckDB, over the raw tables as views), for the tests.
 # --------------------------------------------------------------------------
 
 

@@ -75,7 +75,7 @@ def export_single_file(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB): the raw order table as stored.
+# The result in SQL (DuckDB): the raw order table as stored.
 READ_RAW_ORDERS_SQL = """
 SELECT order_id, user_id, product_id, quantity, total_price, order_status, conversion_rate,
        "timestamp", ingested_at
