@@ -94,3 +94,14 @@ def test_comparison_detects_a_difference(spark, sf001):
     con = duck_views(sf001)
     with pytest.raises(AssertionError):
         compare_with_sql(kpi_jobs.revenue_growth(spark, sf001), con, kpis.REVENUE_GROWTH_DAY_WEIGHTED_SQL)
+
+
+def test_salted_fact_matches_its_sql(spark, folder, con):
+    from vitrine.operators.star import dim_products, dim_users, fact_orders
+    from vitrine.sources.tables import ShopTables
+
+    t = ShopTables(spark, folder)
+    salted = fact_orders(t.orders, dim_users(t.users), dim_products(t.products, t.brand_tiers), broadcast_rows=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    compare_with_sql(salted, con, star.FACT_ORDERS_SQL)

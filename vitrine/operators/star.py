@@ -74,22 +74,31 @@ def dim_users(users: DataFrame) -> DataFrame:
     return users.select(F.col("user_id").alias("userkey"), "first_name", "last_name", "country", "premium_member")
 
 
-def fact_orders(orders: DataFrame, dim_users_df: DataFrame | None, dim_products_df: DataFrame | None) -> DataFrame:
+def fact_orders(
+    orders: DataFrame,
+    dim_users_df: DataFrame | None,
+    dim_products_df: DataFrame | None,
+    broadcast_rows: int = 200_000,
+) -> DataFrame:
     """Every order with user, product and day keys, country and category.
 
     Passing ``None`` for a dimension skips its lookup and leaves its columns
     NULL: a report that never reads them then avoids a join of the full order
-    table. The published fact always has both lookups.
+    table. The published fact always has both lookups. Dimensions of at most
+    ``broadcast_rows`` rows are broadcast; larger ones are joined with hot keys
+    salted (``operators.joins.lookup_join``).
     """
     base = orders.select("order_id", "user_id", "product_id", "quantity", "total_price", "order_status", "timestamp")
     if dim_users_df is not None:
         users = dim_users_df.select("userkey", "country")
-        base = lookup_join(base, users, "user_id", "userkey", "left", row_id=["order_id"])
+        base = lookup_join(base, users, "user_id", "userkey", "left", row_id=["order_id"], broadcast_rows=broadcast_rows)
     else:
         base = base.withColumn("userkey", F.lit(None).cast("long")).withColumn("country", F.lit(None).cast("string"))
     if dim_products_df is not None:
         products = dim_products_df.select("productkey", "category")
-        base = lookup_join(base, products, "product_id", "productkey", "left", row_id=["order_id"])
+        base = lookup_join(
+            base, products, "product_id", "productkey", "left", row_id=["order_id"], broadcast_rows=broadcast_rows
+        )
     else:
         base = base.withColumn("productkey", F.lit(None).cast("long")).withColumn("category", F.lit(None).cast("string"))
     day = F.to_date("timestamp")
