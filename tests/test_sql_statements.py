@@ -69,6 +69,7 @@ CASES = {
     "price_realisation": (report_jobs.price_realisation, reports.PRICE_REALISATION_SQL),
     "customer_churn": (report_jobs.customer_churn, reports.CUSTOMER_CHURN_SQL),
     "pending_backlog": (feed_jobs.pending_backlog, changes.PENDING_BACKLOG_SQL),
+    "basket_size_distribution": (report_jobs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
 }
 
 

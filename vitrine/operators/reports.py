@@ -545,6 +545,23 @@ def customer_churn(
     return agg.withColumn("churn_rate", percent(F.col("churned"), F.col("customers"), 2, 0))
 
 
+def basket_size_distribution(orders: DataFrame) -> DataFrame:
+    """Orders and revenue by units per order, with each size's share of all orders.
+
+    One row per quantity value present (NULL its own row); the share's
+    denominator is summed over these few rows, not over the orders again.
+    """
+    sizes = orders.groupBy("quantity").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _money28(_zero_if_null(_revenue())).alias("revenue"),
+        round_div(_revenue(), F.count("total_price")).alias("avg_order_value"),
+    )
+    total = F.sum("orders").over(Window.partitionBy())
+    return sizes.select(
+        "quantity", "orders", "revenue", "avg_order_value", percent(F.col("orders"), total, 2, 0).alias("order_share")
+    )
+
+
 # --------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB, over the raw tables as views), for the tests.
 # --------------------------------------------------------------------------
@@ -817,3 +834,13 @@ SELECT year(first_ts) AS cohort_year, r.country, COUNT(*) AS customers,
 FROM per_user p LEFT JOIN country_regions r ON {key_sql('p.country')} = {key_sql('r.country')}
 GROUP BY 1, 2
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH sizes AS (
+  SELECT quantity, COUNT(*) AS orders, coalesce(SUM(total_price), 0) AS revenue,
+         {ratio_sql('SUM(total_price)', 'COUNT(total_price)')} AS avg_order_value
+  FROM shop_orders GROUP BY quantity)
+SELECT quantity, orders, revenue, avg_order_value,
+       {percent_sql('orders', 'SUM(orders) OVER ()', 2, 0)} AS order_share
+FROM sizes
+"""

@@ -158,3 +158,7 @@ def price_realisation(spark: SparkSession, root: str) -> DataFrame:
 def customer_churn(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return reports.customer_churn(t.orders, t.users, t.country_regions)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.basket_size_distribution(ShopTables(spark, root).orders)
