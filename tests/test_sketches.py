@@ -12,7 +12,7 @@ from vitrine.operators import sketches
 from vitrine.sources.tables import ShopTables
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def tables(spark, request):
     return ShopTables(spark, str(data_root() / request.param))
 
