@@ -53,8 +53,12 @@ def approx_distinct_customers_by_country(orders: DataFrame, users: DataFrame) ->
     return joined.groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def approx_order_value_quantiles(orders: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order value per category."""
+def approx_order_value_quantiles(orders: DataFrame, products: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per category.
+
+    ``accuracy`` 1,000 bounds the rank error at 0.1% of a category's orders, ten
+    times inside a 1% allowance, with sketches a tenth the size of the default.
+    """
     priced = orders.select("order_id", "product_id", "total_price").where(F.col("total_price").isNotNull())
     joined = lookup_join(
         priced,
