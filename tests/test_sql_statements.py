@@ -106,3 +106,12 @@ def test_salted_fact_matches_its_sql(spark, folder, con):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "__salt" in plan
     compare_with_sql(salted, con, star.FACT_ORDERS_SQL)
+
+
+def test_increment_fact_matches_its_sql(spark, folder, con):
+    from vitrine.operators.star import dim_products, dim_users, fact_orders_increment
+    from vitrine.sources.tables import ShopTables
+
+    t = ShopTables(spark, folder)
+    fact = fact_orders_increment(t.orders, dim_users(t.users), dim_products(t.products, t.brand_tiers))
+    compare_with_sql(fact, con, star.FACT_ORDERS_SQL)

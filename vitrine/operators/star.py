@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numeric import discounted
 from vitrine.functions.sqltext import discounted_sql
 from vitrine.operators.enrich import with_luxury_flag
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, small_lookup
 from vitrine.schemas import FACT_ORDERS
 
 
@@ -118,6 +118,25 @@ def fact_orders(
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FACT_ORDERS.fields])
 
 
+def fact_orders_increment(
+    orders: DataFrame, dim_users_df: DataFrame, dim_products_df: DataFrame, max_keys: int = 1_000_000
+) -> DataFrame:
+    """``fact_orders`` for a batch of new orders that is small next to the dimensions.
+
+    Each dimension is first cut down to the keys the batch uses (a semi-join with
+    the batch's distinct keys, broadcast when there are at most ``max_keys``), so
+    the lookups join the batch with a few rows instead of shuffling the whole
+    user and product tables. Same rows as ``fact_orders``.
+    """
+    user_keys = orders.select(F.col("user_id").alias("userkey")).where(F.col("userkey").isNotNull()).distinct()
+    product_keys = (
+        orders.select(F.col("product_id").alias("productkey")).where(F.col("productkey").isNotNull()).distinct()
+    )
+    users = dim_users_df.join(small_lookup(user_keys, max_keys), "userkey", "left_semi")
+    products = dim_products_df.join(small_lookup(product_keys, max_keys), "productkey", "left_semi")
+    return fact_orders(orders, users, products)
+
+
 def build_star(users: DataFrame, products: DataFrame, orders: DataFrame, brand_tiers: DataFrame) -> Star:
     """The four star tables from the raw tables."""
     du = dim_users(users)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import kpis
 from vitrine.operators.star import Star, build_star, dim_products as make_dim_products, dim_users as make_dim_users
-from vitrine.operators.star import fact_orders as make_fact_orders
+from vitrine.operators.star import fact_orders_increment
 from vitrine.schemas import CSV_HEADERS, SHOP_ORDERS
 from vitrine.session import new_work_dir
 from vitrine.sources import storage
@@ -144,7 +144,7 @@ def refresh_fact_increment(
         candidates = orders.where(F.col("ingested_at") >= F.lit(mark)).join(seen, "order_id", "left_anti")
     run = (runs[-1] if runs else 0) + 1
     batch = f"{target}/batch={run}"
-    fact = make_fact_orders(candidates, make_dim_users(users), make_dim_products(products, brand_tiers))
+    fact = fact_orders_increment(candidates, make_dim_users(users), make_dim_products(products, brand_tiers))
     storage.write_parquet(fact, batch)
     written = spark.read.parquet(batch)
     appended = written.count()

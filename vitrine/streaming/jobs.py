@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.functions.status import canonical_status
 from vitrine.operators.changes import parse_order_lines
-from vitrine.operators.star import dim_products, dim_users, fact_orders
+from vitrine.operators.star import dim_products, dim_users, fact_orders_increment
 from vitrine.schemas import ORDER_DROPS, ORDER_UPDATES, SHOP_ORDERS
 from vitrine.sources.storage import write_once
 
@@ -93,15 +93,20 @@ def start_fact_orders(
 ) -> StreamingQuery:
     """Turn landed orders into fact rows as they arrive, appended exactly once.
 
-    Each micro-batch is an ordinary DataFrame, so the batch fact build is reused
-    as is, skew-safe joins included.
+    Each micro-batch is an ordinary DataFrame; the dimensions are first cut down
+    to the keys the micro-batch uses, so a small batch meets a few dimension
+    rows (broadcast) rather than the whole user and product tables.
     """
     du = dim_users(users)
     dp = dim_products(products, brand_tiers)
     orders = read_landed(spark, landing, SHOP_ORDERS)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        write_once(fact_orders(batch, du, dp), f"{sink}/{_EPOCH}={epoch_id}")
+        batch.persist()
+        try:
+            write_once(fact_orders_increment(batch, du, dp), f"{sink}/{_EPOCH}={epoch_id}")
+        finally:
+            batch.unpersist()
 
     return _start(orders.writeStream.foreachBatch(load), checkpoint, trigger)
 
