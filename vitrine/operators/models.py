@@ -208,8 +208,9 @@ def demand_forecast(orders: DataFrame, products: DataFrame, horizon: int = 3) ->
         F.sum(F.when((recent >= 12) & (recent < 24), F.col("units"))).alias("prev12"),
         F.count(F.lit(1)).alias("history_months"),
     )
-    steps = monthly.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("step"))
-    targets = trend.join(F.broadcast(steps), how="inner").withColumn("forecast_month", F.add_months(last, F.col("step")))
+    targets = trend.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "forecast_month", F.add_months(last, F.col("step"))
+    )
     joined = targets.join(season, (targets.category == season.category) & (F.month("forecast_month") == season.m), "left")
     ratio = F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12")).otherwise(F.lit(1.0))
     mean = F.coalesce(F.col("season_units"), F.lit(0)) / years

@@ -374,6 +374,7 @@ def year_over_year_growth(orders: DataFrame) -> DataFrame:
     previous = monthly.select(
         (F.col("year") + 1).alias("__y"), F.col("month").alias("__m"), F.col("revenue").alias("previous_year_revenue")
     )
+    # One row per month with orders: at most 12 per year of history.
     joined = monthly.join(
         F.broadcast(previous), (F.col("year") == F.col("__y")) & (F.col("month") == F.col("__m")), "left"
     )
