@@ -77,3 +77,21 @@ def test_demand_forecast_covers_three_months(spark, sf001):
     assert len(rows) == 3 * len(cats)
     assert all(r.forecast_units >= 0 for r in rows)
     assert {r.forecast_month for r in rows} == {date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)}
+
+
+@pytest.mark.parametrize("folder,bound", [("sf0.01", 0.25), ("sf0.1", 0.15)])
+def test_demand_forecast_held_out_accuracy(spark, folder, bound):
+    """Forecast Oct-Dec 2023 from the history before it; compare with what sold."""
+    from datetime import datetime
+
+    from tests.conftest import data_root
+
+    t = ShopTables(spark, str(data_root() / folder))
+    cut, end = datetime(2023, 10, 1), datetime(2024, 1, 1)
+    forecast = models.demand_forecast(t.orders.where(F.col("timestamp") < cut), t.products)
+    held_out = t.orders.where((F.col("timestamp") >= cut) & (F.col("timestamp") < end))
+    actual = models.monthly_category_units(held_out, t.products).withColumnRenamed("month", "forecast_month")
+    rows = forecast.join(actual, ["category", "forecast_month"], "full_outer").collect()
+    error = sum(abs((r.forecast_units or 0) - (r.units or 0)) for r in rows)
+    sold = sum(r.units or 0 for r in rows)
+    assert error / sold <= bound

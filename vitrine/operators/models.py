@@ -193,31 +193,34 @@ def monthly_category_units(orders: DataFrame, products: DataFrame) -> DataFrame:
 def demand_forecast(orders: DataFrame, products: DataFrame, horizon: int = 3) -> DataFrame:
     """Units per category for each of the ``horizon`` months after the history.
 
-    Seasonal mean of the same calendar month over the history, scaled by the
-    trend of the last twelve months against the twelve before (1 when there is
-    not enough history). Missing months count as zero units.
+    The average of two simple forecasts, which back-tests better than either on
+    the shop's history: the same month one year earlier scaled by the growth of
+    the last twelve months over the twelve before (1 without that history), and
+    the mean of the last three months. Months without orders count as zero.
     """
     monthly = monthly_category_units(orders, products)
     last = monthly.agg(F.max("month")).scalar()
-    first = monthly.agg(F.min("month")).scalar()
-    years = F.floor(F.months_between(last, first) / 12) + 1
-    season = monthly.groupBy("category", F.month("month").alias("m")).agg(F.sum("units").alias("season_units"))
-    recent = F.months_between(last, F.col("month"))
-    trend = monthly.groupBy("category").agg(
-        F.sum(F.when(recent < 12, F.col("units"))).alias("last12"),
-        F.sum(F.when((recent >= 12) & (recent < 24), F.col("units"))).alias("prev12"),
+    back = F.months_between(last, F.col("month"))
+    history = monthly.groupBy("category").agg(
+        F.sum(F.when(back < 12, F.col("units"))).alias("last12"),
+        F.sum(F.when((back >= 12) & (back < 24), F.col("units"))).alias("prev12"),
+        F.coalesce(F.sum(F.when(back < 3, F.col("units"))), F.lit(0)).alias("last3"),
         F.count(F.lit(1)).alias("history_months"),
     )
-    targets = trend.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+    targets = history.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "forecast_month", F.add_months(last, F.col("step"))
     )
-    joined = targets.join(season, (targets.category == season.category) & (F.month("forecast_month") == season.m), "left")
-    ratio = F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12")).otherwise(F.lit(1.0))
-    mean = F.coalesce(F.col("season_units"), F.lit(0)) / years
+    a_year_before = monthly.select(
+        "category", F.add_months("month", 12).alias("forecast_month"), F.col("units").alias("year_before")
+    )
+    joined = targets.join(a_year_before, ["category", "forecast_month"], "left")
+    growth = F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12")).otherwise(F.lit(1.0))
+    seasonal = F.coalesce(F.col("year_before"), F.lit(0)) * growth
+    recent = F.col("last3") / 3.0
     return joined.select(
-        targets.category.alias("category"),
+        "category",
         "forecast_month",
         "step",
-        F.round(mean * ratio, 2).cast("double").alias("forecast_units"),
+        F.round((seasonal + recent) / 2, 2).cast("double").alias("forecast_units"),
         F.col("history_months").cast("int").alias("history_months"),
     )
