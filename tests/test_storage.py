@@ -117,3 +117,21 @@ def test_write_once_skips_a_replay_and_replaces_a_partial_attempt(spark):
     assert storage.write_once(spark.range(0, 7).toDF("id"), partial)
     assert spark.read.parquet(partial).count() == 7
     assert [d for d in os.listdir(root) if d.startswith(".epoch=4.replaced-")]
+
+
+def test_kpi_suite_publishes_each_report_exactly(spark, sf0001):
+    from collections import Counter
+
+    from vitrine.plans.kpis import raw_star
+
+    root = _work()
+    etl.run_star_build(spark, sf0001, f"{root}/star")
+    counts = {r.kpi: r.row_count for r in etl.run_kpi_reports(spark, f"{root}/star", f"{root}/reports").collect()}
+    direct = raw_star(spark, sf0001)
+    assert set(counts) == set(etl.KPI_REPORTS)
+    for name, report in etl.KPI_REPORTS.items():
+        published = spark.read.parquet(f"{root}/reports/{name}")
+        expected = report(direct)
+        assert published.dtypes == expected.dtypes
+        assert Counter(map(tuple, published.collect())) == Counter(map(tuple, expected.collect()))
+        assert counts[name] == published.count()
