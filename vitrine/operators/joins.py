@@ -5,8 +5,8 @@ of them, and one key may hold far more. A plain shuffle join sends every row of
 key to one task. ``lookup_join`` salts the few hottest keys instead:
 
 1. The hottest keys are found from a 1% sample chosen by a hash of each row's
-   content, so every recomputation finds the same keys (at most ``max_hot``
-   keys, so the set broadcast to every task has a fixed size bound).
+   identity, so every recomputation finds the same keys; at most ``max_hot``
+   keys come back to the driver and go into the plan as a literal list.
 2. Rows of the large side with a hot or NULL key get a salt spread over
    ``spread`` buckets; other rows get salt 0.
 3. Dimension rows of hot keys are copied once per bucket (``max_hot * spread``
@@ -104,24 +104,13 @@ def lookup_join(
     if broadcast_rows > 0 and is_small(dim, broadcast_rows):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     buckets = spread or _spread(fact)
-    hot = F.broadcast(hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id))
-    row_hash = _row_hash(fact, row_id)
-    salted_fact = (
-        fact.join(hot, F.col(fact_key) == F.col(_HKEY), "left")
-        .withColumn(
-            _SALT,
-            F.when(F.col(_HOT) | F.col(fact_key).isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-        )
-        .drop(_HKEY, _HOT)
-    )
-    salted_dim = (
-        dim.join(hot, F.col(dim_key) == F.col(_HKEY), "left")
-        .withColumn(
-            _SALT,
-            F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop(_HKEY, _HOT)
-        .withColumnRenamed(_SALT, _SALT + "_d")
+    # At most max_hot values: found once, then used as a literal list on both sides.
+    hot = [r[0] for r in hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id).select(_HKEY).collect()]
+    spread_row = F.col(fact_key).isin(hot) | F.col(fact_key).isNull()
+    salted_fact = fact.withColumn(
+        _SALT, F.when(spread_row, F.pmod(_row_hash(fact, row_id), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
     )
+    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn(_SALT + "_d", F.explode(copies))
     cond: Column = (F.col(fact_key) == F.col(dim_key)) & (F.col(_SALT) == F.col(_SALT + "_d"))
     return salted_fact.join(salted_dim, cond, how).drop(_SALT, _SALT + "_d")
