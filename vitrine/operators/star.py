@@ -119,7 +119,7 @@ def fact_orders(
 
 
 def fact_orders_increment(
-    orders: DataFrame, dim_users_df: DataFrame, dim_products_df: DataFrame, max_keys: int = 1_000_000
+    orders: DataFrame, dim_users_df: DataFrame, dim_products_df: DataFrame, max_keys: int = 200_000
 ) -> DataFrame:
     """``fact_orders`` for a batch of new orders that is small next to the dimensions.
 
