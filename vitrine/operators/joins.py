@@ -14,8 +14,8 @@ key to one task. ``lookup_join`` salts the few hottest keys instead:
 4. Both sides shuffle on (key, salt), so a hot key is split over many tasks.
 
 Results are exact whatever the sample finds: the sample only decides which keys
-are split. A dimension that Spark's size statistics show to be small is still
-broadcast by Catalyst or AQE, which then makes the salt harmless.
+are split. A dimension proven small (``is_small``) is broadcast instead, with no
+sample and no salt; adaptive execution's skew-join handling remains a second line.
 """
 
 from __future__ import annotations
