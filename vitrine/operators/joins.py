@@ -87,6 +87,7 @@ def lookup_join(
     max_hot: int = 64,
     broadcast_rows: int = 200_000,
     row_id: list[str] | None = None,
+    known_small: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` whose ``dim_key`` is unique, splitting hot keys.
 
@@ -94,14 +95,15 @@ def lookup_join(
     followed by the dimension columns; ``dim_key`` is kept as a column of its own.
     A dimension of at most ``broadcast_rows`` rows is broadcast instead of salted.
     ``row_id`` names columns that tell fact rows apart (such as an order id); they
-    drive the sample and the salt, so the sample scan stays narrow.
+    drive the sample and the salt, so the sample scan stays narrow. Pass
+    ``known_small`` when the caller has already proven ``dim`` small.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     clash = set(fact.columns) & set(dim.columns)
     if clash:
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
-    if broadcast_rows > 0 and is_small(dim, broadcast_rows):
+    if known_small or (broadcast_rows > 0 and is_small(dim, broadcast_rows)):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     buckets = spread or _spread(fact)
     # At most max_hot values: found once, then used as a literal list on both sides.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numeric import discounted
 from vitrine.functions.sqltext import discounted_sql
 from vitrine.operators.enrich import with_luxury_flag
-from vitrine.operators.joins import lookup_join, small_lookup
+from vitrine.operators.joins import is_small, lookup_join
 from vitrine.schemas import FACT_ORDERS
 
 
@@ -79,6 +79,7 @@ def fact_orders(
     dim_users_df: DataFrame | None,
     dim_products_df: DataFrame | None,
     broadcast_rows: int = 200_000,
+    known_small: tuple[bool, bool] = (False, False),
 ) -> DataFrame:
     """Every order with user, product and day keys, country and category.
 
@@ -86,18 +87,35 @@ def fact_orders(
     NULL: a report that never reads them then avoids a join of the full order
     table. The published fact always has both lookups. Dimensions of at most
     ``broadcast_rows`` rows are broadcast; larger ones are joined with hot keys
-    salted (``operators.joins.lookup_join``).
+    salted (``operators.joins.lookup_join``). ``known_small`` marks dimensions
+    (users, products) the caller has already proven small.
     """
     base = orders.select("order_id", "user_id", "product_id", "quantity", "total_price", "order_status", "timestamp")
     if dim_users_df is not None:
         users = dim_users_df.select("userkey", "country")
-        base = lookup_join(base, users, "user_id", "userkey", "left", row_id=["order_id"], broadcast_rows=broadcast_rows)
+        base = lookup_join(
+            base,
+            users,
+            "user_id",
+            "userkey",
+            "left",
+            row_id=["order_id"],
+            broadcast_rows=broadcast_rows,
+            known_small=known_small[0],
+        )
     else:
         base = base.withColumn("userkey", F.lit(None).cast("long")).withColumn("country", F.lit(None).cast("string"))
     if dim_products_df is not None:
         products = dim_products_df.select("productkey", "category")
         base = lookup_join(
-            base, products, "product_id", "productkey", "left", row_id=["order_id"], broadcast_rows=broadcast_rows
+            base,
+            products,
+            "product_id",
+            "productkey",
+            "left",
+            row_id=["order_id"],
+            broadcast_rows=broadcast_rows,
+            known_small=known_small[1],
         )
     else:
         base = base.withColumn("productkey", F.lit(None).cast("long")).withColumn("category", F.lit(None).cast("string"))
@@ -132,9 +150,14 @@ def fact_orders_increment(
     product_keys = (
         orders.select(F.col("product_id").alias("productkey")).where(F.col("productkey").isNotNull()).distinct()
     )
-    users = dim_users_df.join(small_lookup(user_keys, max_keys), "userkey", "left_semi")
-    products = dim_products_df.join(small_lookup(product_keys, max_keys), "productkey", "left_semi")
-    return fact_orders(orders, users, products)
+    users_small, products_small = is_small(user_keys, max_keys), is_small(product_keys, max_keys)
+    users = dim_users_df.join(F.broadcast(user_keys) if users_small else user_keys, "userkey", "left_semi")
+    products = dim_products_df.join(
+        F.broadcast(product_keys) if products_small else product_keys, "productkey", "left_semi"
+    )
+    # Dimension keys are unique, so a dimension cut to at most max_keys keys has at
+    # most that many rows: no second size check (and scan) is needed.
+    return fact_orders(orders, users, products, broadcast_rows=max_keys, known_small=(users_small, products_small))
 
 
 def build_star(users: DataFrame, products: DataFrame, orders: DataFrame, brand_tiers: DataFrame) -> Star:
