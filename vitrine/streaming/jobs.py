@@ -155,19 +155,20 @@ def start_dedup_order_updates(
     landing: str,
     sink: str,
     checkpoint: str,
-    delay: str = "1 day",
+    delay: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each update_id once to a clean change table.
 
     Re-delivered copies are identical, arrival time included, and follow their
-    original closely; deduplication state is kept for ``delay`` of arrival time
-    (the watermark is on ``ingest_time``, not on the event time, so rows that are
-    late in event time are never dropped). The Parquet file sink with its
-    checkpoint makes the append exactly-once across restarts.
+    original closely; deduplication state is kept for ``delay`` of arrival time.
+    The watermark is on ``ingest_time``, not on the event time, so rows that are
+    late in event time are never dropped; only a file landing more than ``delay``
+    out of arrival order could be. The Parquet file sink with its checkpoint
+    makes the append exactly-once across restarts.
     """
     updates = read_landed(spark, landing, ORDER_UPDATES)
-    # Watermarks need a zoned timestamp; the zone only shifts the 1-day horizon.
+    # Watermarks need a zoned timestamp; the zone only shifts the horizon by hours.
     arrival = updates.withColumn("__arrival", F.col("ingest_time").cast("timestamp"))
     unique = (
         arrival.withWatermark("__arrival", delay).dropDuplicatesWithinWatermark(["update_id"]).drop("__arrival")
