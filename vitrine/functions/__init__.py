@@ -1,0 +1 @@
+"""Column expressions: exact rounding, status rules, seeded draws, SQL fragments for tests."""

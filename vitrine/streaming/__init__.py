@@ -1,0 +1 @@
+"""Structured Streaming loads over landed files."""
