@@ -13,8 +13,11 @@ from vitrine.operators import models
 from vitrine.sources.tables import ShopTables
 
 
-def test_kmeans_is_converged(spark, sf001):
-    t = ShopTables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_kmeans_is_converged(spark, folder):
+    from tests.conftest import data_root
+
+    t = ShopTables(spark, str(data_root() / folder))
     rows = models.kmeans_customer_clusters(t.orders, t.users).collect()
     centroids = {}
     for r in rows:
