@@ -19,7 +19,7 @@ from vitrine.functions.numeric import discounted
 from vitrine.operators.enrich import DEFAULT_DOMAINS
 from vitrine.operators.ranking import global_rank
 
-# Sales regions and their countries, as the shop's original generator drew them:
+# Sales regions of generated users and the countries in each:
 # first a region uniformly, then a country uniformly within it.
 REGION_COUNTRIES = (
     ("USA", "Canada", "Mexico"),
