@@ -20,7 +20,7 @@ sample and no salt; adaptive execution's skew-join handling remains a second lin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOT = "__hot"
@@ -56,6 +56,32 @@ def hot_keys(
     )
 
 
+def hot_key_lists(
+    df: DataFrame, keys: list[str], max_hot: int = 64, fraction: float = 0.01, row_id: list[str] | None = None
+) -> dict[str, list]:
+    """``hot_keys`` for several keys of one type, from a single sample scan.
+
+    Each sampled row yields one (key, value) pair per key; the counts per pair are
+    limited to the ``max_hot`` largest per key before the shuffle (a ranked
+    window with a row limit), so at most ``max_hot`` values per key come back.
+    """
+    if not keys:
+        return {}
+    buckets = max(1, round(1 / fraction))
+    sampled = df.where(F.pmod(_row_hash(df, row_id), F.lit(buckets)) == 0)
+    pairs = sampled.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in keys])).alias("p")
+    ).select("p.k", "p.v")
+    counts = pairs.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = counts.where(F.col("__n") >= 2).withColumn(
+        "__r", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("__n"), F.col("v")))
+    )
+    found: dict[str, list] = {k: [] for k in keys}
+    for row in ranked.where(F.col("__r") <= max_hot).select("k", "v").collect():
+        found[row.k].append(row.v)
+    return found
+
+
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
@@ -88,6 +114,7 @@ def lookup_join(
     broadcast_rows: int = 200_000,
     row_id: list[str] | None = None,
     known_small: bool = False,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` whose ``dim_key`` is unique, splitting hot keys.
 
@@ -96,7 +123,8 @@ def lookup_join(
     A dimension of at most ``broadcast_rows`` rows is broadcast instead of salted.
     ``row_id`` names columns that tell fact rows apart (such as an order id); they
     drive the sample and the salt, so the sample scan stays narrow. Pass
-    ``known_small`` when the caller has already proven ``dim`` small.
+    ``known_small`` when the caller has already proven ``dim`` small, and ``hot``
+    when the hot keys were already found (``hot_key_lists``).
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -107,7 +135,8 @@ def lookup_join(
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
     buckets = spread or _spread(fact)
     # At most max_hot values: found once, then used as a literal list on both sides.
-    hot = [r[0] for r in hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id).select(_HKEY).collect()]
+    if hot is None:
+        hot = [r[0] for r in hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id).select(_HKEY).collect()]
     spread_row = F.col(fact_key).isin(hot) | F.col(fact_key).isNull()
     salted_fact = fact.withColumn(
         _SALT, F.when(spread_row, F.pmod(_row_hash(fact, row_id), F.lit(buckets))).otherwise(F.lit(0)).cast("int")

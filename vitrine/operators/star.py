@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numeric import discounted
 from vitrine.functions.sqltext import discounted_sql
 from vitrine.operators.enrich import with_luxury_flag
-from vitrine.operators.joins import is_small, lookup_join
+from vitrine.operators.joins import hot_key_lists, is_small, lookup_join
 from vitrine.schemas import FACT_ORDERS
 
 
@@ -91,31 +91,25 @@ def fact_orders(
     (users, products) the caller has already proven small.
     """
     base = orders.select("order_id", "user_id", "product_id", "quantity", "total_price", "order_status", "timestamp")
-    if dim_users_df is not None:
-        users = dim_users_df.select("userkey", "country")
+    users = None if dim_users_df is None else dim_users_df.select("userkey", "country")
+    products = None if dim_products_df is None else dim_products_df.select("productkey", "category")
+    users_small = users is not None and (known_small[0] or is_small(users, broadcast_rows))
+    products_small = products is not None and (known_small[1] or is_small(products, broadcast_rows))
+    # Hot keys of every lookup that will be salted, from one sample scan of the orders.
+    lookups = (("user_id", users, users_small), ("product_id", products, products_small))
+    salted = [k for k, dim, small in lookups if dim is not None and not small]
+    hot = hot_key_lists(base, salted, row_id=["order_id"])
+    if users is not None:
         base = lookup_join(
-            base,
-            users,
-            "user_id",
-            "userkey",
-            "left",
-            row_id=["order_id"],
-            broadcast_rows=broadcast_rows,
-            known_small=known_small[0],
+            base, users, "user_id", "userkey", "left", row_id=["order_id"], broadcast_rows=0,
+            known_small=users_small, hot=hot.get("user_id"),
         )
     else:
         base = base.withColumn("userkey", F.lit(None).cast("long")).withColumn("country", F.lit(None).cast("string"))
-    if dim_products_df is not None:
-        products = dim_products_df.select("productkey", "category")
+    if products is not None:
         base = lookup_join(
-            base,
-            products,
-            "product_id",
-            "productkey",
-            "left",
-            row_id=["order_id"],
-            broadcast_rows=broadcast_rows,
-            known_small=known_small[1],
+            base, products, "product_id", "productkey", "left", row_id=["order_id"], broadcast_rows=0,
+            known_small=products_small, hot=hot.get("product_id"),
         )
     else:
         base = base.withColumn("productkey", F.lit(None).cast("long")).withColumn("category", F.lit(None).cast("string"))
