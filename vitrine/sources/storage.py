@@ -71,6 +71,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders in ``path``; none when ``path`` does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n for n in names if n[0] not in "._")
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a complete table is already there.
 
