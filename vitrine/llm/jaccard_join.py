@@ -6,13 +6,13 @@ Two texts are linked when their sets of word n-grams overlap in at least
 1. Each text becomes a small sketch: the digest of its n-gram set, a bitmap of it, and
    its *prefix*, the rarest n-grams of the set. Texts with equal sets form one class;
    from here on one text stands for its class.
-2. Classes that share a minimum hash are sorted next to each other, and neighbours are
-   compared. This links most of a large group of copies with one comparison per text.
-3. Two sets that are similar enough must share an n-gram of both prefixes. The classes
-   that share one, and are not linked yet, are searched with a signature tree: its nodes
-   hold the OR of their members' bitmaps and their size range, and a pair of nodes is
-   left out when no members of the two can overlap enough. A group too large for one
-   task is dealt out as pairs of blocks.
+2. Two sets that are similar enough must share an n-gram of both prefixes. The classes
+   that share one form a bucket, which is searched with a signature tree: its nodes hold
+   the OR of their members' bitmaps and their size range, and a pair of nodes is left out
+   when no members of the two can overlap enough, or when all are linked already.
+3. At first only the most promising partner of each class is compared, within blocks of
+   a bucket. Two such rounds link most of a large group of copies with a few comparisons per
+   text. The last round takes all candidates that are left, in pairs of blocks.
 4. Every candidate pair is compared by its full n-gram sets.
 """
 
@@ -28,27 +28,27 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.graph import components
 from vitrine.llm.hashing import combine, mix, texts, word_hashes
+from vitrine.operators.joins import small_lookup
 from vitrine.session import ensure_checkpoint_dir
 
 _BITS = 1024
 _LEAF = 16
-#: Odd multipliers of the minimum hashes.
-_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-_SKETCH = "id bigint, n bigint, digest binary, bits binary, low array<bigint>, prefix array<bigint>"
+#: Cells in which n-grams are counted roughly before they are counted exactly.
+_CELLS = 1 << 22
+_SKETCH = "id bigint, n bigint, digest binary, bits binary, low bigint, prefix array<bigint>"
 _PAIR = "a bigint, b bigint"
 
 
-def _shingles(text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The set of n-grams as sorted hashes, and the length in bytes of each.
+def _occurrences(text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the length in bytes of each n-gram of a text, in order.
 
     A text of fewer words is one n-gram as a whole; one without words has none.
     """
     words, lengths = word_hashes(text)
-    if 0 < len(words) < n:
-        return combine(words, len(words)), lengths.sum(keepdims=True)
+    if len(words) < n:
+        return combine(words, len(words)) if len(words) else words, lengths.sum(keepdims=True)[: len(words)]
     total = np.concatenate([[0], np.cumsum(lengths)])
-    hashes, first = np.unique(combine(words, n), return_index=True)
-    return hashes, (total[n:] - total[:-n])[first] if len(first) else lengths[:0]
+    return combine(words, n), total[n:] - total[:-n]
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -61,33 +61,37 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _common(n: int, share: float) -> Callable:
-    """N-grams in at least ``share`` of the texts of a partition, with their number of texts."""
+    """N-grams that occur at least ``share`` times per text of a partition, and how often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number = [np.zeros(0, np.uint64)], 0
+        held, number, cells = [np.zeros(0, np.uint64)], 0, np.zeros(_CELLS, np.int64)
         for batch in batches:
             number += batch.num_rows
-            held += [_shingles(text, n)[0] for text in texts(batch.column(0))]
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(3, share * number)
+            for text in texts(batch.column(0)):
+                held.append(_occurrences(text, n)[0])
+            fresh = np.concatenate(held[-batch.num_rows :]) if batch.num_rows else held[0]
+            cells += np.bincount((fresh % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
+        least = max(3, share * number)
+        often = [h[cells[(h % np.uint64(_CELLS)).astype(np.int64)] >= least] for h in held]
+        hashes, counts = np.unique(np.concatenate(often), return_counts=True)
+        keep = counts >= least
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], names=["gram", "texts"]
+            [pa.array(hashes[keep].view(np.int64)), pa.array(counts[keep])], names=["gram", "times"]
         )
 
     return count
 
 
 def common_shingles(docs: DataFrame, n: int, share: float = 0.005) -> np.ndarray:
-    """Hashes of the n-grams that at least ``share`` of all texts contain, sorted.
+    """Hashes of the n-grams that occur at least ``share`` times per text, sorted.
 
-    An n-gram with that share of all texts has it in some partition, so each partition
-    reports only its own common ones. At most (n-grams per text) / ``share`` n-grams can
-    be that common, however large the corpus is, which bounds what is broadcast. They
-    only order the search (rarest first); the result does not depend on them.
+    An n-gram that common overall is so in some partition, so each partition reports only
+    its own common ones. At most (n-grams per text) / ``share`` n-grams can be that common,
+    however large the corpus is, which bounds what is broadcast. They only order the
+    search (rarest first); the result does not depend on them.
     """
-    found = docs.select("text").mapInArrow(_common(n, share), "gram bigint, texts bigint")
-    total = docs.count()
-    often = found.groupBy("gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= share * total)
+    found = docs.select("text").mapInArrow(_common(n, share), "gram bigint, times bigint")
+    often = found.groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= share * docs.count())
     return np.sort(often.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -97,25 +101,24 @@ def _sketch(n: int, percent: int, common) -> Callable:
         for batch in batches:
             rows = []
             for text in texts(batch.column(1)):
-                hashes, lengths = _shingles(text, n)
+                grams, lengths = _occurrences(text, n)
+                hashes = np.unique(grams)
                 size = len(hashes)
                 bits = np.zeros(_BITS, np.uint8)
                 bits[(hashes % np.uint64(_BITS)).astype(np.int64)] = 1
-                low = [mix(hashes * np.uint64(k)).min() for k in _ORDERS] if size else []
                 # Rarest first: not common, then long ones, then by hash.
                 rank = (np.uint64(4095) - np.minimum(lengths, 4095).astype(np.uint64)) << np.uint64(51)
-                rank |= hashes >> np.uint64(13)
-                rank |= np.isin(hashes, often, assume_unique=True).astype(np.uint64) << np.uint64(63)
-                keep = size - _needed(size, percent) + 1 if size else 0
-                prefix = np.sort(np.partition(rank, keep - 1)[:keep]) if keep else rank
-                rows.append(
-                    (size, _digest(hashes), np.packbits(bits).tobytes(), np.array(low, np.uint64).view(np.int64),
-                     prefix.view(np.int64))
-                )
+                rank |= grams >> np.uint64(13)
+                if len(often):
+                    at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
+                    rank |= (often[at] == grams).astype(np.uint64) << np.uint64(63)
+                prefix = np.unique(rank)[: size - _needed(size, percent) + 1]
+                low = int(hashes[:1].view(np.int64).sum())
+                rows.append((size, _digest(hashes), np.packbits(bits).tobytes(), low, prefix.view(np.int64)))
             size, digest, bits, low, prefix = zip(*rows) if rows else ([],) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(bits, pa.binary()), pa.array(low, pa.list_(pa.int64())),
+                 pa.array(bits, pa.binary()), pa.array(low, pa.int64()),
                  pa.array(prefix, pa.list_(pa.int64()))],
                 names=["id", "n", "digest", "bits", "low", "prefix"],
             )
@@ -129,16 +132,6 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of adjacent rows with the same key, in sorted rows of (key, next, id)."""
-    key, ident = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        key = np.concatenate([key[-1:], batch.column(0).to_numpy()])
-        ident = np.concatenate([ident[-1:], batch.column(2).to_numpy()])
-        same = (key[1:] == key[:-1]) & (ident[1:] != ident[:-1])
-        yield _pairs(ident[:-1][same], ident[1:][same])
-
-
 class _Level:
     """Nodes of one level of a signature tree: OR of bitmaps, sizes, fewest bits, groups."""
 
@@ -191,8 +184,21 @@ def tree_search(bits, sizes, groups, percent: int) -> tuple[np.ndarray, np.ndarr
     return i[i != j], j[i != j]
 
 
-def _search(percent: int) -> Callable:
-    """Candidate pairs of each bucket, from rows (bucket, left, right, block, id, n, label, bits) sorted by bucket."""
+def _best(bits: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each row that occurs in the pairs (i, j), the pair whose bitmaps agree most."""
+    differ = np.concatenate([np.bitwise_count(bits[i[k : k + 65536]] ^ bits[j[k : k + 65536]]).sum(axis=1, dtype=np.int64)
+                             for k in range(0, len(i), 65536)] or [i])
+    row, pair = np.concatenate([i, j]), np.tile(np.arange(len(i)), 2)
+    order = np.lexsort((np.tile(differ, 2), row))
+    first = np.flatnonzero(np.diff(row[order], prepend=-1))
+    return np.unique(pair[order][first])
+
+
+def _search(percent: int, best: bool) -> Callable:
+    """Candidate pairs of each bucket, or the ``best`` one of each row.
+
+    Rows are (bucket, left, right, block, id, n, label, bits), sorted by the first three.
+    """
 
     def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = np.stack([rows.column(k).to_numpy() for k in range(3)])
@@ -202,6 +208,9 @@ def _search(percent: int) -> Callable:
         a, b = [ident[:0]], [ident[:0]]
         for start, end in zip([0, *cuts], [*cuts, len(ident)]):
             i, j = tree_search(bits[start:end], size[start:end], label[start:end], percent)
+            if best and len(i):
+                chosen = _best(bits[start:end], i, j)
+                i, j = i[chosen], j[chosen]
             i, j = i + start, j + start
             if keys[1, start] != keys[2, start]:  # pairs within a block belong to another bucket
                 across = block[i] != block[j]
@@ -231,26 +240,35 @@ def _search(percent: int) -> Callable:
 
 
 def _compare(n: int, percent: int) -> Callable:
-    """Keep the pairs whose full n-gram sets are similar; rows are (a, b, digests, texts)."""
+    """Keep the pairs whose full n-gram sets are similar, from rows (a, b, digest, text) sorted by pair.
+
+    A text whose digest is not the expected one has an id that occurs with several texts,
+    and is not the one that stands for the class.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, first = None, None
         for batch in batches:
-            keep = []
-            expected = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            for (da, db), x, y in zip(expected, texts(batch.column(4)), texts(batch.column(5))):
-                x, y = _shingles(x, n)[0], _shingles(y, n)[0]
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar = 100 * shared >= percent * (len(x) + len(y) - shared)
-                # An id that occurs with several texts stands for only one of them.
-                keep.append(similar and _digest(x) == da and _digest(y) == db)
-            kept = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), batch.column(1).filter(kept)], ["a", "b"])
+            similar = []
+            pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            for (a, b, digest), text in zip(pairs, texts(batch.column(3))):
+                hashes = np.unique(_occurrences(text, n)[0])
+                if _digest(hashes) != digest:
+                    continue
+                if last != (a, b):
+                    last, first = (a, b), hashes
+                    continue
+                shared = len(np.intersect1d(first, hashes, assume_unique=True))
+                if 100 * shared >= percent * (len(first) + len(hashes) - shared):
+                    similar.append((a, b))
+            a, b = np.array(similar, np.int64).reshape(-1, 2).T
+            yield _pairs(a, b)
 
     return compare
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, block: int = 4096
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, block: int = 2048
 ) -> DataFrame:
     """Size of the n-gram set and component of every text: (id_col, n_shingles, component_id).
 
@@ -274,43 +292,51 @@ def near_duplicates(
     one = one.checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
-        side = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        digests = one.select("id", "digest")
-        whole = docs.join(side, "id", "left_semi").join(digests, "id")
-        a, b = whole.toDF("a", "text_a", "digest_a"), whole.toDF("b", "text_b", "digest_b")
-        rows = pairs.join(a, "a").join(b, "b").select("a", "b", "digest_a", "digest_b", "text_a", "text_b")
-        return rows.mapInArrow(_compare(n, percent), _PAIR)
-
-    orders = F.explode(F.array(*[F.struct(F.col("low")[k].alias("key"), F.col("low")[(k + 1) % 3].alias("next"))
-                                 for k in range(3)])).alias("o")
-    sorted_rows = one.select(orders, "id").select("o.key", "o.next", "id")
-    beside = sorted_rows.repartitionByRange("key", "next", "id").sortWithinPartitions("key", "next", "id")
-    first = links(beside.mapInArrow(_neighbours, _PAIR).distinct().checkpoint()).checkpoint()
-
-    labelled = one.join(components(first).withColumnRenamed("label", "linked"), "id", "left").select(
-        "id", "n", "bits", F.coalesce("linked", "id").alias("label"), F.col("low")[0].alias("low"), "prefix"
-    ).checkpoint()
-    shared = (
-        labelled.select(F.explode("prefix").alias("gram"), "label")
-        .groupBy("gram")
-        .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"))
-        .where("least < most")
-        .select("gram", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
-    )
-    rows = (
-        labelled.select(F.explode("prefix").alias("gram"), "id", "low")
-        .join(shared, "gram")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("gram", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                "block", "id", "low")
-        .join(labelled.select("id", "n", "label", "bits"), "id")
-    )
-    buckets = rows.repartition("gram", "left", "right").sortWithinPartitions("gram", "left", "right", "low", "id")
-    buckets = buckets.select("gram", "left", "right", "block", "id", "n", "label", "bits")
-    rest = links(buckets.mapInArrow(_search(percent), _PAIR).distinct().checkpoint())
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(one.select("id", "digest"), "id")
+        both = docs.join(small_lookup(ends, 2_000_000), "id").select("a", "b", "digest", "text")
+        return both.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_compare(n, percent), _PAIR)
+
+    grams = one.select(F.explode("prefix").alias("gram"), "id")
+    several = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1").select("gram")
+    buckets = grams.join(several, "gram").checkpoint()
+
+    def candidates(labels: DataFrame, best: bool, seed: int) -> DataFrame:
+        """Pairs to compare: of classes that share a bucket and have different labels."""
+        known = one.join(labels, "id", "left").select("id", "n", "low", "bits", F.coalesce("label", "id").alias("label"))
+        rows = buckets.join(known.select("id", "label"), "id")
+        mixed = (
+            rows.groupBy("gram")
+            .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"))
+            .where("least < most")
+            .select("gram", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
+        )
+        own = F.pmod(F.xxhash64("id", F.lit(seed)), "blocks").cast("int")
+        others = F.array("block") if best else F.sequence(F.lit(0), F.col("blocks") - 1)
+        dealt = (
+            buckets.join(mixed, "gram").withColumn("block", own).withColumn("other", F.explode(others))
+            .select("gram", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                    "block", "id")
+            .join(known, "id")
+            .repartition("gram", "left", "right")
+            .sortWithinPartitions("gram", "left", "right", "low", "id")
+            .select("gram", "left", "right", "block", "id", "n", "label", "bits")
+        )
+        pairs = dealt.mapInArrow(_search(percent, best), _PAIR).groupBy("a", "b").agg(F.count("*").alias("shared"))
+        if not best:
+            # A pair comes once for each n-gram that its prefixes share. With all n-grams
+            # after the shorter prefix, that is the most the two sets can have in common.
+            a, b = (one.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}")) for k in ("a", "b"))
+            most = F.col("shared") + F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+            enough = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+            pairs = pairs.join(a, "a").join(b, "b").where(enough)
+        return pairs.select("a", "b").checkpoint()
+
+    found, labels = None, spark.createDataFrame([], "id bigint, label bigint")
+    for seed, best in enumerate((True, True, False)):
+        more = links(candidates(labels, best, seed)).checkpoint()
+        found = found.union(more) if found else more
+        labels = components(found)
 
-    labels = components(first.union(rest))
     classes = classes.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("component"))
     return (
         sketches.select("id", "n", "digest")
