@@ -22,9 +22,9 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 #: Everything but ASCII letters, digits and the bytes of non-ASCII characters.
 NON_WORD = np.ones(256, bool)
 NON_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-#: A-Z to a-z, other bytes as they are.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[0x41:0x5B] += 32
+#: The value of each byte in a hash: one more than itself, with A-Z as a-z.
+_VALUE = np.arange(1, 257, dtype=_U)
+_VALUE[0x41:0x5B] += _U(32)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -48,12 +48,19 @@ class _Tables:
 
 
 def mix(h: np.ndarray) -> np.ndarray:
-    """A bijective scrambling of 64-bit integers."""
-    h = h ^ (h >> _U(33))
-    h = h * _U(0xFF51AFD7ED558CCD)
-    h = h ^ (h >> _U(29))
-    h = h * _U(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> _U(32))
+    """A bijective scrambling of 64-bit integers, in place."""
+    h ^= h >> _U(33)
+    h *= _U(0xFF51AFD7ED558CCD)
+    h ^= h >> _U(29)
+    h *= _U(0xC4CEB9FE1A85EC53)
+    h ^= h >> _U(32)
+    return h
+
+
+def distinct(h: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted."""
+    h = np.sort(h)
+    return h[np.concatenate([[True], h[1:] != h[:-1]])] if len(h) else h
 
 
 def _chunks(data: np.ndarray, separators: np.ndarray) -> Iterator[np.ndarray]:
@@ -75,12 +82,14 @@ def _chunks(data: np.ndarray, separators: np.ndarray) -> Iterator[np.ndarray]:
 def _words(data: np.ndarray, separators: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Callable]]:
     """Starts and ends of the words in each piece of a text, and a function that hashes such spans."""
     for piece in _chunks(data, separators):
-        inside = np.zeros(len(piece) + 2, np.int8)
-        inside[1:-1] = ~separators[piece]
-        edges = np.flatnonzero(np.diff(inside))
+        gap = np.ones(len(piece) + 2, bool)
+        np.take(separators, piece, out=gap[1:-1], mode="clip")
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
         up, down = _Tables.upto(len(piece) + 1)
         sums = np.zeros(len(piece) + 1, _U)
-        np.cumsum((LOWER[piece].astype(_U) + _U(1)) * up[: len(piece)], out=sums[1:])
+        values = np.take(_VALUE, piece, out=sums[1:], mode="clip")
+        values *= up[: len(piece)]
+        np.cumsum(values, out=values)
         yield edges[::2], edges[1::2], lambda a, b: mix((sums[b] - sums[a]) * down[a])
 
 
@@ -105,8 +114,9 @@ def combine(words: np.ndarray, n: int, gaps: tuple[int, ...] | None = None) -> n
     size = max(0, len(words) - offsets[-1])
     h = np.full(size, len(offsets), _U)
     for k in offsets:
-        h = mix(h * _U(0xD6E8FEB86659FD93) + words[k : k + size])
-    return h
+        h *= _U(0xD6E8FEB86659FD93)
+        h += words[k : k + size]
+    return mix(h)
 
 
 def texts(column: pa.Array) -> Iterator[np.ndarray]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.graph import components
-from vitrine.llm.hashing import combine, mix, texts, word_hashes
+from vitrine.llm.hashing import combine, distinct, texts, word_hashes
 from vitrine.operators.joins import small_lookup
 from vitrine.session import ensure_checkpoint_dir
 
@@ -102,7 +102,7 @@ def _sketch(n: int, percent: int, common) -> Callable:
             rows = []
             for text in texts(batch.column(1)):
                 grams, lengths = _occurrences(text, n)
-                hashes = np.unique(grams)
+                hashes = distinct(grams)
                 size = len(hashes)
                 bits = np.zeros(_BITS, np.uint8)
                 bits[(hashes % np.uint64(_BITS)).astype(np.int64)] = 1
@@ -112,7 +112,7 @@ def _sketch(n: int, percent: int, common) -> Callable:
                 if len(often):
                     at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
                     rank |= (often[at] == grams).astype(np.uint64) << np.uint64(63)
-                prefix = np.unique(rank)[: size - _needed(size, percent) + 1]
+                prefix = distinct(rank)[: size - _needed(size, percent) + 1]
                 low = int(hashes[:1].view(np.int64).sum())
                 rows.append((size, _digest(hashes), np.packbits(bits).tobytes(), low, prefix.view(np.int64)))
             size, digest, bits, low, prefix = zip(*rows) if rows else ([],) * 5
@@ -138,6 +138,16 @@ class _Level:
     def __init__(self, bits, low, high, fewest, first, last):
         self.bits, self.low, self.high, self.fewest, self.first, self.last = bits, low, high, fewest, first, last
 
+    @classmethod
+    def leaves(cls, bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> "_Level":
+        return cls(bits, sizes, sizes, np.bitwise_count(bits).sum(axis=1, dtype=np.int64), groups, groups)
+
+    def matches(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Positions of the pairs that ``may_match``, tested in pieces."""
+        parts = [np.flatnonzero(self.may_match(i[k : k + 65536], j[k : k + 65536], percent)) + k
+                 for k in range(0, len(i), 65536)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
     def above(self, width: int) -> "_Level":
         at = np.arange(0, len(self.low), width)
         return _Level(
@@ -165,15 +175,12 @@ def tree_search(bits, sizes, groups, percent: int) -> tuple[np.ndarray, np.ndarr
     Builds a tree over the rows in their given order and walks down both sides of it at
     once, from pairs of nodes to pairs of rows.
     """
-    levels = [_Level(bits, sizes, sizes, np.bitwise_count(bits).sum(axis=1, dtype=np.int64), groups, groups)]
+    levels = [_Level.leaves(bits, sizes, groups)]
     while len(levels[-1].low) > _LEAF:
         levels.append(levels[-1].above(_LEAF))
     i, j = np.triu_indices(len(levels[-1].low))
     for depth in range(len(levels) - 1, -1, -1):
-        level = levels[depth]
-        parts = [np.flatnonzero(level.may_match(i[k : k + 65536], j[k : k + 65536], percent)) + k
-                 for k in range(0, len(i), 65536)]
-        keep = np.concatenate(parts) if parts else i[:0]
+        keep = levels[depth].matches(i, j, percent)
         i, j = i[keep], j[keep]
         if depth:
             below = len(levels[depth - 1].low)
@@ -189,7 +196,7 @@ def _best(bits: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     differ = np.concatenate([np.bitwise_count(bits[i[k : k + 65536]] ^ bits[j[k : k + 65536]]).sum(axis=1, dtype=np.int64)
                              for k in range(0, len(i), 65536)] or [i])
     row, pair = np.concatenate([i, j]), np.tile(np.arange(len(i)), 2)
-    order = np.lexsort((np.tile(differ, 2), row))
+    order = np.lexsort((pair, np.tile(differ, 2), row))
     first = np.flatnonzero(np.diff(row[order], prepend=-1))
     return np.unique(pair[order][first])
 
@@ -204,20 +211,25 @@ def _search(percent: int, best: bool) -> Callable:
         keys = np.stack([rows.column(k).to_numpy() for k in range(3)])
         block, ident, size, label = (rows.column(k).to_numpy() for k in range(3, 7))
         bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(ident), _BITS // 64)
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        a, b = [ident[:0]], [ident[:0]]
-        for start, end in zip([0, *cuts], [*cuts, len(ident)]):
-            i, j = tree_search(bits[start:end], size[start:end], label[start:end], percent)
-            if best and len(i):
-                chosen = _best(bits[start:end], i, j)
-                i, j = i[chosen], j[chosen]
-            i, j = i + start, j + start
-            if keys[1, start] != keys[2, start]:  # pairs within a block belong to another bucket
-                across = block[i] != block[j]
-                i, j = i[across], j[across]
-            a.append(ident[i])
-            b.append(ident[j])
-        yield _pairs(np.concatenate(a), np.concatenate(b))
+        ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        starts, ends = np.concatenate([[0], ends]), np.concatenate([ends, [len(ident)]])
+        members = ends - starts
+        pairs = [np.zeros((2, 0), np.int64)]
+        for m in range(2, _LEAF + 1):  # buckets of one leaf: all of a size at once
+            at = starts[members == m][:, None]
+            pairs.append(np.stack([(at + side).ravel() for side in np.triu_indices(m, 1)]))
+        i, j = np.concatenate(pairs, axis=1)
+        pairs = [np.stack([i, j])[:, _Level.leaves(bits, size, label).matches(i, j, percent)]]
+        for start, end in zip(starts[members > _LEAF], ends[members > _LEAF]):
+            found = tree_search(bits[start:end], size[start:end], label[start:end], percent)
+            pairs.append(np.stack(found) + start)
+        i, j = np.concatenate(pairs, axis=1)
+        across = (keys[1, i] == keys[2, i]) | (block[i] != block[j])  # else the pair belongs to another bucket
+        i, j = i[across], j[across]
+        if best:
+            chosen = _best(bits, i, j)
+            i, j = i[chosen], j[chosen]
+        yield _pairs(ident[i], ident[j])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -252,7 +264,7 @@ def _compare(n: int, percent: int) -> Callable:
             similar = []
             pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
             for (a, b, digest), text in zip(pairs, texts(batch.column(3))):
-                hashes = np.unique(_occurrences(text, n)[0])
+                hashes = distinct(_occurrences(text, n)[0])
                 if _digest(hashes) != digest:
                     continue
                 if last != (a, b):
@@ -321,15 +333,17 @@ def near_duplicates(
             .sortWithinPartitions("gram", "left", "right", "low", "id")
             .select("gram", "left", "right", "block", "id", "n", "label", "bits")
         )
-        pairs = dealt.mapInArrow(_search(percent, best), _PAIR).groupBy("a", "b").agg(F.count("*").alias("shared"))
-        if not best:
-            # A pair comes once for each n-gram that its prefixes share. With all n-grams
-            # after the shorter prefix, that is the most the two sets can have in common.
-            a, b = (one.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}")) for k in ("a", "b"))
-            most = F.col("shared") + F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
-            enough = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-            pairs = pairs.join(a, "a").join(b, "b").where(enough)
-        return pairs.select("a", "b").checkpoint()
+        pairs = dealt.mapInArrow(_search(percent, best), _PAIR).distinct()
+        # The n-grams that both prefixes share, and all after the shorter prefix, are the
+        # most that the two sets can have in common.
+        a, b = (
+            buckets.join(one.select("id", "n"), "id").select("gram", F.col("id").alias(k), F.col("n").alias(f"n_{k}"))
+            for k in ("a", "b")
+        )
+        most = F.count("*") + F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+        enough = F.col("most") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+        shared = pairs.join(a, "a").join(b, ["gram", "b"]).groupBy("a", "b", "n_a", "n_b")
+        return shared.agg(most.alias("most")).where(enough).select("a", "b").checkpoint()
 
     found, labels = None, spark.createDataFrame([], "id bigint, label bigint")
     for seed, best in enumerate((True, True, False)):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.hashing import NON_WORD, combine, texts, word_and_stem_hashes
+from vitrine.llm.hashing import NON_WORD, combine, distinct, texts, word_and_stem_hashes
 
 #: Offsets of the words in a feature: single words, pairs, and pairs with words between.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -23,7 +23,7 @@ def features(text: np.ndarray) -> np.ndarray:
     """Hashed n-grams, skip-grams and stems of a whole text, each once, after a constant one."""
     words, *stems = word_and_stem_hashes(text, NON_WORD, STEMS)
     grams = np.concatenate([*[combine(words, len(g), g) for g in GRAMS], *stems])
-    return np.concatenate([[0], np.unique(grams % np.uint64(DIMENSIONS - 1)).astype(np.int64) + 1])
+    return np.concatenate([[0], distinct(grams % np.uint64(DIMENSIONS - 1)).astype(np.int64) + 1])
 
 
 @dataclass
