@@ -71,7 +71,7 @@ def find_leaks(
         .distinct()
         .checkpoint()
     )
-    suspects = docs.join(found.select("doc").distinct(), "doc", "left_semi")
+    suspects = docs.join(small_lookup(found.select("doc").distinct(), 1_000_000), "doc", "left_semi")
     return (
         suspects.select("doc", F.explode(shingle_hashes(F.col("text"), n)).alias("gram"))
         .join(small_lookup(grams.select("item", "gram", "n_item"), 1_000_000), "gram")

@@ -6,10 +6,12 @@ Two texts are linked when their sets of word n-grams overlap in at least
 1. Each text becomes a small sketch: the digest of its n-gram set, a bitmap of it, and
    its *prefix*, the rarest n-grams of the set. Texts with equal sets form one class;
    from here on one text stands for its class.
-2. Two sets that are similar enough must share an n-gram of both prefixes. The classes
-   that share one form a bucket, which is searched with a signature tree: its nodes hold
-   the OR of their members' bitmaps and their size range, and a pair of nodes is left out
-   when no members of the two can overlap enough, or when all are linked already.
+2. Two sets that are similar enough must share several n-grams of their prefixes. So each
+   text leaves out that many, less one, of its most frequent ones, such as a passage that
+   thousands of documents quote. The classes that share one of the rest form a bucket,
+   which is searched with a signature tree: its nodes hold the OR of their members' bitmaps
+   and their size range, and a pair of nodes is left out when no members of the two can
+   overlap enough, or when all are linked already.
 3. At first only the most promising partner of each class is compared, within blocks of
    a bucket. Two such rounds link most of a large group of copies with a few comparisons per
    text. The last round takes all candidates that are left, in pairs of blocks.
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.graph import components
@@ -33,9 +35,7 @@ from vitrine.session import ensure_checkpoint_dir
 
 _BITS = 1024
 _LEAF = 16
-#: Cells in which n-grams are counted roughly before they are counted exactly.
-_CELLS = 1 << 22
-_SKETCH = "id bigint, n bigint, digest binary, bits binary, low bigint, prefix array<bigint>"
+_SKETCH = "id bigint, n bigint, digest binary, bits binary, low bigint, prefix array<bigint>, spare bigint"
 _PAIR = "a bigint, b bigint"
 
 
@@ -60,44 +60,16 @@ def _needed(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
-def _common(n: int, share: float) -> Callable:
-    """N-grams that occur at least ``share`` times per text of a partition, and how often."""
+def _spare(n: int, percent: int) -> int:
+    """How many n-grams a prefix holds beyond the one that similar sets share at least.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number, cells = [np.zeros(0, np.uint64)], 0, np.zeros(_CELLS, np.int64)
-        for batch in batches:
-            number += batch.num_rows
-            for text in texts(batch.column(0)):
-                held.append(_occurrences(text, n)[0])
-            fresh = np.concatenate(held[-batch.num_rows :]) if batch.num_rows else held[0]
-            cells += np.bincount((fresh % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
-        least = max(3, share * number)
-        often = [h[cells[(h % np.uint64(_CELLS)).astype(np.int64)] >= least] for h in held]
-        hashes, counts = np.unique(np.concatenate(often), return_counts=True)
-        keep = counts >= least
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[keep].view(np.int64)), pa.array(counts[keep])], names=["gram", "times"]
-        )
-
-    return count
-
-
-def common_shingles(docs: DataFrame, n: int, share: float = 0.005) -> np.ndarray:
-    """Hashes of the n-grams that occur at least ``share`` times per text, sorted.
-
-    An n-gram that common overall is so in some partition, so each partition reports only
-    its own common ones. At most (n-grams per text) / ``share`` n-grams can be that common,
-    however large the corpus is, which bounds what is broadcast. They only order the
-    search (rarest first); the result does not depend on them.
+    Two similar sets share one more than the smaller one's number.
     """
-    found = docs.select("text").mapInArrow(_common(n, share), "gram bigint, times bigint")
-    often = found.groupBy("gram").agg(F.sum("times").alias("times")).where(F.col("times") >= share * docs.count())
-    return np.sort(often.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+    return n * (100 - percent) // 100
 
 
-def _sketch(n: int, percent: int, common) -> Callable:
+def _sketch(n: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = common.value
         for batch in batches:
             rows = []
             for text in texts(batch.column(1)):
@@ -106,21 +78,20 @@ def _sketch(n: int, percent: int, common) -> Callable:
                 size = len(hashes)
                 bits = np.zeros(_BITS, np.uint8)
                 bits[(hashes % np.uint64(_BITS)).astype(np.int64)] = 1
-                # Rarest first: not common, then long ones, then by hash.
+                # Longest first, as long n-grams are rare, then by hash.
                 rank = (np.uint64(4095) - np.minimum(lengths, 4095).astype(np.uint64)) << np.uint64(51)
                 rank |= grams >> np.uint64(13)
-                if len(often):
-                    at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
-                    rank |= (often[at] == grams).astype(np.uint64) << np.uint64(63)
-                prefix = distinct(rank)[: size - _needed(size, percent) + 1]
+                needed = _needed(size, percent)
+                prefix = distinct(rank)[: size - needed + 1 + _spare(size, percent)]
                 low = int(hashes[:1].view(np.int64).sum())
-                rows.append((size, _digest(hashes), np.packbits(bits).tobytes(), low, prefix.view(np.int64)))
-            size, digest, bits, low, prefix = zip(*rows) if rows else ([],) * 5
+                rows.append((size, _digest(hashes), np.packbits(bits).tobytes(), low, prefix.view(np.int64),
+                             _spare(needed, percent)))
+            size, digest, bits, low, prefix, spare = zip(*rows) if rows else ([],) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
                  pa.array(bits, pa.binary()), pa.array(low, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64()))],
-                names=["id", "n", "digest", "bits", "low", "prefix"],
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(spare, pa.int64())],
+                names=["id", "n", "digest", "bits", "low", "prefix", "spare"],
             )
 
     return sketch
@@ -296,8 +267,7 @@ def near_duplicates(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    common = spark.sparkContext.broadcast(common_shingles(docs, n))
-    sketches = docs.mapInArrow(_sketch(n, percent, common), _SKETCH).checkpoint()
+    sketches = docs.mapInArrow(_sketch(n, percent), _SKETCH).checkpoint()
 
     classes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
     one = sketches.where("n > 0").join(classes, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
@@ -308,9 +278,12 @@ def near_duplicates(
         both = docs.join(small_lookup(ends, 2_000_000), "id").select("a", "b", "digest", "text")
         return both.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_compare(n, percent), _PAIR)
 
-    grams = one.select(F.explode("prefix").alias("gram"), "id")
-    several = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1").select("gram")
-    buckets = grams.join(several, "gram").checkpoint()
+    grams = one.select(F.explode("prefix").alias("gram"), "id", "spare")
+    several = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
+    frequent = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("members"), "gram"))
+    buckets = (
+        grams.join(several, "gram").withColumn("place", frequent).where("place > spare").select("gram", "id").checkpoint()
+    )
 
     def candidates(labels: DataFrame, best: bool, seed: int) -> DataFrame:
         """Pairs to compare: of classes that share a bucket and have different labels."""
@@ -333,17 +306,7 @@ def near_duplicates(
             .sortWithinPartitions("gram", "left", "right", "low", "id")
             .select("gram", "left", "right", "block", "id", "n", "label", "bits")
         )
-        pairs = dealt.mapInArrow(_search(percent, best), _PAIR).distinct()
-        # The n-grams that both prefixes share, and all after the shorter prefix, are the
-        # most that the two sets can have in common.
-        a, b = (
-            buckets.join(one.select("id", "n"), "id").select("gram", F.col("id").alias(k), F.col("n").alias(f"n_{k}"))
-            for k in ("a", "b")
-        )
-        most = F.count("*") + F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
-        enough = F.col("most") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-        shared = pairs.join(a, "a").join(b, ["gram", "b"]).groupBy("a", "b", "n_a", "n_b")
-        return shared.agg(most.alias("most")).where(enough).select("a", "b").checkpoint()
+        return dealt.mapInArrow(_search(percent, best), _PAIR).distinct().checkpoint()
 
     found, labels = None, spark.createDataFrame([], "id bigint, label bigint")
     for seed, best in enumerate((True, True, False)):
