@@ -65,7 +65,7 @@ def _spare(n: int, percent: int) -> int:
 
     Two similar sets share one more than the smaller one's number.
     """
-    return n * (100 - percent) // 100
+    return n * (100 - percent) // 200
 
 
 def _sketch(n: int, percent: int) -> Callable:
