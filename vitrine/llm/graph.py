@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import is_small
 from vitrine.session import ensure_checkpoint_dir
 
 _EDGE = "a bigint, b bigint"
@@ -35,14 +36,19 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, one_task: int = 500_000) -> DataFrame:
     """(id, label) for every id in ``links`` (a, b): the smallest id of its component.
 
     Each partition first reduces its links to a forest. Then every id takes the
     smallest label among its partners and the label of its label, until nothing
     changes; labels are checkpointed in each step, so a lost executor costs one step.
+    Up to ``one_task`` links are a single partition, whose forest is the answer.
     """
     ensure_checkpoint_dir(links.sparkSession)
+    if is_small(links, one_task):
+        tree = links.coalesce(1).mapInArrow(_forest, _EDGE)
+        roots = tree.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct()
+        return tree.toDF("id", "label").union(roots).checkpoint()
     tree = links.mapInArrow(_forest, _EDGE).checkpoint()
     both = tree.union(tree.select("b", "a")).toDF("id", "other")
     labels = both.groupBy("id").agg(F.min("other").alias("m")).select("id", F.least("id", "m").alias("label"))

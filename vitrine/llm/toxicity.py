@@ -15,7 +15,7 @@ from vitrine.llm.hashing import NON_WORD, combine, distinct, texts, word_and_ste
 #: Offsets of the words in a feature: single words, pairs, and pairs with words between.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 #: First bytes of a word that count as a feature too, as insults come in many inflections.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 DIMENSIONS = 1 << 22
 
 
