@@ -45,3 +45,15 @@ def test_order_status_stream_survives_restart(spark):
     assert status == {1: ("Completed", _h(5), 2), 2: ("Cancelled", _h(3), 1)}
     orphans = [r.order_id for r in jobs.read_order_status_orphans(spark, sink, orders).collect()]
     assert orphans == [99]
+
+
+def test_dedup_stream_keeps_late_first_deliveries(spark):
+    work = tempfile.mkdtemp(prefix="vitrine-stream-test-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/changes", f"{work}/ckpt"
+    # Made-up changes: the second batch brings a copy and a first delivery from 30 days before.
+    first = [(1, 1, "Completed", _h(5), _h(5)), (1, 1, "Completed", _h(5), _h(5))]
+    second = [(2, 7, "Returned", _h(-730), _h(-720)), (1, 1, "Completed", _h(5), _h(5)), (3, 1, "Lost", _h(9), _h(32))]
+    for rows in (first, second):
+        spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_dedup_order_updates(spark, landing, sink, ckpt).awaitTermination(300)
+    assert sorted(r.update_id for r in jobs.read_epochs(spark, sink, ORDER_UPDATES).collect()) == [1, 2, 3]

@@ -59,10 +59,16 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
 def _means(points: DataFrame, centers: list[tuple[float, float]]) -> list[tuple[float, float]]:
     rows = points.groupBy(_nearest(centers).alias("c")).agg(F.avg("f_orders"), F.avg("f_revenue")).collect()
     found = {r[0]: (r[1], r[2]) for r in rows}
+    empty = [i for i in range(len(centers)) if i not in found]
+    if empty:  # a cluster without members starts again at a customer far from all centers
+        away = F.least(*[(F.col("f_orders") - a) ** 2 + (F.col("f_revenue") - b) ** 2 for a, b in found.values()])
+        places = points.select("f_orders", "f_revenue", away.alias("away")).where("away > 0").distinct()
+        far = places.orderBy(F.desc("away"), "f_orders", "f_revenue").limit(len(empty)).collect()
+        found |= {i: (r.f_orders, r.f_revenue) for i, r in zip(empty, far)}
     return [found.get(i, centers[i]) for i in range(len(centers))]
 
 
-def kmeans_customer_clusters(orders: DataFrame, users: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_customer_clusters(orders: DataFrame, users: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Five activity clusters of customers by order count and spend.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then continue until no
@@ -82,6 +88,8 @@ def kmeans_customer_clusters(orders: DataFrame, users: DataFrame, k: int = 5, se
         centers = updated
         if stable:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     final = _means(points, assignment_centers)
     order = sorted(range(k), key=lambda i: (final[i][1], final[i][0]))
     rank = {old: new for new, old in enumerate(order)}
@@ -213,7 +221,9 @@ def demand_forecast(orders: DataFrame, products: DataFrame, horizon: int = 3) ->
     a_year_before = monthly.select(
         "category", F.add_months("month", 12).alias("forecast_month"), F.col("units").alias("year_before")
     )
-    joined = targets.join(a_year_before, ["category", "forecast_month"], "left")
+    before = a_year_before.toDF("__category", "__month", "year_before")
+    same = F.col("category").eqNullSafe(F.col("__category")) & (F.col("forecast_month") == F.col("__month"))
+    joined = targets.join(before, same, "left")
     growth = F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12")).otherwise(F.lit(1.0))
     seasonal = F.coalesce(F.col("year_before"), F.lit(0)) * growth
     recent = F.col("last3") / 3.0

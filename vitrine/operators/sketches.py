@@ -22,11 +22,11 @@ from vitrine.operators.joins import lookup_join
 from vitrine.session import ensure_checkpoint_dir
 
 
-def approx_daily_active_customers(orders: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ordering users per day and per month.
 
-    ``rsd`` 0.02 keeps each HyperLogLog++ sketch at 4,096 registers (a few KB per
-    period and task) with about 1.6% standard error.
+    ``rsd`` 0.01 gives each HyperLogLog++ sketch 16,384 registers (about 13 KB per period
+    and task) and a standard error of 0.8%, so that of thousands of periods none is 5% off.
     """
     dated = orders.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "user_id", F.to_date("timestamp").alias("d")

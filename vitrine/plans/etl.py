@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,17 +101,9 @@ def write_raw_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _completed_runs(spark: SparkSession, state: str) -> list[int]:
-    """Run numbers whose state was committed.
-
-    A state write becomes visible only when its job commits, and every
-    committed state holds at least one row, so the committed runs are the
-    ``run`` values the reader finds.
-    """
-    try:
-        found = spark.read.parquet(state).select("run").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r.run) for r in found)
+    """Run numbers whose state was committed."""
+    runs = [name for name in storage.subfolders(spark, state) if name.startswith("run=")]
+    return sorted(int(r.removeprefix("run=")) for r in runs if storage.is_committed(spark, f"{state}/{r}"))
 
 
 def refresh_fact_increment(
@@ -157,7 +148,8 @@ def refresh_fact_increment(
         previous = spark.read.schema("mark timestamp_ntz, order_id bigint").parquet(f"{state}/run={runs[-1]}")
         if previous.select(F.max("mark")).first()[0] == new_mark:
             at_mark = at_mark.unionByName(previous.select("order_id"))
-    at_mark.select(F.lit(new_mark).cast("timestamp_ntz").alias("mark"), "order_id").write.parquet(f"{state}/run={run}")
+    marked = at_mark.select(F.lit(new_mark).cast("timestamp_ntz").alias("mark"), "order_id")
+    storage.write_once(marked, f"{state}/run={run}")
     return appended
 
 

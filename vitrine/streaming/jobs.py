@@ -31,7 +31,7 @@ from vitrine.functions.status import canonical_status
 from vitrine.operators.changes import parse_order_lines
 from vitrine.operators.star import dim_products, dim_users, fact_orders_increment
 from vitrine.schemas import ORDER_DROPS, ORDER_UPDATES, SHOP_ORDERS
-from vitrine.sources.storage import write_once
+from vitrine.sources.storage import subfolders, write_once
 
 _EPOCH = "epoch"
 
@@ -155,26 +155,25 @@ def start_dedup_order_updates(
     landing: str,
     sink: str,
     checkpoint: str,
-    delay: str = "7 days",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append each update_id once to a clean change table.
-
-    Re-delivered copies are identical, arrival time included, and follow their
-    original closely; deduplication state is kept for ``delay`` of arrival time.
-    The watermark is on ``ingest_time``, not on the event time, so rows that are
-    late in event time are never dropped; only a file landing more than ``delay``
-    out of arrival order could be. The Parquet file sink with its checkpoint
-    makes the append exactly-once across restarts.
+    """Append each update_id once to a clean change table (read with ``read_epochs``).
+
+    Copies of a change share all values, their arrival time included. So each micro-batch
+    is compared with the rows of the table from its own span of arrival times, however old
+    that is: no change is dropped for its age, and no state grows with the stream.
     """
-    updates = read_landed(spark, landing, ORDER_UPDATES)
-    # Watermarks need a zoned timestamp; the zone only shifts the horizon by hours.
-    arrival = updates.withColumn("__arrival", F.col("ingest_time").cast("timestamp"))
-    unique = (
-        arrival.withWatermark("__arrival", delay).dropDuplicatesWithinWatermark(["update_id"]).drop("__arrival")
-    )
-    writer = unique.writeStream.outputMode("append").format("parquet").option("path", sink)
-    return _start(writer, checkpoint, trigger)
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.dropDuplicates(["update_id"])
+        if subfolders(session, sink):
+            first, last = batch.agg(F.min("ingest_time"), F.max("ingest_time")).first()
+            known = read_epochs(session, sink, ORDER_UPDATES).where(F.col("ingest_time").between(first, last))
+            fresh = fresh.join(known.select("update_id"), "update_id", "left_anti").select(*batch.columns)
+        write_once(fresh, f"{sink}/{_EPOCH}={epoch_id}")
+
+    return _start(read_landed(spark, landing, ORDER_UPDATES).writeStream.foreachBatch(append), checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------
