@@ -86,7 +86,8 @@ def test_query_matches_its_sql(spark, folder, con, name):
 def test_comparison_detects_a_difference(spark, sf001):
     con = duck_views(sf001)
     with pytest.raises(AssertionError):
-        compare_with_sql(kpi_jobs.clv_by_cohort(spark, sf001), con, kpis.COUNTRY_SALES_SQL)
+        other = kpis.CLV_BY_COHORT_SQL.replace("SUM(total_price)", "MAX(total_price)")
+        compare_with_sql(kpi_jobs.clv_by_cohort(spark, sf001), con, other)
 
 
 def test_salted_fact_matches_its_sql(spark, folder, con):
