@@ -77,6 +77,14 @@ def test_merge_user_updates(spark):
     assert [r.change_id for r in changes.user_update_orphans(users, feed).collect()] == [16]
 
 
+def test_merged_users_serve_as_the_next_user_table(spark):
+    users, feed = _users(spark), _user_feed(spark)
+    merged = changes.merge_user_updates(users, feed).drop("updated_at")
+    assert merged.schema == users.schema
+    again = changes.merge_user_updates(merged, feed).drop("updated_at")
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
+
+
 def _orders(spark):
     rows = [
         (1, 1, 1, 1, Decimal("1.00"), " completed ", None, T0, T0),

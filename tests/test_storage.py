@@ -62,6 +62,29 @@ def test_export_single_file_leaves_one_named_file(spark, sf0001):
     assert back.dtypes == dp.dtypes and back.exceptAll(dp).count() == 0 and back.count() == dp.count()
 
 
+def test_stopped_replacement_is_recovered(spark):
+    table = _work() + "/t"
+    storage.write_parquet(spark.range(3).toDF("id"), table)
+    assert not storage.recover(spark, table)
+    # A replacement that stopped after it had moved the old table aside.
+    os.rename(table, storage.staging_path(table, "replaced"))
+    assert storage.recover(spark, table)
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_star_files_are_single_also_when_empty(spark, sf0001):
+    t = ShopTables(spark, sf0001)
+    s = build_star(t.users, t.products, t.orders.limit(0), t.brand_tiers)
+    root = _work()
+    storage.export_star_files(s, root)
+    rows = {r.table_name: r for r in storage.export_star_files(s, root).collect()}
+    assert rows["fact_orders"].row_count == 0 and rows["dim_users"].row_count == t.users.count()
+    for name, r in rows.items():
+        assert r.file_name == f"{name}/{name}.parquet"
+        assert [f for f in os.listdir(f"{root}/{name}") if not f.startswith(".")] == [f"{name}.parquet"]
+        assert spark.read.parquet(f"{root}/{r.file_name}").columns == s.tables()[name].columns
+
+
 def test_schema_mismatch_names_the_column(spark, sf0001):
     orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
     with pytest.raises(SchemaMismatch, match="quantity"):

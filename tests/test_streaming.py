@@ -23,9 +23,9 @@ def test_order_status_stream_survives_restart(spark):
         [(o, 1, 1, 1, Decimal("1.00"), "Pending", None, T0, T0) for o in (1, 2)], SHOP_ORDERS
     )
     # Made-up change feed: order 1 gets a copy and a late change with an older event time,
-    # order 99 does not exist.
+    # order 99 does not exist and gets two changes.
     first = [(1, 1, "Completed", _h(5), _h(5)), (1, 1, "Completed", _h(5), _h(5)), (2, 99, "Returned", _h(1), _h(1))]
-    second = [(3, 1, " pending", _h(2), _h(30)), (4, 2, "CANCELLED", _h(3), _h(31)), (5, 1, "Lost", _h(9), _h(32))]
+    second = [(1, 1, "Completed", _h(5), _h(5)), (6, 99, None, _h(2), _h(33)), (3, 1, " pending", _h(2), _h(30)), (4, 2, "CANCELLED", _h(3), _h(31)), (5, 1, "Lost", _h(9), _h(32))]
     spark.createDataFrame(first, ORDER_UPDATES).coalesce(1).write.parquet(f"{work}/batch1")
     spark.createDataFrame(second, ORDER_UPDATES).coalesce(1).write.parquet(f"{work}/batch2")
 
@@ -38,13 +38,12 @@ def test_order_status_stream_survives_restart(spark):
                 os.rename(f"{work}/{batch}/{name}", f"{landing}/{batch}-{name}")
 
     land("batch1")
-    jobs.start_order_status(spark, landing, sink, ckpt).awaitTermination(300)
+    jobs.start_order_status(spark, landing, orders, sink, ckpt).awaitTermination(300)
     land("batch2")
-    jobs.start_order_status(spark, landing, sink, ckpt).awaitTermination(300)
+    jobs.start_order_status(spark, landing, orders, sink, ckpt).awaitTermination(300)
     status = {r.order_id: tuple(r)[1:] for r in jobs.read_order_status(spark, sink, orders).collect()}
     assert status == {1: ("Completed", _h(5), 2), 2: ("Cancelled", _h(3), 1)}
-    orphans = [r.order_id for r in jobs.read_order_status_orphans(spark, sink, orders).collect()]
-    assert orphans == [99]
+    assert sorted(r.update_id for r in jobs.read_order_status_orphans(spark, sink).collect()) == [2, 6]
 
 
 def test_dedup_stream_keeps_late_first_deliveries(spark):

@@ -10,6 +10,7 @@ never with windows that would put all of one key's changes in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.sqltext import canonical_status_sql
 from vitrine.functions.status import canonical_status
+from vitrine.operators.joins import small_lookup
 from vitrine.operators.ranking import global_rank
 from vitrine.operators.sequences import ScanSpec, ordered_scan
 from vitrine.schemas import ORDER_CSV_FIELDS
+from vitrine.session import ensure_checkpoint_dir
 
 # --------------------------------------------------------------------------
 # Order status feed
@@ -40,23 +43,26 @@ def order_update_orphans(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return updates.join(orders.select("order_id"), "order_id", "left_anti")
 
 
-def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_order_updates(orders: DataFrame, updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Current status of every order after its counted changes.
 
     Latest change = greatest (event_time, update_id); orders without counted
     changes keep their own status, canonicalised, and their order timestamp.
+    ``keep`` names further order columns to return.
     """
     latest = counted_changes(updates).groupBy("order_id").agg(
         F.max(F.struct("event_time", "update_id", "status")).alias("last"),
         F.count_distinct("update_id").alias("changes"),
     )
-    joined = orders.select("order_id", "order_status", "timestamp").join(latest, "order_id", "left")
+    columns = dict.fromkeys(["order_id", "order_status", "timestamp", *keep])
+    joined = orders.select(*columns).join(latest, "order_id", "left")
     has = F.col("last").isNotNull()
     return joined.select(
         "order_id",
         F.when(has, F.col("last.status")).otherwise(canonical_status(F.col("order_status"))).alias("status"),
         F.when(has, F.col("last.event_time")).otherwise(F.col("timestamp")).alias("status_time"),
         F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"),
+        *keep,
     )
 
 
@@ -89,7 +95,7 @@ def group_lower_median(df: DataFrame, group: list[str], value: str, key: str, ou
     a group into one task. ``key`` makes the order total."""
     ranked = global_rank(df.where(F.col(value).isNotNull()), [*map(F.col, group), F.col(value), F.col(key)], "__r")
     stats = ranked.groupBy(*group).agg(F.min("__r").alias("__start"), F.count(F.lit(1)).alias("__cnt"))
-    picked = ranked.join(stats, group).where(
+    picked = ranked.join(small_lookup(stats), group).where(
         F.col("__r") - F.col("__start") == F.ceil(F.col("__cnt") / 2) - 1
     )
     return picked.select(*group, F.col("__cnt").alias("n"), F.col(value).alias(out))
@@ -110,9 +116,11 @@ def fulfilment_times(orders: DataFrame, updates: DataFrame) -> DataFrame:
     def days(to: str) -> Column:
         return F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col(to)) / micros_per_day
 
+    ensure_checkpoint_dir(orders.sparkSession)
+    # Read three times below: joined once.
     per_order = joined.select(
         "order_id", "year", "month", days("done_at").alias("to_complete"), days("returned_at").alias("to_return")
-    )
+    ).checkpoint()
     months = per_order.select("year", "month").distinct()
     done = group_lower_median(per_order, ["year", "month"], "to_complete", "order_id", "median_days_to_complete")
     back = group_lower_median(per_order, ["year", "month"], "to_return", "order_id", "median_days_to_return")
@@ -137,10 +145,8 @@ def pending_backlog(orders: DataFrame, updates: DataFrame, as_of=None) -> DataFr
     banded 0-7, 8-30, 31-90 and 91+ days; undated orders are left out.
     """
     cutoff = F.lit(as_of or datetime(2025, 1, 1)).cast("timestamp_ntz")
-    current = apply_order_updates(orders, updates).where(F.col("status") == "Pending")
-    dated = current.join(orders.select("order_id", "timestamp", "total_price"), "order_id").where(
-        F.col("timestamp").isNotNull()
-    )
+    current = apply_order_updates(orders.where(F.col("timestamp").isNotNull()), updates, ["timestamp", "total_price"])
+    dated = current.where(F.col("status") == "Pending")
     age = F.timestamp_diff("DAY", F.col("timestamp"), cutoff)
     band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
     return dated.groupBy(band.alias("age_band")).agg(
@@ -170,21 +176,21 @@ def user_update_orphans(users: DataFrame, user_updates: DataFrame) -> DataFrame:
 
 
 def merge_user_updates(users: DataFrame, user_updates: DataFrame) -> DataFrame:
-    """Latest known values per user; users whose latest change is a delete removed."""
-    changes = user_updates.join(users.select("user_id"), "user_id", "left_semi")
+    """The user table after its change feed: latest known values, deleted users removed.
+
+    All columns of ``users`` are kept, so the result can serve as the user table of the
+    next merge. ``updated_at`` is the time of a user's latest change in this feed.
+    """
     order = [F.col("changed_at"), F.col("change_id")]
     is_update = F.col("op") == "update"
     aggs = [F.max(F.struct(*order, F.col("op"))).alias("__last")]
     for c in USER_CHANGE_COLUMNS:
         aggs.append(F.max(F.when(is_update & F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))).alias(f"__{c}"))
-    latest = changes.groupBy(F.col("user_id").alias("__uid")).agg(*aggs)
+    latest = user_updates.groupBy(F.col("user_id").alias("__uid")).agg(*aggs)
     joined = users.join(latest, F.col("user_id") == F.col("__uid"), "left")
     kept = joined.where(F.col("__last").isNull() | (F.col("__last.op") != "delete"))
     return kept.select(
-        "user_id",
-        "first_name",
-        "last_name",
-        *[F.coalesce(F.col(f"__{c}.v"), F.col(c)).alias(c) for c in USER_CHANGE_COLUMNS],
+        *[F.coalesce(F.col(f"__{c}.v"), F.col(c)).alias(c) if c in USER_CHANGE_COLUMNS else F.col(c) for c in users.columns],
         F.col("__last.changed_at").alias("updated_at"),
     )
 

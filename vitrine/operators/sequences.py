@@ -1,32 +1,36 @@
 """Ordered scans within a key that stay balanced when one key is huge.
 
 ``Window.partitionBy(key).orderBy(...)`` puts every row of a key in one task. Here
-the rows are sorted globally by (key, order) instead, so a key with a third of the
-rows spreads over many range partitions, and the sorted data is checkpointed so a
-retried task sees the same partitions. Each partition is then summarised in one
-row (the state of its last key); the driver chains these summaries, a list bounded
-by the number of partitions, into the state each partition starts from; and one
-pandas pass per partition computes, for every row:
-
-* ``__pos``: zero-based position of the row within its key,
-* ``<c>__sum``: running sum of ``c`` within the key (integers),
-* ``<c>__last``: last non-NULL value of ``c`` up to the row within the key,
-* ``<c>__prev`` / ``<c>__next``: ``c`` on the previous / next row of the key.
+the rows are range-partitioned by (key, order) first, so a key with a third of the
+rows spreads over many partitions, and checkpointed, so that a retried task finds the
+same partitions. Windows then run within each part of a key. What a part needs from
+the parts before and after it comes from one row per part; only a partition's first
+and last key can have several, so that table is bounded by the partition count and
+is broadcast.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from vitrine.session import ensure_checkpoint_dir
 
+_PART = "__part"
+
 
 @dataclass(frozen=True)
 class ScanSpec:
+    """What to add to each row; ``order`` must be a total order within ``key``.
+
+    * always ``__pos``: zero-based position of the row within its key,
+    * ``sums``: ``<c>__sum``, running sum of the integer ``c``,
+    * ``carry``: ``<c>__last``, last non-NULL value of ``c`` up to the row,
+    * ``prev`` / ``next``: ``<c>__prev`` / ``<c>__next``, ``c`` on the neighbouring row.
+    """
+
     key: str
     order: list[str]
     sums: list[str] = field(default_factory=list)
@@ -35,171 +39,66 @@ class ScanSpec:
     next: list[str] = field(default_factory=list)
 
 
-def _summary_schema(schema: T.StructType, spec: ScanSpec) -> T.StructType:
-    f = {x.name: x for x in schema.fields}
-    fields = [
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("first_key", f[spec.key].dataType),
-        T.StructField("last_key", f[spec.key].dataType),
-        T.StructField("n_last", T.LongType()),
-    ]
-    fields += [T.StructField(f"sum_{c}", T.LongType()) for c in spec.sums]
-    fields += [T.StructField(f"carry_{c}", f[c].dataType) for c in spec.carry]
-    fields += [T.StructField(f"tail_{c}", f[c].dataType) for c in spec.prev]
-    fields += [T.StructField(f"head_{c}", f[c].dataType) for c in spec.next]
-    return T.StructType(fields)
-
-
-def _summary_columns(spec: ScanSpec) -> list[str]:
-    return (
-        ["pid", "rows", "first_key", "last_key", "n_last"]
-        + [f"sum_{c}" for c in spec.sums]
-        + [f"carry_{c}" for c in spec.carry]
-        + [f"tail_{c}" for c in spec.prev]
-        + [f"head_{c}" for c in spec.next]
+def _neighbour_parts(placed: DataFrame, spec: ScanSpec) -> DataFrame:
+    """Per part of a key that may span partitions: totals and values of the parts around it."""
+    key, at = spec.key, F.struct(*spec.order)
+    ends = placed.groupBy(_PART).agg(F.min(F.struct(key)).alias("a"), F.max(F.struct(key)).alias("b"))
+    edge_keys = ends.select(F.explode(F.array("a", "b")).alias("k")).select(F.col(f"k.{key}").alias("__key")).distinct()
+    parts = (
+        placed.join(F.broadcast(edge_keys), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+        .groupBy(F.col(key).alias("__key"), F.col(_PART).alias("__at_part"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(c).alias(f"sum_{c}") for c in spec.sums],
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), at)).alias(f"carry_{c}") for c in spec.carry],
+            *[F.max_by(c, at).alias(f"tail_{c}") for c in spec.prev],
+            *[F.min_by(c, at).alias(f"head_{c}") for c in spec.next],
+        )
+    )
+    along = Window.partitionBy("__key").orderBy("__at_part")
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select(
+        "__key",
+        "__at_part",
+        F.sum("n").over(before).alias("__n_before"),
+        *[F.sum(f"sum_{c}").over(before).alias(f"__sum_{c}") for c in spec.sums],
+        *[F.last(f"carry_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in spec.carry],
+        *[F.lag(f"tail_{c}").over(along).alias(f"__tail_{c}") for c in spec.prev],
+        *[F.lead(f"head_{c}").over(along).alias(f"__head_{c}") for c in spec.next],
     )
-
-
-def _summarise(spec: ScanSpec):
-    """Per-partition summary function. It closes over plain values only, so it
-    ships to Python workers without the package installed there."""
-    key, sums, carry, prev, nxt = spec.key, list(spec.sums), list(spec.carry), list(spec.prev), list(spec.next)
-    columns = _summary_columns(spec)
-
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        frames = list(batches)
-        part = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        row = {"pid": TaskContext.get().partitionId(), "rows": len(part)}
-        if len(part) == 0:
-            yield pd.DataFrame([row]).reindex(columns=columns)
-            return
-        keys = part[key]
-        last_key = keys.iloc[-1]
-        same = keys.isna() if pd.isna(last_key) else keys == last_key
-        tail = part[same.values]
-        row.update(first_key=keys.iloc[0], last_key=last_key, n_last=len(tail))
-        for c in sums:
-            row[f"sum_{c}"] = int(tail[c].fillna(0).sum())
-        for c in carry:
-            valid = tail[c].dropna()
-            row[f"carry_{c}"] = valid.iloc[-1] if len(valid) else None
-        for c in prev:
-            row[f"tail_{c}"] = part[c].iloc[-1]
-        for c in nxt:
-            row[f"head_{c}"] = part[c].iloc[0]
-        yield pd.DataFrame([row]).reindex(columns=columns)
-
-    return run
-
-
-def _same_key(a, b) -> bool:
-    if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
-        return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
-    return a == b
-
-
-def _chain(summaries: list, spec: ScanSpec) -> dict[int, dict]:
-    """State entering each partition (for its first key) and the head of the next."""
-    parts = sorted((s for s in summaries if s["rows"]), key=lambda s: s["pid"])
-    incoming: dict[int, dict] = {}
-    state = None
-    for s in parts:
-        if state is not None and _same_key(state["key"], s["first_key"]):
-            incoming[s["pid"]] = dict(state)
-        else:
-            incoming[s["pid"]] = None
-        single = _same_key(s["first_key"], s["last_key"])
-        if single and incoming[s["pid"]] is not None:
-            state = dict(state)
-            state["pos"] += s["n_last"]
-            for c in spec.sums:
-                state[f"sum_{c}"] += s[f"sum_{c}"] or 0
-            for c in spec.carry:
-                if s[f"carry_{c}"] is not None:
-                    state[f"carry_{c}"] = s[f"carry_{c}"]
-        else:
-            state = {"key": s["last_key"], "pos": s["n_last"]}
-            for c in spec.sums:
-                state[f"sum_{c}"] = s[f"sum_{c}"] or 0
-            for c in spec.carry:
-                state[f"carry_{c}"] = s[f"carry_{c}"]
-        for c in spec.prev:
-            state[f"tail_{c}"] = s[f"tail_{c}"]
-    heads: dict[int, dict] = {}
-    for i, s in enumerate(parts[:-1]):
-        nxt = parts[i + 1]
-        if _same_key(s["last_key"], nxt["first_key"]):
-            heads[s["pid"]] = {c: nxt[f"head_{c}"] for c in spec.next}
-    return {s["pid"]: {"in": incoming[s["pid"]], "head": heads.get(s["pid"])} for s in parts}
-
-
-def _scan(spec: ScanSpec, states: dict[int, dict], out_cols: list[str]):
-    """Per-partition scan function; closes over plain values only (see _summarise)."""
-    key, sums, carry, prev, nxt = spec.key, list(spec.sums), list(spec.carry), list(spec.prev), list(spec.next)
-
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        frames = list(batches)
-        if not frames or sum(len(f) for f in frames) == 0:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        st = states.get(TaskContext.get().partitionId(), {"in": None, "head": None})
-        incoming, head = st["in"], st["head"]
-        keys = part[key]
-        groups = part.groupby(key, sort=False, dropna=False)
-        first_key = keys.iloc[0]
-        first_rows = (keys.isna() if pd.isna(first_key) else keys == first_key).values
-        out = part.copy()
-        pos = groups.cumcount().astype("int64")
-        out["__pos"] = pos + first_rows * incoming["pos"] if incoming is not None else pos
-        for c in sums:
-            run_sum = part[c].fillna(0).astype("int64").groupby(keys, sort=False, dropna=False).cumsum()
-            out[f"{c}__sum"] = run_sum + first_rows * incoming[f"sum_{c}"] if incoming is not None else run_sum
-        for c in carry:
-            filled = groups[c].ffill()
-            if incoming is not None and incoming[f"carry_{c}"] is not None:
-                mask = first_rows & filled.isna().values
-                filled = filled.astype(object)
-                filled[mask] = incoming[f"carry_{c}"]
-            out[f"{c}__last"] = filled
-        for c in prev:
-            shifted = groups[c].shift(1).astype(object)
-            if incoming is not None:
-                shifted.iloc[0] = incoming[f"tail_{c}"]
-            out[f"{c}__prev"] = shifted
-        for c in nxt:
-            shifted = groups[c].shift(-1).astype(object)
-            if head is not None:
-                shifted.iloc[len(shifted) - 1] = head[c]
-            out[f"{c}__next"] = shifted
-        yield out[out_cols]
-
-    return run
 
 
 def ordered_scan(df: DataFrame, spec: ScanSpec, partitions: int | None = None) -> DataFrame:
     """Add position, running sums, carried values and neighbours within each key."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    cols = [spec.key, *spec.order]
-    if partitions:
-        ordered = df.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
-    else:
-        ordered = df.orderBy(*cols)
-    ordered = ordered.checkpoint(eager=True)
-    summaries = [r.asDict() for r in ordered.mapInPandas(_summarise(spec), _summary_schema(df.schema, spec)).collect()]
-    states = _chain(summaries, spec)
-    f = {x.name: x for x in df.schema.fields}
-    out_fields = list(df.schema.fields) + [T.StructField("__pos", T.LongType())]
-    out_fields += [T.StructField(f"{c}__sum", T.LongType()) for c in spec.sums]
-    out_fields += [T.StructField(f"{c}__last", f[c].dataType) for c in spec.carry]
-    out_fields += [T.StructField(f"{c}__prev", f[c].dataType) for c in spec.prev]
-    out_fields += [T.StructField(f"{c}__next", f[c].dataType) for c in spec.next]
-    schema = T.StructType(out_fields)
-    return ordered.mapInPandas(_scan(spec, states, schema.fieldNames()), schema)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, spec.key, *spec.order)
+    placed = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint()
+
+    within = Window.partitionBy(_PART, spec.key).orderBy(*spec.order)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = placed.select(
+        "*",
+        (F.row_number().over(within) - 1).cast("long").alias("__row"),
+        F.lead(F.lit(True)).over(within).isNull().alias("__is_last"),
+        *[F.sum(c).over(upto).alias(f"__run_{c}") for c in spec.sums],
+        *[F.last(c, ignorenulls=True).over(upto).alias(f"__upto_{c}") for c in spec.carry],
+        *[F.lag(c).over(within).alias(f"__lag_{c}") for c in spec.prev],
+        *[F.lead(c).over(within).alias(f"__lead_{c}") for c in spec.next],
+    )
+    same_part = (F.col(_PART) == F.col("__at_part")) & F.col(spec.key).eqNullSafe(F.col("__key"))
+    joined = scanned.join(F.broadcast(_neighbour_parts(placed, spec)), same_part, "left")
+    zero = F.lit(0).cast("long")
+
+    def total(*cols: str):
+        return sum((F.coalesce(F.col(c), zero) for c in cols), zero)
+
+    return joined.select(
+        *df.columns,
+        total("__row", "__n_before").alias("__pos"),
+        *[total(f"__run_{c}", f"__sum_{c}").alias(f"{c}__sum") for c in spec.sums],
+        *[F.coalesce(f"__upto_{c}", f"__carry_{c}").alias(f"{c}__last") for c in spec.carry],
+        *[F.when(F.col("__row") == 0, F.col(f"__tail_{c}")).otherwise(F.col(f"__lag_{c}")).alias(f"{c}__prev") for c in spec.prev],
+        *[F.when(F.col("__is_last"), F.col(f"__head_{c}")).otherwise(F.col(f"__lead_{c}")).alias(f"{c}__next") for c in spec.next],
+    )

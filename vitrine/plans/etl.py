@@ -47,12 +47,16 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_star(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the star twice into one root; the second refresh replaces the first."""
+    """Publish the star as Parquet folders; returns the rows written per table."""
+    t = ShopTables(spark, root)
+    return storage.publish_star(build_star(t.users, t.products, t.orders, t.brand_tiers), new_work_dir(spark, "star"))
+
+
+def export_star_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star as one named file per table, for tools that cannot read folders."""
     t = ShopTables(spark, root)
     star = build_star(t.users, t.products, t.orders, t.brand_tiers)
-    out = new_work_dir(spark, "star")
-    storage.publish_star(star, out)
-    return storage.publish_star(star, out)
+    return storage.export_star_files(star, new_work_dir(spark, "star_files"))
 
 
 def load_star(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +69,10 @@ def load_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_single_file(spark: SparkSession, root: str) -> DataFrame:
-    """Export dim_products as one named Parquet file (twice) and read it back."""
+    """Export dim_products as one named Parquet file and read it back."""
     t = ShopTables(spark, root)
     dp = make_dim_products(t.products, t.brand_tiers)
     out = new_work_dir(spark, "export")
-    storage.export_single_file(dp, out, "dim_products")
     path = storage.export_single_file(dp, out, "dim_products")
     return spark.read.parquet(path)
 
@@ -159,12 +162,10 @@ def read_fact_increments(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the incremental refresh twice over the raw tables; the second run finds
-    nothing new. Returns the resulting fact table."""
+    """Run the incremental refresh from its first batch; returns the resulting fact table."""
     t = ShopTables(spark, root)
     work = new_work_dir(spark, "fact_increments")
-    for _ in range(2):
-        refresh_fact_increment(spark, t.orders, t.users, t.products, t.brand_tiers, f"{work}/fact", f"{work}/state")
+    refresh_fact_increment(spark, t.orders, t.users, t.products, t.brand_tiers, f"{work}/fact", f"{work}/state")
     return read_fact_increments(spark, f"{work}/fact")
 
 

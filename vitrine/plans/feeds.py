@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators import changes
 from vitrine.schemas import SHOP_ORDERS
 from vitrine.session import new_work_dir
-from vitrine.sources.storage import write_parquet
+from vitrine.sources.storage import recover, write_parquet
 from vitrine.sources.tables import ShopTables
 
 
@@ -31,12 +31,14 @@ def fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_user_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Users after their change feed, written as a new user table; orphans set aside."""
+    """Users after their change feed, written as a new user table; orphans set aside.
+    Returns the columns that changes touch, with each user's name."""
     t = ShopTables(spark, root)
     out = new_work_dir(spark, "merge_user_updates")
     changes.user_update_orphans(t.users, t.user_updates).write.parquet(f"{out}/orphans")
     changes.merge_user_updates(t.users, t.user_updates).write.parquet(f"{out}/shop_users")
-    return spark.read.parquet(f"{out}/shop_users")
+    columns = ["user_id", "first_name", "last_name", *changes.USER_CHANGE_COLUMNS, "updated_at"]
+    return spark.read.parquet(f"{out}/shop_users").select(*columns)
 
 
 def scd2_user_history(spark: SparkSession, root: str) -> DataFrame:
@@ -61,19 +63,19 @@ def ingest_order_drops(spark: SparkSession, root: str) -> DataFrame:
 def merge_drops_into_table(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
     """Upsert landed records into the Parquet order table at ``table`` and replace
     it as a whole (written beside it, then swapped in). Returns the new table."""
+    recover(spark, table)
     current = spark.read.schema(SHOP_ORDERS).parquet(table)
     write_parquet(changes.merge_order_drops(current, records), table)
     return spark.read.schema(SHOP_ORDERS).parquet(table)
 
 
 def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the valid landed records into a copy of the order table kept under the
-    shared folder, then run the merge again in place: the second run changes nothing."""
+    """The order table after merging the valid landed records, written under the shared folder."""
     t = ShopTables(spark, root)
     records = changes.ingest_order_drops(t.order_drops).valid
     table = new_work_dir(spark, "merge_order_drops") + "/shop_orders"
     write_parquet(changes.merge_order_drops(t.orders, records), table)
-    return merge_drops_into_table(spark, table, records)
+    return spark.read.schema(SHOP_ORDERS).parquet(table)
 
 
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,25 @@ def staging_path(target: str, tag: str = "staging") -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def recover(spark: SparkSession, target: str) -> bool:
+    """Bring back the table at ``target`` if a replacement stopped between its two renames.
+
+    The old table then lies beside the missing target; the newest one is moved back.
+    Returns True if it did. Jobs that read a table in order to replace it call this first.
+    """
+    fs, target_path = _fs(spark, target)
+    _, name = _split(target)
+    if fs.exists(target_path) or not fs.exists(target_path.getParent()):
+        return False
+    aside = [s for s in fs.listStatus(target_path.getParent()) if s.getPath().getName().startswith(f".{name}.replaced-")]
+    if not aside:
+        return False
+    newest = max(aside, key=lambda s: s.getModificationTime()).getPath()
+    if not fs.rename(newest, target_path):
+        raise OSError(f"could not restore {target}")
+    return True
+
+
 def swap_in(spark: SparkSession, staged: str, target: str) -> None:
     """Move the complete folder ``staged`` to ``target``, moving any old one aside."""
     fs, target_path = _fs(spark, target)
@@ -127,7 +146,7 @@ def export_single_file(df: DataFrame, root: str, name: str) -> str:
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{name}"
     staged = staging_path(target)
-    df.coalesce(1).write.parquet(staged)
+    df.repartition(1).write.parquet(staged)
     fs, staged_path = _fs(spark, staged)
     parts = [s.getPath() for s in fs.listStatus(staged_path) if s.getPath().getName().endswith(".parquet")]
     if len(parts) != 1:
@@ -142,6 +161,19 @@ def export_single_file(df: DataFrame, root: str, name: str) -> str:
     return f"{target}/{final_name}"
 
 
+def export_star_files(star: Star, root: str) -> DataFrame:
+    """Publish the four star tables as one named Parquet file each.
+
+    Returns (table_name, file_name below ``root``, row_count as read back).
+    """
+    spark = star.fact_orders.sparkSession
+    rows = []
+    for name, df in star.tables().items():
+        path = export_single_file(df, root, name)
+        rows.append((name, f"{name}/{name}.parquet", spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, file_name string, row_count bigint")
+
+
 def csv_writer_options() -> dict[str, str]:
     """CSV options that keep text exact: outer spaces kept, NULL as an empty field."""
     return {

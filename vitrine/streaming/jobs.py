@@ -8,8 +8,9 @@ and started again with the same checkpoint:
   committed folder and writes nothing, and a folder left half-written by a
   stopped attempt is moved aside and replaced.
 * Upserted tables (daily revenue, order status) are kept merge-on-read: every
-  epoch writes the changed rows; readers take each key's row from the greatest
-  epoch. Only changed keys are written per epoch.
+  epoch writes the changed keys only, and readers merge a key's rows.
+* Feeds delivered more than once are compared with what was already written, not
+  with streaming state, so nothing is dropped for its age and no state grows.
 
 Queries are started with ``trigger(availableNow=True)`` by default: they drain
 what has landed and stop, which is how a scheduled incremental load runs. Pass
@@ -18,17 +19,13 @@ another trigger for a continuously running query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrine.functions.status import canonical_status
-from vitrine.operators.changes import parse_order_lines
+from vitrine.operators.changes import counted_changes, order_update_orphans, parse_order_lines
+from vitrine.operators.joins import small_lookup
 from vitrine.operators.star import dim_products, dim_users, fact_orders_increment
 from vitrine.schemas import ORDER_DROPS, ORDER_UPDATES, SHOP_ORDERS
 from vitrine.sources.storage import subfolders, write_once
@@ -76,6 +73,22 @@ def read_latest(spark: SparkSession, sink: str, schema, key: list[str]) -> DataF
     )
 
 
+def _not_yet_written(batch: DataFrame, epoch_id: int, sinks: list[str], key: list[str], span: str) -> DataFrame:
+    """Rows of ``batch``, once per ``key``, that no earlier epoch of ``sinks`` holds.
+
+    Copies must share the value of ``span``: only written rows between the batch's
+    smallest and largest value are read, a filter that reaches the Parquet scan.
+    """
+    session = batch.sparkSession
+    fresh = batch.dropDuplicates(key)
+    first, last = batch.agg(F.min(span), F.max(span)).first()
+    for sink in sinks:
+        if subfolders(session, sink):
+            known = session.read.parquet(sink).where((F.col(_EPOCH) < epoch_id) & F.col(span).between(first, last))
+            fresh = fresh.join(known.select(*key), key, "left_anti")
+    return fresh.select(*batch.columns)
+
+
 # --------------------------------------------------------------------------
 # Star load: orders to fact rows, exactly once
 # --------------------------------------------------------------------------
@@ -159,18 +172,12 @@ def start_dedup_order_updates(
 ) -> StreamingQuery:
     """Append each update_id once to a clean change table (read with ``read_epochs``).
 
-    Copies of a change share all values, their arrival time included. So each micro-batch
-    is compared with the rows of the table from its own span of arrival times, however old
-    that is: no change is dropped for its age, and no state grows with the stream.
+    Copies of a change share all values, their arrival time included, so each micro-batch
+    meets only the rows of the table from its own span of arrival times.
     """
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = batch.dropDuplicates(["update_id"])
-        if subfolders(session, sink):
-            first, last = batch.agg(F.min("ingest_time"), F.max("ingest_time")).first()
-            known = read_epochs(session, sink, ORDER_UPDATES).where(F.col("ingest_time").between(first, last))
-            fresh = fresh.join(known.select("update_id"), "update_id", "left_anti").select(*batch.columns)
+        fresh = _not_yet_written(batch, epoch_id, [sink], ["update_id"], span="ingest_time")
         write_once(fresh, f"{sink}/{_EPOCH}={epoch_id}")
 
     return _start(read_landed(spark, landing, ORDER_UPDATES).writeStream.foreachBatch(append), checkpoint, trigger)
@@ -180,86 +187,53 @@ def start_dedup_order_updates(
 # Order status table, upserted from the change feed
 # --------------------------------------------------------------------------
 
-ORDER_STATUS = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("status_time", T.TimestampNTZType()),
-        T.StructField("changes", T.LongType()),
-    ]
-)
-_STATE = "ids array<bigint>, event_us bigint, update_id bigint, status string"
-_OUT = "order_id bigint, status string, event_us bigint, changes bigint"
-_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def _status_folder():
-    """The per-order state function (built here so it ships to workers by value)."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Fold an order's new changes into its state: the seen update ids and
-        # the latest (event time, update id, status).
-        if state.exists:
-            ids_prev, event_us, update_id, status = state.get
-            ids = {int(i) for i in ids_prev}
-            best = (int(event_us), int(update_id), status)
-        else:
-            ids, best = set(), None
-        for pdf in batches:
-            for ev, uid, st in zip(pdf["event_us"], pdf["update_id"], pdf["status"]):
-                ids.add(int(uid))
-                cand = (int(ev), int(uid), st)
-                if best is None or cand[:2] > best[:2]:
-                    best = cand
-        state.update((sorted(ids), best[0], best[1], best[2]))
-        yield pd.DataFrame({"order_id": [key[0]], "status": [best[2]], "event_us": [best[0]], "changes": [len(ids)]})
-
-    return step
-
 
 def start_order_status(
     spark: SparkSession,
     landing: str,
+    orders: DataFrame,
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep each order's current status from the streamed change feed.
 
-    Counted changes (canonical status) are folded into per-order state; an older
-    change arriving late never overrides a newer one, and re-delivered copies
-    count once. The stream does not look orders up: a lookup per micro-batch
-    would scan the whole order table each time. Known orders and orphans are
-    told apart when the table is read (``read_order_status``,
-    ``read_order_status_orphans``).
+    Three tables grow under ``sink``: ``changes`` holds each delivered change once,
+    ``status`` an order's latest counted change and their number per epoch, and
+    ``orphans`` every change that names an order absent from ``orders``. The latest
+    change is the greatest (event time, update id), so a late one never overrides a
+    newer one, and the epochs of an order merge in any sequence.
     """
-    updates = read_landed(spark, landing, ORDER_UPDATES)
-    counted = updates.select(
-        "order_id",
-        "update_id",
-        canonical_status(F.col("status")).alias("status"),
-        F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col("event_time")).alias("event_us"),
-    ).where(F.col("status").isNotNull())
-    folded = counted.groupBy("order_id").applyInPandasWithState(
-        _status_folder(), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    rows = folded.select(
-        "order_id",
-        "status",
-        F.timestamp_add("MICROSECOND", F.col("event_us"), F.expr(_EPOCH_NTZ)).alias("status_time"),
-        "changes",
-    )
-    return _start(rows.writeStream.outputMode("update").foreachBatch(_epoch_writer(sink)), checkpoint, trigger)
+
+    def upsert(batch: DataFrame, epoch_id: int) -> None:
+        epoch = f"{_EPOCH}={epoch_id}"
+        fresh = _not_yet_written(batch, epoch_id, [f"{sink}/changes"], ["update_id"], span="ingest_time")
+        write_once(fresh, f"{sink}/changes/{epoch}")
+        changes = batch.sparkSession.read.schema(ORDER_UPDATES).parquet(f"{sink}/changes/{epoch}")
+        status = counted_changes(changes).groupBy("order_id").agg(
+            F.max(F.struct("event_time", "update_id", "status")).alias("last"), F.count(F.lit(1)).alias("changes")
+        )
+        write_once(status, f"{sink}/status/{epoch}")
+        named = small_lookup(changes.select("order_id").distinct())
+        known = orders.select("order_id").join(named, "order_id", "left_semi")
+        write_once(order_update_orphans(known, changes), f"{sink}/orphans/{epoch}")
+
+    return _start(read_landed(spark, landing, ORDER_UPDATES).writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def read_order_status(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
     """Current status of every order of ``orders`` that has counted changes."""
-    return read_latest(spark, sink, ORDER_STATUS, ["order_id"]).join(orders.select("order_id"), "order_id", "left_semi")
+    merged = spark.read.parquet(f"{sink}/status").groupBy("order_id").agg(
+        F.max("last").alias("last"), F.sum("changes").alias("changes")
+    )
+    return merged.join(orders.select("order_id"), "order_id", "left_semi").select(
+        "order_id", F.col("last.status").alias("status"), F.col("last.event_time").alias("status_time"), "changes"
+    )
 
 
-def read_order_status_orphans(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
-    """Latest counted change of each order id that ``orders`` does not hold."""
-    return read_latest(spark, sink, ORDER_STATUS, ["order_id"]).join(orders.select("order_id"), "order_id", "left_anti")
+def read_order_status_orphans(spark: SparkSession, sink: str) -> DataFrame:
+    """Every change set aside because its order was unknown when it arrived."""
+    return read_epochs(spark, f"{sink}/orphans", ORDER_UPDATES)
 
 
 # --------------------------------------------------------------------------
@@ -272,21 +246,21 @@ def start_ingest_order_drops(
 ) -> StreamingQuery:
     """Parse landed order lines as they arrive; each valid line is ingested once.
 
-    A line seen before (a file landed again) is dropped by streaming
-    deduplication on (file_name, line_no); the parse and the validity rules are
-    the batch ingestion's. Valid records and quarantined lines are written per
-    epoch, so a replayed epoch replaces its own output.
+    A line seen before (a file landed again under its name) is found among the lines
+    already written; the parse and the validity rules are the batch ingestion's. Valid
+    records and quarantined lines are written per epoch, so a replayed epoch writes
+    nothing twice.
     """
-    lines = read_landed(spark, landing, ORDER_DROPS).dropDuplicates(["file_name", "line_no"])
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        # Two outputs from one micro-batch: keep the batch instead of reading it twice.
-        batch.persist()
+        # Two outputs from one micro-batch: keep the new lines instead of finding them twice.
+        fresh = _not_yet_written(batch, epoch_id, [sink, quarantine], ["file_name", "line_no"], span="file_name")
+        fresh.persist()
         try:
-            parsed = parse_order_lines(batch)
+            parsed = parse_order_lines(fresh)
             write_once(parsed.valid, f"{sink}/{_EPOCH}={epoch_id}")
             write_once(parsed.quarantine, f"{quarantine}/{_EPOCH}={epoch_id}")
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(load), checkpoint, trigger)
+    return _start(read_landed(spark, landing, ORDER_DROPS).writeStream.foreachBatch(load), checkpoint, trigger)
