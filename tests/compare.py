@@ -7,28 +7,6 @@ import math
 from decimal import Decimal
 
 
-def _norm(v, float_tol: bool):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
-    if isinstance(v, float):
-        return round(v, 9) if float_tol else v
-    if isinstance(v, int):
-        return Decimal(v)
-    if isinstance(v, (dt.date, dt.datetime, str)):
-        return v
-    return v
-
-
-def _num(v):
-    if isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):
-        return Decimal(str(v)) if isinstance(v, float) else Decimal(v)
-    return v
-
-
 def rows_equal(spark_rows, duck_rows, columns, float_tol=1e-9):
     """Assert both row sets are equal as multisets; numbers compare by value."""
 

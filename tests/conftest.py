@@ -20,6 +20,8 @@ RAW_TABLES = (
     "shop_products",
     "shop_orders",
     "order_updates",
+    "shipments",
+    "return_notices",
     "order_drops",
     "user_updates",
     "country_regions",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from vitrine.operators import kpis
-from vitrine.plans.kpis import raw_star
+from vitrine.plans.kpis import fact_orders, raw_sales
 from vitrine.schemas import SHOP_ORDERS
 from vitrine.sources.tables import ShopTables, read_catalog_table
 
@@ -20,25 +20,24 @@ def folder(request):
 
 
 def test_fact_has_one_row_per_order(spark, folder):
-    star = raw_star(spark, folder)
+    fact = fact_orders(spark, folder)
     orders = ShopTables(spark, folder).orders
-    assert star.fact_orders.count() == orders.count() == star.fact_orders.select("order_id").distinct().count()
+    assert fact.count() == orders.count() == fact.select("order_id").distinct().count()
 
 
 def test_segment_counts_sum_to_known_buyers(spark, folder):
-    star = raw_star(spark, folder, products=False)
-    total = sum(r.customer_count for r in kpis.segment_counts(star).collect())
-    assert total == star.fact_orders.where(F.col("userkey").isNotNull()).select("userkey").distinct().count()
+    total = sum(r.customer_count for r in kpis.segment_counts(raw_sales(spark, folder)).collect())
+    assert total == fact_orders(spark, folder).where(F.col("userkey").isNotNull()).select("userkey").distinct().count()
 
 
 def test_market_shares_sum_to_100(spark, folder):
-    rows = kpis.category_market_share(raw_star(spark, folder, users=False)).collect()
+    rows = kpis.category_market_share(raw_sales(spark, folder)).collect()
     shares = [r.market_share_percentage for r in rows if r.market_share_percentage is not None]
     assert abs(sum(shares) - Decimal(100)) <= Decimal("0.005") * len(shares)
 
 
 def test_weighted_growth_is_plain_growth_times_order_days(spark, folder):
-    star = raw_star(spark, folder, users=False, products=False)
+    star = raw_sales(spark, folder)
     plain = {(r.year, r.month): r.total_revenue for r in kpis.revenue_growth(star).collect()}
     weighted = {(r.year, r.month): r.total_revenue for r in kpis.revenue_growth_day_weighted(star).collect()}
     days = {(r.year, r.month): r.w for r in kpis.month_weights(star.dim_time).collect()}

@@ -34,15 +34,26 @@ def test_salted_join_equals_plain_join(spark):
 
 def test_hot_key_is_found_and_split(spark):
     facts, dims = _data(spark)
-    assert 7 in [r[0] for r in hot_keys(facts, "user_id").collect()]
+    assert 7 in hot_keys(facts, ["user_id"])["user_id"]
     salted = lookup_join(facts, dims, "user_id", "uid", "left", spread=16, broadcast_rows=0)
-    per_task = (
-        salted.where(F.col("user_id") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )
+    # Adaptive execution would merge these small partitions again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = salted.where(F.col("user_id") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < 10000
 
 
+def test_every_key_above_a_fair_share_is_split(spark):
+    # 200 keys of 0.5% of the rows each, four times the fair share of 800 tasks.
+    facts = spark.range(0, 400_000).select(F.col("id").alias("order_id"), (F.col("id") % 200).alias("user_id"))
+    hot = hot_keys(facts, ["user_id"], spread=800, row_id=["order_id"])["user_id"]
+    assert set(hot) == set(range(200))
+    assert sum(hot.values()) <= 4 * 800
+
+
 def test_small_dimension_is_broadcast(spark):
     facts, dims = _data(spark)
     joined = lookup_join(facts, dims, "user_id", "uid", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from vitrine.operators import joins
 from vitrine.plans import kpis as kpi_jobs
 from vitrine.plans import reports as report_jobs
 
@@ -47,13 +48,40 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
     assert "shop_users.parquet" not in plan
 
 
-def test_day_weighting_joins_month_weights_not_days(spark, sf0001):
-    df = kpi_jobs.revenue_growth_day_weighted(spark, sf0001)
-    plan = _plan(df)
-    # One scan for monthly revenue, one for the per-month order-day counts; the
-    # day-grain dimension with its day keys is never joined to the orders.
-    assert plan.count("shop_orders.parquet") == 2
-    assert "date_format" not in plan
+def test_day_weighting_scans_the_orders_once(spark, sf0001):
+    plan = _plan(kpi_jobs.revenue_growth_day_weighted(spark, sf0001))
+    assert plan.count("shop_orders.parquet") == 1
+    assert "Join" not in plan
+
+
+def _above(plan: str, leaf: str) -> list[str]:
+    """Operators above the scan of ``leaf`` in a printed plan, the nearest first."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if leaf in line)
+
+    def indent(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    depth, found = indent(lines[at]), []
+    for line in reversed(lines[:at]):
+        if indent(line) < depth:
+            depth = indent(line)
+            found.append(line.lstrip(" :+-"))
+    return found
+
+
+# Without segment_counts, whose plan starts at a checkpoint.
+@pytest.mark.parametrize("job", KPI_JOBS[:5] + KPI_JOBS[6:9], ids=lambda j: j.__name__)
+def test_kpis_sum_orders_before_any_lookup(spark, sf0001, job, monkeypatch):
+    # As if users and products were too many to broadcast.
+    monkeypatch.setattr(joins, "is_small", lambda df, max_rows: False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    kinds = [op.split()[0] for op in _above(plan, "Relation [order_id") if op.startswith(("Join", "Aggregate"))]
+    assert not kinds or kinds[0] == "Aggregate"
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):

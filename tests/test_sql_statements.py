@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
-from vitrine.operators import changes, enrich, kpis, quality, reports, star
+from vitrine.operators import changes, enrich, fulfilment, kpis, quality, reports, star
 from vitrine.plans import kpis as kpi_jobs
 from vitrine.plans import checks as check_jobs
 from vitrine.plans import feeds as feed_jobs
@@ -60,6 +60,9 @@ CASES = {
     "data_quality_summary": (check_jobs.data_quality_summary, quality.DATA_QUALITY_SUMMARY_SQL),
     "price_realisation": (report_jobs.price_realisation, reports.PRICE_REALISATION_SQL),
     "customer_churn": (report_jobs.customer_churn, reports.CUSTOMER_CHURN_SQL),
+    "net_revenue_by_month": (feed_jobs.net_revenue_by_month, fulfilment.NET_REVENUE_BY_MONTH_SQL),
+    "return_reasons": (feed_jobs.return_reasons, fulfilment.RETURN_REASONS_SQL),
+    "carrier_performance": (feed_jobs.carrier_performance, fulfilment.CARRIER_PERFORMANCE_SQL),
     "pending_backlog": (feed_jobs.pending_backlog, changes.PENDING_BACKLOG_SQL),
     "basket_size_distribution": (report_jobs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
 }

@@ -8,9 +8,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vitrine.operators import kpis
 from vitrine.operators.star import build_star, dim_products, dim_users, fact_orders
 from vitrine.plans import etl
+from vitrine.plans import kpis as kpi_jobs
+from vitrine.plans.generation import write_raw_dataset
 from vitrine.schemas import CSV_HEADERS, SHOP_ORDERS
 from vitrine.sources import storage
 from vitrine.sources.tables import SchemaMismatch, ShopTables, conform
@@ -35,6 +39,36 @@ def test_csv_round_trip_keeps_values_nulls_and_spaces(spark, odd):
     assert back.where(F.col("order_status").startswith(" ")).count() == orders.where(F.col("order_status").startswith(" ")).count() > 0
 
 
+def test_csv_keeps_odd_text_apart(spark):
+    # Made-up names with everything that CSV treats specially.
+    texts = [None, "", " a ", 'say "hi"', '"', '""', "a,b", "x\ny", "x\r\ny", "\\", 'b\\"', "Zoë", "#c", "\t"]
+    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("country", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(texts)), schema)
+    out = _work() + "/t"
+    storage.write_raw_csv(df, out, CSV_HEADERS)
+    back = storage.read_raw_csv(spark, out, schema, CSV_HEADERS)
+    assert [r.country for r in back.orderBy("order_id").collect()] == texts
+
+
+def test_warehouse_from_csv_gives_the_same_return_rates(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        got = etl.warehouse_from_csv(spark, folder)
+        expected = kpi_jobs.return_rates(spark, folder)
+        assert got.dtypes == expected.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_warehouse_takes_a_generated_dataset(spark, sf0001):
+    t = ShopTables(spark, sf0001)
+    work = _work()
+    write_raw_dataset(spark, t.users, t.brand_tiers, f"{work}/raw", factor=0.1)
+    spark.sql(f"CREATE DATABASE generated_shop LOCATION '{work}/catalog'")
+    folders = {f"shop_{name}": f"{work}/raw/{name}" for name in ("users", "products", "orders")}
+    loaded = etl.run_csv_warehouse(spark, folders, t.brand_tiers, "generated_shop", f"{work}/star")
+    assert loaded.fact_orders.where("userkey IS NOT NULL AND productkey IS NOT NULL").count() == 800
+    assert kpis.return_rates(loaded).count() > 0
+
+
 def test_publish_twice_replaces_and_load_registers_views(spark, sf0001):
     t = ShopTables(spark, sf0001)
     s = build_star(t.users, t.products, t.orders, t.brand_tiers)
@@ -145,12 +179,12 @@ def test_write_once_skips_a_replay_and_replaces_a_partial_attempt(spark):
 def test_kpi_suite_publishes_each_report_exactly(spark, sf0001):
     from collections import Counter
 
-    from vitrine.plans.kpis import raw_star
+    from vitrine.plans.kpis import raw_sales
 
     root = _work()
     etl.run_star_build(spark, sf0001, f"{root}/star")
     counts = {r.kpi: r.row_count for r in etl.run_kpi_reports(spark, f"{root}/star", f"{root}/reports").collect()}
-    direct = raw_star(spark, sf0001)
+    direct = raw_sales(spark, sf0001)
     assert set(counts) == set(etl.KPI_REPORTS)
     for name, report in etl.KPI_REPORTS.items():
         published = spark.read.parquet(f"{root}/reports/{name}")

@@ -4,13 +4,14 @@ Shop orders are heavily skewed: the shared guest account alone holds about a ten
 of them, and one key may hold far more. A plain shuffle join sends every row of a
 key to one task. ``lookup_join`` salts the few hottest keys instead:
 
-1. The hottest keys are found from a 1% sample chosen by a hash of each row's
-   identity, so every recomputation finds the same keys; at most ``max_hot``
-   keys come back to the driver and go into the plan as a literal list.
-2. Rows of the large side with a hot or NULL key get a salt spread over
-   ``spread`` buckets; other rows get salt 0.
-3. Dimension rows of hot keys are copied once per bucket (``max_hot * spread``
-   rows at most); other dimension rows keep salt 0.
+1. Keys are hot when they hold more than a task's fair share of the rows, 1 / ``spread``.
+   They are found from a 1% sample chosen by a hash of each row's identity, so every
+   recomputation finds the same keys. Shares add up to one, so there are about
+   ``spread`` hot keys at most, however the data is skewed.
+2. Rows of a hot key get a salt spread over as many buckets as its share needs; rows
+   with a NULL key are spread over all buckets, other rows get salt 0.
+3. Dimension rows of hot keys are copied once per bucket (about ``4 * spread`` rows in
+   all at most); other dimension rows keep salt 0.
 4. Both sides shuffle on (key, salt), so a hot key is split over many tasks.
 
 Results are exact whatever the sample finds: the sample only decides which keys
@@ -20,12 +21,15 @@ sample and no salt; adaptive execution's skew-join handling remains a second lin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_HOT = "__hot"
 _SALT = "__salt"
 _HKEY = "__hot_key"
+_BUCKETS = "__buckets"
 
 
 def _row_hash(df: DataFrame, row_id: list[str] | None):
@@ -34,51 +38,28 @@ def _row_hash(df: DataFrame, row_id: list[str] | None):
 
 
 def hot_keys(
-    df: DataFrame, key: str, max_hot: int = 64, fraction: float = 0.01, row_id: list[str] | None = None
-) -> DataFrame:
-    """Up to ``max_hot`` most frequent non-NULL values of ``key`` in a sample of ``df``.
-
-    The sample keeps the rows whose hash of ``row_id`` (columns that tell rows
-    apart; all columns by default) falls in one of ``1/fraction`` buckets, so it
-    is the same however the input is partitioned or recomputed, and the sample
-    scan reads only ``key`` and ``row_id``.
-    """
-    buckets = max(1, round(1 / fraction))
-    row_hash = _row_hash(df, row_id)
-    sampled = df.where(F.col(key).isNotNull() & (F.pmod(row_hash, F.lit(buckets)) == 0)).select(F.col(key).alias(_HKEY))
-    return (
-        sampled.groupBy(_HKEY)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") >= 2)
-        .orderBy(F.desc("__n"), F.col(_HKEY))
-        .limit(max_hot)
-        .select(_HKEY, F.lit(True).alias(_HOT))
-    )
-
-
-def hot_key_lists(
-    df: DataFrame, keys: list[str], max_hot: int = 64, fraction: float = 0.01, row_id: list[str] | None = None
-) -> dict[str, list]:
-    """``hot_keys`` for several keys of one type, from a single sample scan.
-
-    Each sampled row yields one (key, value) pair per key; the counts per pair are
-    limited to the ``max_hot`` largest per key before the shuffle (a ranked
-    window with a row limit), so at most ``max_hot`` values per key come back.
+    df: DataFrame, keys: list[str], spread: int | None = None, fraction: float = 0.01, row_id: list[str] | None = None
+) -> dict[str, dict]:
+    """Per column of ``keys`` (all of one type): its hot values and the buckets each needs.
+
+    A value is hot when it holds more than 1 / ``spread`` of the sampled rows, and gets
+    buckets for twice its share. The sample keeps the rows whose hash of ``row_id``
+    (columns that tell rows apart; all columns by default) falls in one of
+    ``1/fraction`` buckets, and its scan reads only ``keys`` and ``row_id``.
     """
     if not keys:
         return {}
+    spread = spread or _spread(df)
     buckets = max(1, round(1 / fraction))
+    fair_share = df.count() / buckets / spread
     sampled = df.where(F.pmod(_row_hash(df, row_id), F.lit(buckets)) == 0)
     pairs = sampled.select(
         F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in keys])).alias("p")
     ).select("p.k", "p.v")
-    counts = pairs.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("__n"))
-    ranked = counts.where(F.col("__n") >= 2).withColumn(
-        "__r", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("__n"), F.col("v")))
-    )
-    found: dict[str, list] = {k: [] for k in keys}
-    for row in ranked.where(F.col("__r") <= max_hot).select("k", "v").collect():
-        found[row.k].append(row.v)
+    counts = pairs.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    found: dict[str, dict] = {k: {} for k in keys}
+    for row in counts.where((F.col("n") >= 2) & (F.col("n") > fair_share)).collect():
+        found[row.k][row.v] = min(spread, 2 * math.ceil(row.n / fair_share))
     return found
 
 
@@ -110,11 +91,10 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     spread: int | None = None,
-    max_hot: int = 64,
     broadcast_rows: int = 200_000,
     row_id: list[str] | None = None,
     known_small: bool = False,
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` whose ``dim_key`` is unique, splitting hot keys.
 
@@ -124,7 +104,7 @@ def lookup_join(
     ``row_id`` names columns that tell fact rows apart (such as an order id); they
     drive the sample and the salt, so the sample scan stays narrow. Pass
     ``known_small`` when the caller has already proven ``dim`` small, and ``hot``
-    when the hot keys were already found (``hot_key_lists``).
+    when the hot keys were already found (``hot_keys``).
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -133,15 +113,18 @@ def lookup_join(
         raise ValueError(f"columns on both sides of the join: {sorted(clash)}")
     if known_small or (broadcast_rows > 0 and is_small(dim, broadcast_rows)):
         return fact.join(F.broadcast(dim), F.col(fact_key) == F.col(dim_key), how)
-    buckets = spread or _spread(fact)
-    # At most max_hot values: found once, then used as a literal list on both sides.
+    spread = spread or _spread(fact)
     if hot is None:
-        hot = [r[0] for r in hot_keys(fact, fact_key, max_hot=max_hot, row_id=row_id).select(_HKEY).collect()]
-    spread_row = F.col(fact_key).isin(hot) | F.col(fact_key).isNull()
-    salted_fact = fact.withColumn(
-        _SALT, F.when(spread_row, F.pmod(_row_hash(fact, row_id), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+        hot = hot_keys(fact, [fact_key], spread, row_id=row_id)[fact_key]
+    schema = T.StructType([T.StructField(_HKEY, fact.schema[fact_key].dataType), T.StructField(_BUCKETS, T.IntegerType())])
+    table = F.broadcast(fact.sparkSession.createDataFrame(list(hot.items()), schema))
+    buckets = F.when(F.col(fact_key).isNull(), F.lit(spread)).otherwise(F.coalesce(_BUCKETS, F.lit(1)))
+    salted_fact = fact.join(table, F.col(fact_key) == F.col(_HKEY), "left").select(
+        *[F.col(f"`{c}`") for c in fact.columns], F.pmod(_row_hash(fact, row_id), buckets).cast("int").alias(_SALT)
+    )
+    salted_dim = dim.join(table, F.col(dim_key) == F.col(_HKEY), "left").select(
+        *[F.col(f"`{c}`") for c in dim.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(_BUCKETS, F.lit(1)) - 1)).alias(_SALT + "_d"),
     )
-    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn(_SALT + "_d", F.explode(copies))
     cond: Column = (F.col(fact_key) == F.col(dim_key)) & (F.col(_SALT) == F.col(_SALT + "_d"))
     return salted_fact.join(salted_dim, cond, how).drop(_SALT, _SALT + "_d")

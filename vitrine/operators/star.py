@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import discounted
 from vitrine.functions.sqltext import discounted_sql
+from vitrine.functions.status import is_returned, returned_flag
 from vitrine.operators.enrich import with_luxury_flag
-from vitrine.operators.joins import hot_key_lists, is_small, lookup_join
+from vitrine.operators.joins import hot_keys, is_small, lookup_join, small_lookup
 from vitrine.schemas import FACT_ORDERS
 
 
@@ -37,6 +38,80 @@ class Star:
             "fact_orders": self.fact_orders,
         }
 
+    def sums(self, *keys: str, where: str = "true") -> DataFrame:
+        """Order sums (``SUMS``) per ``keys``: columns of the fact, ``premium_member``,
+        ``day`` and ``known_product`` (the product is in the catalogue). ``where``
+        filters the orders by their own columns."""
+        fact = self.fact_orders.select(
+            "*", F.col("date_id").alias("day"), F.col("productkey").isNotNull().alias("known_product")
+        ).where(where)
+        if "premium_member" not in keys:
+            return _sum_orders(fact, keys)
+        per_user = _sum_orders(fact, {*keys, "userkey"} - {"premium_member"})
+        return _add_sums(per_user.join(self.dim_users.select("userkey", "premium_member"), "userkey", "left"), keys)
+
+
+SUMS = ("orders", "priced", "revenue", "returned", "returned_revenue")
+
+
+def _sum_orders(orders: DataFrame, keys) -> DataFrame:
+    """Per ``keys``: orders, those with a price, their revenue, returned orders and their revenue."""
+    status, price = F.col("order_status"), F.col("total_price")
+    return orders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(price).alias("priced"),
+        F.sum(price).alias("revenue"),
+        F.sum(returned_flag(status)).alias("returned"),
+        F.sum(F.when(is_returned(status), price).otherwise(F.lit(0))).alias("returned_revenue"),
+    )
+
+
+def _add_sums(sums: DataFrame, keys) -> DataFrame:
+    """The same sums at the coarser grain ``keys``."""
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+@dataclass(frozen=True)
+class RawSales:
+    """``Star.sums`` straight from the raw orders, for reports that need no published star.
+
+    Orders are summed per user and product id first, so the lookups join one row per
+    id (or per user and product) instead of every order.
+    """
+
+    orders: DataFrame
+    dim_users: DataFrame
+    dim_products: DataFrame
+
+    @property
+    def dim_time(self) -> DataFrame:
+        return dim_time(self.orders)
+
+    def sums(self, *keys: str, where: str = "true") -> DataFrame:
+        """See ``Star.sums``."""
+        day = F.to_date("timestamp")
+        orders = self.orders.select(
+            "user_id", "product_id", "total_price", "order_status",
+            day.alias("day"), F.year(day).alias("year"), F.month(day).alias("month"),
+        ).where(where)
+        of_user = [k for k in keys if k in ("userkey", "country", "premium_member")]
+        of_product = [k for k in keys if k in ("productkey", "category", "known_product")]
+        own = [k for k in keys if k not in of_user + of_product]
+        user_id = ["user_id"] if of_user else []
+        sums = _sum_orders(orders, own + user_id + (["product_id"] if of_product else []))
+        if of_product:
+            products = self.dim_products.select("productkey", "category")
+            if of_user:
+                sums = lookup_join(sums, products, "product_id", "productkey", row_id=["user_id", "product_id"])
+            else:
+                sums = sums.join(small_lookup(products), F.col("product_id") == F.col("productkey"), "left")
+            sums = sums.withColumn("known_product", F.col("productkey").isNotNull())
+            sums = _add_sums(sums, own + user_id + of_product)
+        if of_user:
+            users = small_lookup(self.dim_users.select("userkey", "country", "premium_member"))
+            sums = _add_sums(sums.join(users, F.col("user_id") == F.col("userkey"), "left"), keys)
+        return sums
+
 
 def day_key(ts) -> F.Column:
     """``yyyyMMdd`` key of a timestamp's calendar day."""
@@ -76,43 +151,30 @@ def dim_users(users: DataFrame) -> DataFrame:
 
 def fact_orders(
     orders: DataFrame,
-    dim_users_df: DataFrame | None,
-    dim_products_df: DataFrame | None,
+    dim_users_df: DataFrame,
+    dim_products_df: DataFrame,
     broadcast_rows: int = 200_000,
     known_small: tuple[bool, bool] = (False, False),
 ) -> DataFrame:
     """Every order with user, product and day keys, country and category.
 
-    Passing ``None`` for a dimension skips its lookup and leaves its columns
-    NULL: a report that never reads them then avoids a join of the full order
-    table. The published fact always has both lookups. Dimensions of at most
-    ``broadcast_rows`` rows are broadcast; larger ones are joined with hot keys
+    Dimensions of at most ``broadcast_rows`` rows are broadcast; larger ones are joined with hot keys
     salted (``operators.joins.lookup_join``). ``known_small`` marks dimensions
     (users, products) the caller has already proven small.
     """
     base = orders.select("order_id", "user_id", "product_id", "quantity", "total_price", "order_status", "timestamp")
-    users = None if dim_users_df is None else dim_users_df.select("userkey", "country")
-    products = None if dim_products_df is None else dim_products_df.select("productkey", "category")
-    users_small = users is not None and (known_small[0] or is_small(users, broadcast_rows))
-    products_small = products is not None and (known_small[1] or is_small(products, broadcast_rows))
+    users = dim_users_df.select("userkey", "country")
+    products = dim_products_df.select("productkey", "category")
+    lookups = [
+        ("user_id", "userkey", users, known_small[0] or is_small(users, broadcast_rows)),
+        ("product_id", "productkey", products, known_small[1] or is_small(products, broadcast_rows)),
+    ]
     # Hot keys of every lookup that will be salted, from one sample scan of the orders.
-    lookups = (("user_id", users, users_small), ("product_id", products, products_small))
-    salted = [k for k, dim, small in lookups if dim is not None and not small]
-    hot = hot_key_lists(base, salted, row_id=["order_id"])
-    if users is not None:
-        base = lookup_join(
-            base, users, "user_id", "userkey", "left", row_id=["order_id"], broadcast_rows=0,
-            known_small=users_small, hot=hot.get("user_id"),
-        )
-    else:
-        base = base.withColumn("userkey", F.lit(None).cast("long")).withColumn("country", F.lit(None).cast("string"))
-    if products is not None:
+    hot = hot_keys(base, [key for key, _, _, small in lookups if not small], row_id=["order_id"])
+    for key, dim_key, dim, small in lookups:
         base = lookup_join(
-            base, products, "product_id", "productkey", "left", row_id=["order_id"], broadcast_rows=0,
-            known_small=products_small, hot=hot.get("product_id"),
+            base, dim, key, dim_key, row_id=["order_id"], broadcast_rows=0, known_small=small, hot=hot.get(key)
         )
-    else:
-        base = base.withColumn("productkey", F.lit(None).cast("long")).withColumn("category", F.lit(None).cast("string"))
     day = F.to_date("timestamp")
     out = base.select(
         "order_id",

@@ -8,6 +8,7 @@ runs. The functions of ``(spark, root)`` run them against the raw tables under
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,36 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return run_star_build(spark, root, new_work_dir(spark, "star"))
 
 
+def run_csv_warehouse(
+    spark: SparkSession, folders: Mapping[str, str], brand_tiers: DataFrame, database: str, out_root: str
+) -> Star:
+    """Build and publish the star from headed CSV folders.
+
+    ``folders`` gives the folder of shop_users, shop_products and shop_orders. They are
+    registered in the existing catalog ``database`` and read from there by name, so ad-hoc
+    SQL sees the same raw tables as the star.
+    """
+    for name, path in folders.items():
+        storage.register_csv(spark, database, name, path)
+    users, products, orders = (
+        storage.read_csv_table(spark, database, name) for name in ("shop_users", "shop_products", "shop_orders")
+    )
+    storage.publish_star(build_star(users, products, orders, brand_tiers), out_root)
+    return storage.load_star(spark, out_root)
+
+
+def warehouse_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Return rates by way of the files: raw tables to CSV, catalog, published star, report."""
+    t = ShopTables(spark, root)
+    work = new_work_dir(spark, "csv_warehouse")
+    folders = {name: f"{work}/raw/{name}" for name in ("shop_users", "shop_products", "shop_orders")}
+    for name, path in folders.items():
+        storage.write_raw_csv(t.read(name), path, CSV_HEADERS)
+    database = "raw_" + work.rpartition("-")[2]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work}/catalog'")
+    return kpis.return_rates(run_csv_warehouse(spark, folders, t.brand_tiers, database, f"{work}/star"))
+
+
 def publish_star(spark: SparkSession, root: str) -> DataFrame:
     """Publish the star as Parquet folders; returns the rows written per table."""
     t = ShopTables(spark, root)

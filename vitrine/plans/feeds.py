@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import changes
+from vitrine.operators import changes, fulfilment
 from vitrine.schemas import SHOP_ORDERS
 from vitrine.session import new_work_dir
 from vitrine.sources.storage import recover, write_parquet
@@ -81,3 +81,18 @@ def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return changes.pending_backlog(t.orders, t.order_updates)
+
+
+def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return fulfilment.net_revenue_by_month(t.orders, t.order_updates)
+
+
+def return_reasons(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return fulfilment.return_reasons(t.orders, t.products, t.order_updates, t.shipments, t.return_notices)
+
+
+def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return fulfilment.carrier_performance(t.shipments, t.orders, t.users, t.country_regions)

@@ -1,4 +1,4 @@
-"""KPI jobs: read the raw tables under ``root``, build the star lazily, report.
+"""KPI jobs: read the raw tables under ``root``, report.
 
 Each function takes a session and a folder of Parquet tables and returns a lazy
 DataFrame; nothing runs until the caller acts on it.
@@ -12,57 +12,50 @@ from vitrine.operators import kpis, star
 from vitrine.sources.tables import ShopTables
 
 
-def raw_star(spark: SparkSession, root: str, users: bool = True, products: bool = True) -> star.Star:
-    """The star schema computed from the raw tables under ``root``.
-
-    ``users`` / ``products`` False skips that dimension's lookup in the fact
-    (its columns stay NULL); each report below asks only for what it reads.
-    """
+def raw_sales(spark: SparkSession, root: str) -> star.RawSales:
+    """Order sums from the raw tables under ``root``."""
     t = ShopTables(spark, root)
-    du = star.dim_users(t.users)
-    dp = star.dim_products(t.products, t.brand_tiers)
-    fact = star.fact_orders(t.orders, du if users else None, dp if products else None)
-    return star.Star(fact_orders=fact, dim_time=star.dim_time(t.orders), dim_products=dp, dim_users=du)
+    return star.RawSales(t.orders, star.dim_users(t.users), star.dim_products(t.products, t.brand_tiers))
 
 
 def clv_by_order_month(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.clv_by_order_month(raw_star(spark, root, products=False))
+    return kpis.clv_by_order_month(raw_sales(spark, root))
 
 
 def country_sales(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.country_sales(raw_star(spark, root, products=False))
+    return kpis.country_sales(raw_sales(spark, root))
 
 
 def clv_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.clv_by_category(raw_star(spark, root))
+    return kpis.clv_by_category(raw_sales(spark, root))
 
 
 def return_rates(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.return_rates(raw_star(spark, root))
+    return kpis.return_rates(raw_sales(spark, root))
 
 
 def category_market_share(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.category_market_share(raw_star(spark, root, users=False))
+    return kpis.category_market_share(raw_sales(spark, root))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.customer_segments(raw_star(spark, root, products=False))
+    return kpis.customer_segments(raw_sales(spark, root))
 
 
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.segment_counts(raw_star(spark, root, products=False))
+    return kpis.segment_counts(raw_sales(spark, root))
 
 
 def revenue_growth_day_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.revenue_growth_day_weighted(raw_star(spark, root, users=False, products=False))
+    return kpis.revenue_growth_day_weighted(raw_sales(spark, root))
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.revenue_growth(raw_star(spark, root, users=False, products=False))
+    return kpis.revenue_growth(raw_sales(spark, root))
 
 
 def clv_by_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.clv_by_cohort(raw_star(spark, root, products=False))
+    return kpis.clv_by_cohort(raw_sales(spark, root))
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
@@ -79,4 +72,5 @@ def dim_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    return raw_star(spark, root).fact_orders
+    t = ShopTables(spark, root)
+    return star.build_star(t.users, t.products, t.orders, t.brand_tiers).fact_orders

@@ -71,6 +71,21 @@ ORDER_DROPS = _schema(
     ("line", T.StringType()),
 )
 
+SHIPMENTS = _schema(
+    ("order_id", T.LongType()),
+    ("size", T.StringType()),
+    ("carrier", T.StringType()),
+    ("shipped_at", T.TimestampNTZType()),
+    ("delivered_at", T.TimestampNTZType()),
+)
+
+RETURN_NOTICES = _schema(
+    ("notice_id", T.LongType()),
+    ("order_id", T.LongType()),
+    ("reason", T.StringType()),
+    ("received_at", T.TimestampNTZType()),
+)
+
 USER_UPDATES = _schema(
     ("change_id", T.LongType()),
     ("user_id", T.LongType()),
@@ -90,6 +105,8 @@ RAW_TABLES: dict[str, T.StructType] = {
     "shop_products": SHOP_PRODUCTS,
     "shop_orders": SHOP_ORDERS,
     "order_updates": ORDER_UPDATES,
+    "shipments": SHIPMENTS,
+    "return_notices": RETURN_NOTICES,
     "order_drops": ORDER_DROPS,
     "user_updates": USER_UPDATES,
     "country_regions": COUNTRY_REGIONS,
@@ -163,6 +180,7 @@ CSV_HEADERS = {
     "price": "Price",
     "stock": "Stock",
     "discount": "Discount",
+    "material": "Material",
     "final_price": "Final_Price",
     "luxury_brand": "Luxury_Brand",
     "order_id": "Order_ID",

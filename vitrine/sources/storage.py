@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.star import Star
-from vitrine.schemas import STAR_TABLES
+from vitrine.schemas import RAW_TABLES, STAR_TABLES
 from vitrine.sources.tables import conform
 
 
@@ -174,17 +174,27 @@ def export_star_files(star: Star, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, file_name string, row_count bigint")
 
 
-def csv_writer_options() -> dict[str, str]:
-    """CSV options that keep text exact: outer spaces kept, NULL as an empty field."""
-    return {
-        "header": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-        "dateFormat": "yyyy-MM-dd",
-        "nullValue": "",
-        "emptyValue": '""',
-    }
+#: What an empty (not NULL) text reads as until ``_restored`` turns it back.
+_EMPTY = "\x01"
+
+#: NULL is an empty field and empty text a quoted one; quotes are doubled, outer spaces kept.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "dateFormat": "yyyy-MM-dd",
+    "nullValue": "",
+}
+_CSV_READ = {**_CSV, "multiLine": "true", "emptyValue": _EMPTY, "enforceSchema": "false", "mode": "FAILFAST"}
+
+
+def _restored(df: DataFrame) -> DataFrame:
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
+    )
 
 
 def with_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -194,7 +204,7 @@ def with_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
 
 def write_raw_csv(df: DataFrame, path: str, headers: dict[str, str]) -> None:
     """Write a raw table as headed CSV files (mixed-case headers, no index column)."""
-    with_headers(df, headers).write.options(**csv_writer_options()).csv(path)
+    with_headers(df, headers).write.options(**_CSV, emptyValue='""').csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema, headers: dict[str, str]) -> DataFrame:
@@ -204,11 +214,22 @@ def read_raw_csv(spark: SparkSession, path: str, schema, headers: dict[str, str]
     malformed row stops the read.
     """
     csv_schema = T.StructType([T.StructField(headers.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    df = (
-        spark.read.schema(csv_schema)
-        .options(**csv_writer_options())
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return df.toDF(*[f.name for f in schema.fields])
+    df = spark.read.schema(csv_schema).options(**_CSV_READ).csv(path)
+    return _restored(df).toDF(*[f.name for f in schema.fields])
+
+
+def register_csv(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Register the headed CSV folder ``path`` as catalog table ``database.name``.
+
+    Columns follow the files' header; those of the raw table ``name`` get its declared
+    types, others are text.
+    """
+    declared = {f.name: f.dataType for f in RAW_TABLES[name].fields}
+    header = spark.read.options(**_CSV_READ).csv(path).columns
+    schema = T.StructType([T.StructField(c, declared.get(c.lower(), T.StringType())) for c in header])
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="csv", schema=schema, **_CSV_READ)
+
+
+def read_csv_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A raw table registered with ``register_csv``; generated ones lack two columns."""
+    return conform(_restored(spark.table(f"{database}.{name}")), RAW_TABLES[name], name, ("material", "ingested_at"))

@@ -9,6 +9,7 @@ no scan; the data itself is read lazily with column pruning and filter pushdown.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,18 @@ class SchemaMismatch(ValueError):
     """A raw table does not have a declared column or has it with another type."""
 
 
-def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, table: str = "table", optional: Sequence[str] = ()) -> DataFrame:
     """Select the declared columns of ``df`` in declared order, lower-case names.
 
-    Raises SchemaMismatch naming the first missing or mistyped column.
+    Columns named in ``optional`` may be missing and are NULL then. Raises SchemaMismatch naming the first missing or mistyped column.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         found = by_lower.get(field.name.lower())
+        if found is None and field.name in optional:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         if found is None:
             raise SchemaMismatch(f"{table}: column {field.name!r} is missing")
         if found.dataType != field.dataType:
@@ -87,6 +91,14 @@ class ShopTables:
     def order_updates(self) -> DataFrame:
         return self.read("order_updates")
 
+    @property
+    def shipments(self) -> DataFrame:
+        return self.read("shipments")
+
+    @property
+    def return_notices(self) -> DataFrame:
+        return self.read("return_notices")
+
     @property
     def order_drops(self) -> DataFrame:
         return self.read("order_drops")
