@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BITS = 60
-_SPAN = 1 << _BITS
 
 
 def draw_bits(seed: int, name: str, row_id: Column) -> Column:
@@ -29,11 +28,6 @@ def uniform_int(seed: int, name: str, row_id: Column, low: int, high: int) -> Co
     return (F.pmod(draw_bits(seed, name, row_id), F.lit(span)) + low).cast("int")
 
 
-def uniform_unit(seed: int, name: str, row_id: Column) -> Column:
-    """Real number uniform over [0, 1)."""
-    return draw_bits(seed, name, row_id).cast("double") / float(_SPAN)
-
-
 def uniform_cents(seed: int, name: str, row_id: Column, low: float, high: float) -> Column:
     """Decimal with two places uniform over ``low..high`` (both in whole cents)."""
     lo = int(round(low * 100))

@@ -54,11 +54,6 @@ def round_money(c: Column, places: int = 2) -> Column:
     return F.round(c, places).cast(f"decimal(18,{places})")
 
 
-def exact_mean(total: Column, count: Column, places: int = 2, scale: int = 2) -> Column:
-    """Mean from an exact decimal total and a count, rounded half away from zero."""
-    return round_div(total, count, places, scale)
-
-
 def discounted(price: Column, discount_pct: Column) -> Column:
     """``price * (1 - discount_pct / 100)`` rounded to cents, exactly."""
     raw = price.cast("decimal(18,2)") * (F.lit(Decimal(100)) - discount_pct.cast("decimal(5,2)"))

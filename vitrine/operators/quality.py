@@ -76,11 +76,6 @@ class OrderLoad:
     violations: DataFrame
 
 
-def split_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> OrderLoad:
-    """Orders that break no rule (to load) and failing orders, unchanged (to quarantine)."""
-    return split_checked(check_orders(orders, users, products))
-
-
 def split_checked(checked: DataFrame) -> OrderLoad:
     """Split orders carrying ``broken_rules`` into load, quarantine and violations."""
     ok = F.size("broken_rules") == 0
