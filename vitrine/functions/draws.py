@@ -13,8 +13,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BITS = 60
-
 
 def draw_bits(seed: int, name: str, row_id: Column) -> Column:
     """A 60-bit non-negative integer, uniform, fixed by ``seed``, ``name`` and ``row_id``."""
