@@ -6,11 +6,12 @@ import pytest
 
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
-from vitrine.operators import changes, enrich, fulfilment, kpis, quality, reports, star
+from vitrine.operators import baskets, changes, enrich, fulfilment, kpis, quality, reports, star
 from vitrine.plans import kpis as kpi_jobs
 from vitrine.plans import checks as check_jobs
 from vitrine.plans import feeds as feed_jobs
 from vitrine.plans import reports as report_jobs
+from vitrine.plans import warehouse
 
 CASES = {
     "dim_time": (kpi_jobs.dim_time, star.DIM_TIME_SQL),
@@ -65,6 +66,9 @@ CASES = {
     "carrier_performance": (feed_jobs.carrier_performance, fulfilment.CARRIER_PERFORMANCE_SQL),
     "pending_backlog": (feed_jobs.pending_backlog, changes.PENDING_BACKLOG_SQL),
     "basket_size_distribution": (report_jobs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
+    "also_bought": (report_jobs.also_bought, baskets.ALSO_BOUGHT_SQL),
+    "refresh_warehouse": (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
+    "warehouse_as_of": (warehouse.warehouse_as_of, warehouse.WAREHOUSE_AS_OF_SQL),
 }
 
 

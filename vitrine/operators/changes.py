@@ -66,6 +66,13 @@ def apply_order_updates(orders: DataFrame, updates: DataFrame, keep: Sequence[st
     )
 
 
+def with_current_status(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The order table with each order's current status as its ``order_status``."""
+    others = [c for c in orders.columns if c not in ("order_id", "order_status")]
+    current = apply_order_updates(orders, updates, others)
+    return current.withColumnRenamed("status", "order_status").select(*orders.columns)
+
+
 def order_status_transitions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """How often orders move from one status to another.
 

@@ -6,8 +6,6 @@ counts all of them with one aggregation and unpivots the counts into rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,28 +60,9 @@ def check_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> Da
     return flagged.select(*orders.columns, broken.alias("broken_rules"))
 
 
-def validate_orders(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per (order, broken rule); valid orders give no row."""
-    return check_orders(orders, users, products).select("order_id", F.explode("broken_rules").alias("rule"))
-
-
-@dataclass(frozen=True)
-class OrderLoad:
-    """Orders split by the load rules."""
-
-    valid: DataFrame
-    quarantine: DataFrame
-    violations: DataFrame
-
-
-def split_checked(checked: DataFrame) -> OrderLoad:
-    """Split orders carrying ``broken_rules`` into load, quarantine and violations."""
-    ok = F.size("broken_rules") == 0
-    return OrderLoad(
-        valid=checked.where(ok).drop("broken_rules"),
-        quarantine=checked.where(~ok).drop("broken_rules"),
-        violations=checked.select("order_id", F.explode("broken_rules").alias("rule")),
-    )
+def violations(checked: DataFrame) -> DataFrame:
+    """One row per (order, broken rule) of orders carrying ``broken_rules``."""
+    return checked.select("order_id", F.explode("broken_rules").alias("rule"))
 
 
 def _summary(table: str, df: DataFrame, rules: dict[str, Column]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import quality, sketches
 from vitrine.session import new_work_dir
@@ -10,16 +11,16 @@ from vitrine.sources.tables import ShopTables
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Broken load rules per order; failing orders are written, unchanged, to a
-    quarantine table and the valid ones to the load table."""
+    """Broken load rules per order.
+
+    The orders are written once, unchanged but for a list of their broken rules: those
+    that may be loaded to the partition ``valid=true``, the others to ``valid=false``.
+    """
     t = ShopTables(spark, root)
     out = new_work_dir(spark, "order_load")
-    # The rule checks (two joins) run once; all three outputs read their result.
-    quality.check_orders(t.orders, t.users, t.products).write.parquet(f"{out}/checked")
-    load = quality.split_checked(spark.read.parquet(f"{out}/checked"))
-    load.quarantine.write.parquet(f"{out}/quarantine")
-    load.valid.write.parquet(f"{out}/orders")
-    return load.violations
+    checked = quality.check_orders(t.orders, t.users, t.products).withColumn("valid", F.size("broken_rules") == 0)
+    checked.write.partitionBy("valid").parquet(out)
+    return quality.violations(spark.read.schema(checked.schema).parquet(out).where("NOT valid"))
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import enrich, reports
+from vitrine.operators import baskets, enrich, reports
 from vitrine.sources.tables import ShopTables
 
 
@@ -162,3 +162,8 @@ def customer_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.basket_size_distribution(ShopTables(spark, root).orders)
+
+
+def also_bought(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return baskets.also_bought(t.orders, t.products)
