@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +73,24 @@ def test_return_risk_quality(spark, folder, tmp_path):
         assert abs(mean_p - positives / len(eligible)) <= 0.03
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_repurchase_forecast_against_what_happened(spark, folder, tmp_path):
+    from tests.conftest import data_root
+
+    t = ShopTables(spark, str(data_root() / folder))
+    as_of, end = date(2024, 1, 1), date(2024, 1, 1) + timedelta(days=models.REPURCHASE_DAYS)
+    before = t.orders.where(F.col("timestamp") < F.lit(as_of))
+    models.train_repurchase(t.orders, t.users, as_of, str(tmp_path / "model"))
+    scored = models.score_repurchase(t.orders, t.users, as_of, str(tmp_path / "model"))
+    later = t.orders.where((F.col("timestamp") >= F.lit(as_of)) & (F.col("timestamp") < F.lit(end)))
+    again = {r.user_id for r in later.select("user_id").distinct().collect()}
+    rows = [(r.repurchase_probability, r.user_id in again) for r in scored.collect()]
+    assert len(rows) == t.users.join(before, "user_id", "left_semi").count()
+    assert all(0 <= p <= 1 for p, _ in rows)
+    assert _auc(rows) >= 0.55
+    assert abs(sum(p - y for p, y in rows) / len(rows)) <= 0.05
+
+
 def test_demand_forecast_covers_three_months(spark, sf001):
     t = ShopTables(spark, sf001)
     rows = models.demand_forecast(t.orders, t.products).collect()

@@ -7,7 +7,7 @@ numbers) reach the driver.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -180,6 +180,60 @@ def score_return_risk(features: DataFrame, model_path: str, year: int) -> DataFr
     return scored.select("order_id", vector_to_array("probability")[1].alias("return_probability"))
 
 
+# --------------------------------------------------------------------------
+# Repurchase
+# --------------------------------------------------------------------------
+
+#: Within how many days a customer orders again.
+REPURCHASE_DAYS = 180
+_HABITS = ("orders", "recent_orders", "last_order", "first_order", "spend", "age", "age_missing", "premium")
+
+
+def repurchase_features(orders: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
+    """Habits of every registered user with an order before ``as_of``, known on that day.
+
+    Counts, amounts and days since an order are logarithms; undated orders are left out.
+    """
+    day = F.lit(as_of).cast("timestamp_ntz")
+    age = F.timestamp_diff("DAY", F.col("timestamp"), day)
+    habits = orders.where(F.col("timestamp") < day).groupBy("user_id").agg(
+        F.log1p(F.count(F.lit(1))).alias("orders"),
+        F.log1p(F.count_if(age < REPURCHASE_DAYS)).alias("recent_orders"),
+        F.log1p(F.min(age)).alias("last_order"),
+        F.log1p(F.max(age)).alias("first_order"),
+        F.log1p(F.greatest(F.coalesce(F.sum("total_price"), F.lit(0)), F.lit(0)).cast("double")).alias("spend"),
+    )
+    people = users.select(
+        "user_id",
+        F.coalesce(F.col("age").cast("double"), F.lit(0.0)).alias("age"),
+        F.col("age").isNull().cast("double").alias("age_missing"),
+        F.coalesce(F.col("premium_member").cast("double"), F.lit(0.0)).alias("premium"),
+    )
+    return people.join(habits, "user_id")
+
+
+def train_repurchase(orders: DataFrame, users: DataFrame, as_of: date, model_path: str) -> PipelineModel:
+    """Fit and save a model of who orders again, from orders before ``as_of`` only.
+
+    It learns from the customers of ``REPURCHASE_DAYS`` earlier and what they did since.
+    """
+    then = as_of - timedelta(days=REPURCHASE_DAYS)
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (then, as_of))
+    again = orders.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).select("user_id").distinct()
+    known = repurchase_features(orders, users, then)
+    train = known.join(again.withColumn("label", F.lit(1.0)), "user_id", "left").fillna(0.0, ["label"])
+    assembler = VectorAssembler(inputCols=list(_HABITS), outputCol="features")
+    model = Pipeline(stages=[assembler, LogisticRegression(maxIter=100, regParam=0.001)]).fit(train)
+    model.write().save(model_path)
+    return model
+
+
+def score_repurchase(orders: DataFrame, users: DataFrame, as_of: date, model_path: str) -> DataFrame:
+    """Each customer's probability to order within ``REPURCHASE_DAYS`` of ``as_of``, from the saved model."""
+    scored = PipelineModel.load(model_path).transform(repurchase_features(orders, users, as_of))
+    return scored.select("user_id", vector_to_array("probability")[1].alias("repurchase_probability"))
+
+
 # --------------------------------------------------------------------------
 # Demand forecast
 # --------------------------------------------------------------------------

@@ -25,6 +25,14 @@ def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.score_return_risk(features, path, 2024)
 
 
+def repurchase_model(spark: SparkSession, root: str) -> DataFrame:
+    """Who orders again in the first half of 2024, as forecast at its start."""
+    t = ShopTables(spark, root)
+    path, as_of = new_work_dir(spark, "repurchase_model"), date(2024, 1, 1)
+    models.train_repurchase(t.orders, t.users, as_of, path)
+    return models.score_repurchase(t.orders, t.users, as_of, path)
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return models.demand_forecast(t.orders, t.products)
