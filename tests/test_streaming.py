@@ -56,3 +56,24 @@ def test_dedup_stream_keeps_late_first_deliveries(spark):
         spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(landing)
         jobs.start_dedup_order_updates(spark, landing, sink, ckpt).awaitTermination(300)
     assert sorted(r.update_id for r in jobs.read_epochs(spark, sink, ORDER_UPDATES).collect()) == [1, 2, 3]
+
+
+def test_late_order_alerts_come_and_go(spark):
+    work = tempfile.mkdtemp(prefix="vitrine-stream-test-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/tables", f"{work}/ckpt"
+    assert jobs.read_late_order_alerts(spark, sink).isEmpty()
+    days = lambda n: T0 + timedelta(days=n)
+    ordered = {1: days(0), 2: days(0), 3: days(10), 4: None}
+    orders = spark.createDataFrame(
+        [(o, 1, 1, 1, Decimal("1.00"), "pending ", None, at, T0) for o, at in ordered.items()], SHOP_ORDERS
+    )
+    # Made-up changes: order 2 is completed once its alert is out, then an older change arrives.
+    first = [(1, 9, "Returned", days(1), days(14))]
+    second = [(2, 2, "Completed", days(15), days(16))]
+    third = [(3, 2, "Pending", days(2), days(24) + timedelta(hours=1))]
+    seen = []
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_late_order_alerts(spark, landing, orders, sink, ckpt).awaitTermination(300)
+        seen.append({r.order_id: r.pending_days for r in jobs.read_late_order_alerts(spark, sink).collect()})
+    assert seen == [{1: 14, 2: 14}, {1: 16}, {1: 24, 3: 14}]

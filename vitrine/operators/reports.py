@@ -79,7 +79,7 @@ def luxury_share_by_country(
         .select("__pid", F.col("__lux_key").isNotNull().alias("is_luxury"))
     )
     per_user_product = orders.groupBy("user_id", "product_id").agg(_revenue().alias("rev"))
-    flagged = per_user_product.join(product_flags, F.col("product_id") == F.col("__pid"))
+    flagged = lookup_join(per_user_product, product_flags, "product_id", "__pid", "inner", row_id=["user_id", "product_id"])
     per_user = flagged.groupBy("user_id").agg(
         F.sum("rev").alias("rev"), F.sum(F.when(F.col("is_luxury"), F.col("rev"))).alias("lux_rev")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.functions.status import canonical_status
 from vitrine.operators.changes import counted_changes, order_update_orphans, parse_order_lines
 from vitrine.operators.joins import small_lookup
 from vitrine.operators.star import dim_products, dim_users, fact_orders_increment
@@ -206,21 +207,27 @@ def start_order_status(
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        epoch = f"{_EPOCH}={epoch_id}"
-        fresh = _not_yet_written(batch, epoch_id, [f"{sink}/changes"], ["update_id"], span="ingest_time")
-        write_once(fresh, f"{sink}/changes/{epoch}")
-        changes = batch.sparkSession.read.schema(ORDER_UPDATES).parquet(f"{sink}/changes/{epoch}")
-        status = counted_changes(changes).groupBy("order_id").agg(
-            F.max(F.struct("event_time", "update_id", "status")).alias("last"), F.count(F.lit(1)).alias("changes")
-        )
-        write_once(status, f"{sink}/status/{epoch}")
-        named = small_lookup(changes.select("order_id").distinct())
-        known = orders.select("order_id").join(named, "order_id", "left_semi")
-        write_once(order_update_orphans(known, changes), f"{sink}/orphans/{epoch}")
+        _write_status_epoch(batch, epoch_id, orders, sink)
 
     return _start(read_landed(spark, landing, ORDER_UPDATES).writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
+def _write_status_epoch(batch: DataFrame, epoch_id: int, orders: DataFrame, sink: str) -> DataFrame:
+    """Write one micro-batch of the change feed to the tables under ``sink``; returns its new changes."""
+    epoch = f"{_EPOCH}={epoch_id}"
+    fresh = _not_yet_written(batch, epoch_id, [f"{sink}/changes"], ["update_id"], span="ingest_time")
+    write_once(fresh, f"{sink}/changes/{epoch}")
+    changes = batch.sparkSession.read.schema(ORDER_UPDATES).parquet(f"{sink}/changes/{epoch}")
+    status = counted_changes(changes).groupBy("order_id").agg(
+        F.max(F.struct("event_time", "update_id", "status")).alias("last"), F.count(F.lit(1)).alias("changes")
+    )
+    write_once(status, f"{sink}/status/{epoch}")
+    named = small_lookup(changes.select("order_id").distinct())
+    known = orders.select("order_id").join(named, "order_id", "left_semi")
+    write_once(order_update_orphans(known, changes), f"{sink}/orphans/{epoch}")
+    return changes
+
+
 def read_order_status(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
     """Current status of every order of ``orders`` that has counted changes."""
     merged = spark.read.parquet(f"{sink}/status").groupBy("order_id").agg(
@@ -236,6 +243,79 @@ def read_order_status_orphans(spark: SparkSession, sink: str) -> DataFrame:
     return read_epochs(spark, f"{sink}/orphans", ORDER_UPDATES)
 
 
+# --------------------------------------------------------------------------
+# Alerts for orders that stay pending
+# --------------------------------------------------------------------------
+
+LATE_ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("ordered_at", T.TimestampNTZType()),
+        T.StructField("total_price", T.DecimalType(18, 2)),
+        T.StructField("pending_days", T.IntegerType()),
+    ]
+)
+
+
+def start_late_order_alerts(
+    spark: SparkSession,
+    landing: str,
+    orders: DataFrame,
+    sink: str,
+    checkpoint: str,
+    days: int = 14,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep a list of orders still pending ``days`` days after ordering.
+
+    The clock is the latest arrival time in the change feed. Besides the tables of
+    ``start_order_status``, ``sink`` gets the ``clock`` after each epoch and ``alerts``:
+    the orders that became due in the epoch, and those due ones whose status changed, each
+    with whether it is pending now. So an epoch looks at these orders only.
+    """
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        session, epoch = batch.sparkSession, f"{_EPOCH}={epoch_id}"
+        changes = _write_status_epoch(batch, epoch_id, orders, sink)
+        before = None
+        if subfolders(session, f"{sink}/clock"):
+            before = session.read.parquet(f"{sink}/clock").where(F.col(_EPOCH) < epoch_id).agg(F.max("clock")).first()[0]
+        arrived = batch.agg(F.max("ingest_time")).first()[0]
+        clock = max((t for t in (before, arrived) if t is not None), default=None)
+        due = F.col("timestamp") <= F.lit(clock).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+        dated = orders.where(due).select("order_id", "timestamp", "total_price", "order_status")
+        fresh = F.lit(True)
+        if before is not None:
+            fresh = F.col("timestamp") > F.lit(before).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
+        changed = small_lookup(changes.select("order_id").distinct())
+        looked_at = dated.where(fresh).unionByName(dated.where(~fresh).join(changed, "order_id", "left_semi"))
+        status = session.read.parquet(f"{sink}/status").where(F.col(_EPOCH) <= epoch_id)
+        status = status.join(small_lookup(looked_at.select("order_id")), "order_id", "left_semi")
+        latest = status.groupBy("order_id").agg(F.max("last").alias("last"))
+        current = F.coalesce("last.status", canonical_status(F.col("order_status")))
+        alerts = looked_at.join(latest, "order_id", "left").select(
+            "order_id", F.col("timestamp").alias("ordered_at"), "total_price",
+            F.coalesce(current == "Pending", F.lit(False)).alias("pending"),
+        )
+        write_once(alerts, f"{sink}/alerts/{epoch}")
+        write_once(session.range(1).select(F.lit(clock).cast("timestamp_ntz").alias("clock")), f"{sink}/clock/{epoch}")
+
+    return _start(read_landed(spark, landing, ORDER_UPDATES).writeStream.foreachBatch(update), checkpoint, trigger)
+
+
+def read_late_order_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Orders that are overdue and pending by now, with their whole days since ordering."""
+    if not subfolders(spark, f"{sink}/clock"):
+        return spark.createDataFrame([], LATE_ORDERS)
+    clock = spark.read.parquet(f"{sink}/clock").agg(F.max("clock")).first()[0]
+    age = F.timestamp_diff("DAY", F.col("ordered_at"), F.lit(clock).cast("timestamp_ntz")).cast("int")
+    alerts = spark.read.parquet(f"{sink}/alerts").groupBy("order_id").agg(
+        F.max_by(F.struct("ordered_at", "total_price", "pending"), _EPOCH).alias("last")
+    )
+    pending = alerts.where("last.pending").select("order_id", "last.ordered_at", "last.total_price")
+    return pending.withColumn("pending_days", age)
+
+
 # --------------------------------------------------------------------------
 # Landed order CSV lines: validate, quarantine, ingest once
 # --------------------------------------------------------------------------
