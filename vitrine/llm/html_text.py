@@ -24,6 +24,10 @@ MARKS = frozenset(
     "pagination popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Those that mark an article element too: readers' comments are often articles of their own.
+COMMENTS = frozenset(["comment", "comments"])
+#: First words of names that say what a page has around its text, such as "has-sidebar".
+LAYOUT = frozenset("has no with without".split())
 #: Elements that begin and end a line of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -96,11 +100,14 @@ class _Lines(HTMLParser):
         marks: set[str] = set()
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                marks.update(re.split(r"[\W_]+", (value or "").lower()))
+                words = [re.split(r"[\W_]+", x) for x in (value or "").lower().split()]
+                marks.update(*[w for w in words if w[0] not in LAYOUT])
             elif name == "hidden":
                 hidden = True
         boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
-        boilerplate = boilerplate or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(marks))
+        if tag in ("html", "body", "main"):  # named after what the page has, not what they are
+            marks = set()
+        boilerplate = boilerplate or not marks.isdisjoint(COMMENTS if tag == "article" else MARKS)
         self.open.append((tag, holder, article or tag in REGIONS, boilerplate, hidden or tag in HIDDEN))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
