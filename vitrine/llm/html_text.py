@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown or never part of an article.
 HIDDEN = frozenset("script style noscript template svg iframe object canvas head title".split())
-BOILERPLATE = frozenset("nav footer aside form button select textarea menu dialog".split())
-#: Words in a class, id or role that mark boilerplate.
+BOILERPLATE = frozenset("nav footer aside button select textarea menu dialog".split())
+#: Words in a class, id or role that mark boilerplate. Those in a class or id, and forms, do not count
+#: around the page's article, because wrappers are named after all that they hold.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies disclaimer footer header hidden masthead menu modal nav navbar navigation newsletter notice notification "
@@ -42,36 +43,48 @@ CLOSES |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 SCOPES = frozenset("article aside div footer form header li main nav section table td th ul ol".split())
 REGIONS = frozenset("article main".split())
 CONTAINERS = REGIONS | frozenset("body div section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+@dataclass(slots=True)
+class Element:
+    """A container or an element that may be boilerplate, and the number of the one around it."""
+
+    tag: str
+    around: int
+    container: bool
+    marked: bool
+    comments: bool
 
 
 @dataclass(slots=True)
 class Line:
-    """A line of text, the number of tags around and in it, and the element that holds it."""
+    """A line of text, the number of tags around and in it, and the number of the element that holds it."""
 
     text: str
     tags: int
-    holder: int
+    element: int
     in_article: bool
     boilerplate: bool
 
 
 class _Lines(HTMLParser):
-    """Turns parser events into lines, holding only the open elements and the current line."""
+    """Turns parser events into lines and the elements that hold them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.count = 0
-        # (tag, holder, in article, boilerplate, hidden) of each open element
+        self.elements = [Element("", 0, True, False, False)]
+        # (tag, element, in article, boilerplate, hidden) of each open element
         self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, holder, article, boilerplate, _ = self.open[-1]
-            self.lines.append(Line(text, max(1, self.tags), holder, article, boilerplate))
+            _, element, article, boilerplate, _ = self.open[-1]
+            self.lines.append(Line(text, max(1, self.tags), element, article, boilerplate))
             self.tags = 0
         self.parts = []
 
@@ -93,22 +106,29 @@ class _Lines(HTMLParser):
             self.close_to(CLOSES[tag], SCOPES - CLOSES[tag])
         if tag in VOID:
             return
-        _, holder, article, boilerplate, hidden = self.open[-1]
-        if tag in CONTAINERS and not article:
-            self.count += 1
-            holder = self.count
-        marks: set[str] = set()
+        _, element, article, boilerplate, hidden = self.open[-1]
+        names: set[str] = set()
+        roles: set[str] = set()
         for name, value in attrs:
             if name in ("class", "id", "role"):
                 words = [re.split(r"[\W_]+", x) for x in (value or "").lower().split()]
-                marks.update(*[w for w in words if w[0] not in LAYOUT])
+                found = set().union(*[w for w in words if w[0] not in LAYOUT])
+                if name == "id" and (tag in HEADINGS or (tag == "section" and article)):
+                    found &= COMMENTS if tag == "section" else set()  # made from the heading's text
+                (roles if name == "role" else names).update(found)
             elif name == "hidden":
                 hidden = True
-        boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
         if tag in ("html", "body", "main"):  # named after what the page has, not what they are
-            marks = set()
-        boilerplate = boilerplate or not marks.isdisjoint(COMMENTS if tag == "article" else MARKS)
-        self.open.append((tag, holder, article or tag in REGIONS, boilerplate, hidden or tag in HIDDEN))
+            names, roles = set(), set()
+        marks = COMMENTS if tag == "article" else MARKS
+        marked = tag == "form" or not names.isdisjoint(marks)
+        boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
+        boilerplate = boilerplate or not roles.isdisjoint(marks)
+        container = tag in CONTAINERS and not article
+        if container or marked or tag in REGIONS:
+            self.elements.append(Element(tag, element, container, marked, not names.isdisjoint(COMMENTS)))
+            element = len(self.elements) - 1
+        self.open.append((tag, element, article or tag in REGIONS, boilerplate, hidden or tag in HIDDEN))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,8 +144,7 @@ class _Lines(HTMLParser):
             self.parts.append(data)
 
 
-def page_lines(html: str | None) -> list[Line]:
-    """All shown lines of a page in order; a null or empty page has none."""
+def _parse(html: str | None) -> _Lines:
     parser = _Lines()
     try:
         parser.feed(html or "")
@@ -135,7 +154,12 @@ def page_lines(html: str | None) -> list[Line]:
         parser.feed(html.replace("<![", "<! ["))
         parser.close()
     parser.flush()
-    return parser.lines
+    return parser
+
+
+def page_lines(html: str | None) -> list[Line]:
+    """All shown lines of a page in order; a null or empty page has none."""
+    return _parse(html).lines
 
 
 def visible_text(html: str | None) -> str:
@@ -143,6 +167,55 @@ def visible_text(html: str | None) -> str:
     return "\n".join(line.text for line in page_lines(html))
 
 
+def _inherited(elements: list[Element], flags: list[bool]) -> list[bool]:
+    """Whether each element or one around it has its flag set."""
+    flags = list(flags)
+    for k, e in enumerate(elements):
+        flags[k] = flags[k] or flags[e.around]
+    return flags
+
+
+def _inside(elements: list[Element], own: list[int]) -> list[int]:
+    """The sum of ``own`` over each element and all elements in it."""
+    total = list(own)
+    for k in range(len(elements) - 1, 0, -1):
+        total[elements[k].around] += total[k]
+    return total
+
+
+def _drop_marked(lines: list[Line], elements: list[Element]) -> None:
+    """Sets ``boilerplate`` on the lines in marked elements.
+
+    A mark does not count around the main element, around the longest article if that has
+    more text than all unmarked elements, or around most of the page's text. Readers'
+    comments are no part of that text, as they are often longer than the article.
+    """
+    marked = [e.marked for e in elements]
+
+    def unmark_around(k: int) -> None:
+        while k:
+            k = elements[k].around
+            marked[k] = False
+
+    for k, e in enumerate(elements):
+        if e.tag == "main":
+            unmark_around(k)
+    comments = _inherited(elements, [m and e.comments for m, e in zip(marked, elements)])
+    under = _inherited(elements, marked)
+    own, plain = [0] * len(elements), 0
+    for line in lines:
+        if not line.boilerplate and not comments[line.element]:
+            own[line.element] += len(line.text)
+            plain += 0 if under[line.element] else len(line.text)
+    chars = _inside(elements, own)
+    longest = max((k for k, e in enumerate(elements) if e.tag == "article"), key=chars.__getitem__, default=0)
+    if chars[longest] > plain:
+        unmark_around(longest)
+    under = _inherited(elements, [m and 2 * n <= chars[0] for m, n in zip(marked, chars)])
+    for line in lines:
+        line.boilerplate = line.boilerplate or under[line.element]
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page: its lines joined by a line break.
 
@@ -152,7 +225,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     highest one if none does. A cluster is kept whole, so short lines and headings stay.
     Boilerplate elements never count, nor does text beside the page's article element.
     """
-    lines = page_lines(html)
+    page = _parse(html)
+    lines, elements = page.lines, page.elements
+    _drop_marked(lines, elements)
     ratios = np.array([0.0 if x.boilerplate else len(x.text) / x.tags for x in lines])
     if not ratios.any():
         return ""
@@ -161,11 +236,14 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     weight = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
     smooth = np.convolve(ratios, kernel)[reach:-reach] / weight
     article = any(x.in_article and not x.boilerplate for x in lines)
+    holder = list(range(len(elements)))
+    for k, e in enumerate(elements):
+        holder[k] = k if e.container else holder[e.around]
     clusters: list[list[int]] = []
     for k, line in enumerate(lines):
         if line.boilerplate or (article and not line.in_article):
             continue
-        if clusters and lines[clusters[-1][-1]].holder == line.holder:
+        if clusters and holder[lines[clusters[-1][-1]].element] == holder[line.element]:
             clusters[-1].append(k)
         else:
             clusters.append([k])
