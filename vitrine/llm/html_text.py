@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown or never part of an article.
 HIDDEN = frozenset("script style noscript template svg iframe object canvas head title".split())
+#: Elements that can stand in a head. Any other one, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BOILERPLATE = frozenset("nav footer aside button select textarea menu dialog".split())
 #: Words in a class, id or role that mark boilerplate. Those in a class or id, and forms, do not count
 #: around the page's article, because wrappers are named after all that they hold.
@@ -102,6 +104,8 @@ class _Lines(HTMLParser):
             self.flush()
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.close_to({"head"}, frozenset())
         if tag in CLOSES:
             self.close_to(CLOSES[tag], SCOPES - CLOSES[tag])
         if tag in VOID:
@@ -140,6 +144,8 @@ class _Lines(HTMLParser):
         self.close_to({tag}, frozenset() if tag in SCOPES else SCOPES)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not self.open[-1][4]:
             self.parts.append(data)
 
