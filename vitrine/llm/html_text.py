@@ -226,9 +226,11 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page: its lines joined by a line break.
 
     Each line gets its ratio of characters to tags, smoothed over its neighbours by a
-    Gaussian of width ``sigma``. Neighbouring lines of one element form a cluster, and the
+    Gaussian of width ``sigma``. The lines of one container form a cluster, and the
     clusters that rise above the ratios' standard deviation are content, or the
     highest one if none does. A cluster is kept whole, so short lines and headings stay.
+    A container of a single line is a paragraph of the container around it, and containers
+    inside one whose own lines are content and most of its text stay with it.
     Boilerplate elements never count, nor does text beside the page's article element.
     """
     page = _parse(html)
@@ -242,20 +244,24 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     weight = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
     smooth = np.convolve(ratios, kernel)[reach:-reach] / weight
     article = any(x.in_article and not x.boilerplate for x in lines)
-    holder = list(range(len(elements)))
+    used = [k for k, x in enumerate(lines) if not x.boilerplate and (x.in_article or not article)]
+    count = [0] * len(elements)
+    for k in used:
+        count[lines[k].element] += 1
+    count = _inside(elements, count)
+    holder = [0] * len(elements)
     for k, e in enumerate(elements):
-        holder[k] = k if e.container else holder[e.around]
-    clusters: list[list[int]] = []
-    for k, line in enumerate(lines):
-        if line.boilerplate or (article and not line.in_article):
-            continue
-        if clusters and holder[lines[clusters[-1][-1]].element] == holder[line.element]:
-            clusters[-1].append(k)
-        else:
-            clusters.append([k])
-    peaks = [smooth[c].max() for c in clusters]
-    least = min(smooth.std(), max(peaks))
-    return "\n".join(lines[k].text for c, peak in zip(clusters, peaks) if peak >= least for k in c)
+        holder[k] = k if e.container and (count[k] > 1 or e.tag in REGIONS) else holder[e.around]
+    peaks: dict[int, float] = {}
+    own = [0] * len(elements)
+    for k in used:
+        h = holder[lines[k].element]
+        peaks[h] = max(peaks.get(h, 0.0), smooth[k])
+        own[h] += len(lines[k].text)
+    least = min(smooth.std(), max(peaks.values()))
+    content = [peaks.get(k, -1.0) >= least for k in range(len(elements))]
+    whole = _inherited(elements, [c and 2 * n > m for c, n, m in zip(content, own, _inside(elements, own))])
+    return "\n".join(lines[k].text for k in used if content[h := holder[lines[k].element]] or whole[h])
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
