@@ -57,8 +57,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Gives ``id_col``, the base spans ``base`` and all spans ``spans`` as arrays of (start,
     kind, end): code points, end exclusive, kind an index of ``KINDS``. Base spans are
     assignments, access identifiers and long hex strings. The weak kinds (login, key,
-    endpoint) count only as part of a credential: a login or endpoint within ``reach``
-    characters of a secret, a bare key within reach of an identifier or endpoint. These
+    endpoint) count only as part of a credential: a login or endpoint with at most ``reach``
+    characters between it and a secret, a bare key as close to an identifier or endpoint. These
     parts are found with an interval join on (row, stretch of text), so a text full of
     them costs in proportion to its length. A null or empty text has no spans, repeated
     rows are handled one by one, and other columns are not read.
@@ -78,14 +78,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     part = (
         rows.where(F.size("weak") > 0)
         .select("row", F.explode(F.concat("base", "weak")).alias("s"))
-        .select("row", "s", F.col("s.kind").isin(0, 2, 4).alias("secret"), F.expr(f"s.start div {reach}").alias("cell"))
+        .select("row", "s", F.col("s.kind").isin(0, 2, 4).alias("secret"))
     )
-    near = part.withColumn("cell", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])))
-    near = near.select("row", "cell", F.col("s").alias("o"), F.col("secret").alias("other"))
+    # A part is in every stretch that it covers, and is looked for in one more on either side.
+    cells = lambda more: F.explode(F.expr(f"sequence(s.start div {reach} - {more}, s.end div {reach} + {more})"))
+    near = part.select("row", cells(1).alias("cell"), F.col("s").alias("o"), F.col("secret").alias("other"))
+    gap = F.greatest("s.start", "o.start") - F.least("s.end", "o.end")
     linked = (
-        part.where("s.kind >= 3")
+        part.where("s.kind >= 3").withColumn("cell", cells(0))
         .join(near, ["row", "cell"])
-        .where((F.col("secret") != F.col("other")) & (F.abs(F.col("s.start") - F.col("o.start")) <= reach))
+        .where((F.col("secret") != F.col("other")) & (gap <= reach))
         .groupBy("row")
         .agg(F.collect_set("s").alias("linked"))
     )
