@@ -3,44 +3,50 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most sources that one mixture takes.
-MAX_SOURCES = 10_000
+from vitrine.session import ensure_checkpoint_dir
 
+#: Most blocks whose slots every executor gets as a whole; more are joined by a shuffle.
+BROADCAST_BLOCKS = 4_000_000
 
-def periodic_schedule(weights: Mapping, period: int = 1000) -> list[tuple[object, int, int, int]]:
-    """One period of a proportionate-fair schedule: (source, units, index, slot).
 
-    Weights are rounded to ``units`` of 1 / ``period`` that add up to the period, each at
-    least one. Block ``index`` of a source may not start before slot
-    ``floor(index * period / units)`` and must be done by ``ceil((index + 1) * period /
-    units)``; each slot takes the released block with the earliest deadline. As the
-    weights add up to one, no deadline is missed, so that after any number of slots each
-    source is less than one block away from its share.
+def fair_schedule(weights: Sequence[float], blocks: Sequence[int]) -> tuple[array, array, array]:
+    """Slots of all blocks in a proportionate-fair order: (number of the weight, block, slot).
+
+    With ``share`` a weight's part of the sum, its block ``k`` may not start before slot
+    ``floor(k / share)`` and must be done by ``ceil((k + 1) / share)``; each slot takes the
+    released block with the earliest deadline. As the shares add up to one, no deadline is
+    missed, so that after any number of slots each is less than one block away from its
+    share, until it runs out of blocks. Slots without a released block stay empty.
     """
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    units = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: period - sum(units.values())]:
-        units[s] += 1
-    releases: dict[int, list] = {}
-    for order, (s, u) in enumerate(sorted(units.items(), key=lambda x: str(x[0]))):
-        for k in range(u):
-            releases.setdefault(k * period // u, []).append((-(-(k + 1) * period // u), order, k, s))
-    ready: list = []
-    slots = []
-    for slot in range(period):
-        for block in releases.get(slot, []):
-            heapq.heappush(ready, block)
-        _, _, k, s = heapq.heappop(ready)
-        slots.append((s, units[s], k, slot))
-    return slots
+    # In whole numbers, so that no error adds up. A weight of less than 2 ** -40 of the largest counts as that.
+    top = max(weights, default=1.0)
+    units = [max(int(w / top * 2**60), 2**20) for w in weights]
+    total = sum(units)
+    waiting = [(0, s, 0) for s, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int, int]] = []
+    of, index, slots = array("q"), array("q"), array("q")
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, s, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * total // units[s]), s, k))
+        _, s, k = heapq.heappop(ready)
+        of.append(s)
+        index.append(k)
+        slots.append(slot)
+        if k + 1 < blocks[s]:
+            heapq.heappush(waiting, ((k + 1) * total // units[s], s, k + 1))
+        slot += 1
+    return of, index, slots
 
 
 def mix_sources(
@@ -56,10 +62,12 @@ def mix_sources(
     """``docs`` in mixed order, with ``mix_slot`` and ``mix_offset`` to sort by.
 
     Each source is cut into blocks of ``block_chars`` characters, in an order shuffled by
-    a hash of the id, and ``periodic_schedule`` gives every block its slot. ``weights``
+    a hash of the id, and ``fair_schedule`` gives every block its slot. ``weights``
     are the target shares by source; without them a source weighs its number of characters
     to the power ``flatten``, which lifts small sources. A source missing from ``weights``
-    weighs the smallest unit. Every row appears once: when a source has run out, its slots
+    weighs a thousandth of all others, or less if there are more than 100. Sources of equal
+    weight and length take turns in the slots of their group, so that only one row per group
+    and the slots of the blocks pass through the driver. Every row appears once: when a source has run out, its slots
     stay empty and the others keep their proportions. A text longer than a block takes up
     the blocks it covers. Null texts count as empty, and rows without a source are a source
     of their own. Repeated rows are placed one by one. Existing columns of the two new
@@ -67,30 +75,44 @@ def mix_sources(
     """
     spark = docs.sparkSession
     length = F.coalesce(F.length(text_col), F.lit(0)).cast("bigint")
-    totals = (
-        docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(length).alias("chars"), F.count("*").alias("rows"))
-        .limit(MAX_SOURCES + 1).collect()
-    )
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
-    chars = {r["source"]: r["chars"] for r in totals}
-    share = {s: float(weights.get(s, 0)) if weights else max(n, 1) ** flatten for s, n in chars.items()}
-    if share and not any(share.values()):
-        share = dict.fromkeys(share, 1.0)
-    slots = spark.createDataFrame(
-        periodic_schedule(share) if share else [], "__of string, __units long, __index long, __slot long"
-    )
-    period = max(1000, 10 * len(share))
-    runs = max(1, -(-sum(r["rows"] for r in totals) // rows_per_run))
+    ensure_checkpoint_dir(spark)
+    runs = max(1, -(-docs.count() // rows_per_run))
 
     # A running sum of characters per source in two levels: within runs, then over the runs.
     shuffled = F.xxhash64(F.col(id_col))
     rows = docs.withColumns({"__len": length, "__run": F.pmod(F.shiftright(shuffled, 20), F.lit(runs))})
     sums = (
         rows.groupBy(F.col(source_col).alias("__s"), F.col("__run").alias("__r")).agg(F.sum("__len").alias("__sum"))
-        .withColumn("__before", F.sum("__sum").over(
-            Window.partitionBy("__s").orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("__s", "__r", F.coalesce("__before", F.lit(0)).alias("__before"))
+        .checkpoint()
+    )
+    given = spark.createDataFrame(
+        pa.table({"__of": pa.array(list(weights or {}), pa.string()),
+                  "__weight": pa.array([float(w) for w in (weights or {}).values()], pa.float64())})
+    )
+    sources = sums.groupBy("__s").agg(F.sum("__sum").alias("__chars")).join(
+        F.broadcast(given), F.col("__s").eqNullSafe(F.col("__of")), "left").drop("__of")
+    groups = sources.groupBy("__weight", "__chars").agg(F.count("*").alias("n")).orderBy("__chars", "__weight").collect()
+    share = [(g["__weight"] or 0.0) if weights else max(g["__chars"], 1) ** flatten for g in groups]
+    least = sum(w * g["n"] for w, g in zip(share, groups)) / max(1000, 10 * sum(g["n"] for g in groups)) or 1.0
+    of, index, slot = fair_schedule(
+        [(w or least) * g["n"] for w, g in zip(share, groups)],
+        [(g["__chars"] // block_chars + 1) * g["n"] for g in groups],
+    )
+    slots = spark.createDataFrame(pa.table({"__of": pa.array(of, pa.int64()), "__index": pa.array(index, pa.int64()),
+                                            "__slot": pa.array(slot, pa.int64())}))
+    numbers = spark.createDataFrame(pa.table({
+        "__group": pa.array(range(len(groups)), pa.int64()), "__size": pa.array([g["n"] for g in groups], pa.int64()),
+        "__c": pa.array([g["__chars"] for g in groups], pa.int64()),
+        "__w": pa.array([g["__weight"] for g in groups], pa.float64()),
+    }))
+    turn = F.row_number().over(Window.partitionBy("__weight", "__chars").orderBy("__s")) - 1
+    members = sources.withColumn("__turn", turn).join(
+        F.broadcast(numbers), (F.col("__chars") == F.col("__c")) & F.col("__weight").eqNullSafe(F.col("__w"))
+    ).select(F.col("__s").alias("__m"), "__group", "__size", "__turn")
+    before = Window.partitionBy("__s").orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (
+        sums.withColumn("__before", F.coalesce(F.sum("__sum").over(before), F.lit(0)))
+        .join(members, F.col("__s").eqNullSafe(F.col("__m"))).drop("__m", "__sum")
     )
     inside = Window.partitionBy(source_col, "__run").orderBy(shuffled, id_col, "__len")
     rows = rows.withColumn(
@@ -101,14 +123,11 @@ def mix_sources(
         .withColumn("__at", F.col("__before") + F.col("__in"))
         .withColumn("__block", F.expr(f"__at div {block_chars}"))
     )
-    units = slots.select(F.col("__of").alias("__u_of"), "__units").distinct()
-    timed = placed.join(F.broadcast(units), F.col(source_col).eqNullSafe(F.col("__u_of"))).join(
-        F.broadcast(slots.drop("__units")),
-        F.col(source_col).eqNullSafe(F.col("__of")) & (F.col("__block") % F.col("__units") == F.col("__index")),
+    timed = placed.join(
+        F.broadcast(slots) if len(slot) <= BROADCAST_BLOCKS else slots,
+        (F.col("__group") == F.col("__of")) & (F.col("__block") * F.col("__size") + F.col("__turn") == F.col("__index")),
     )
     keep = [c for c in docs.columns if c not in ("mix_slot", "mix_offset")]
     return timed.select(
-        *keep,
-        (F.expr("__block div __units") * period + F.col("__slot")).alias("mix_slot"),
-        (F.col("__at") % block_chars).alias("mix_offset"),
+        *keep, F.col("__slot").alias("mix_slot"), (F.col("__at") % block_chars).alias("mix_offset")
     ).orderBy("mix_slot", "mix_offset", id_col)
