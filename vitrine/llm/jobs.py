@@ -6,6 +6,8 @@ toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from vitrine.llm import (
     html_text,
     jaccard_join,
     mixing,
+    periodic_runs,
     quality,
     secrets,
+    simhash,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -88,3 +93,29 @@ def quality_grades(spark: SparkSession, root: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold passwords, keys and other credentials."""
     return secrets.secret_report(read(spark, root, "documents"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Where documents repeat the same words again and again, with digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_repeats(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_duplicates(read(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, and how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_texts(
+        read(spark, root, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = token_alignment.link_strength(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "times"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
