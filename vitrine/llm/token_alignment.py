@@ -21,23 +21,34 @@ from vitrine.llm.encoding import ByteRanks, Pieces, before_words
 from vitrine.operators.joins import lookup_join
 from vitrine.session import new_work_dir
 
-#: Kinds of windows that a task remembers at a time.
-_REMEMBERED = 1_000_000
+#: Kinds of windows that a process remembers at a time, about half a kilobyte each.
+_REMEMBERED = 400_000
+_aligners: dict[tuple[str, str], "Aligner"] = {}
 _ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>, times array<int>"
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> tuple[str, list[int], int]:
+def align_window(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> tuple[str, tuple[int, ...], int]:
     """Groups as text, links as ``a << 32 | b``, and the number of groups, of tokens that cover the same bytes."""
-    end_a, end_b = list(accumulate(size_a[t] for t in a)), list(accumulate(size_b[t] for t in b))
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    while i < len(a):
+    i = j = groups = 0
+    links, text, right = [], f"{a[0]}", f"|{b[0]}"
+    end_a, end_b = size_a[a[0]], size_b[b[0]]
+    while True:
         links.append(a[i] << 32 | b[j])
-        x, y = end_a[i], end_b[j]
-        i, j = i + (x <= y), j + (y <= x)
-        if x == y:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-    return ";".join(groups), links, len(groups)
+        if end_a < end_b:
+            i += 1
+            end_a += size_a[a[i]]
+            text += f",{a[i]}"
+        elif end_b < end_a:
+            j += 1
+            end_b += size_b[b[j]]
+            right += f",{b[j]}"
+        else:
+            i, j, groups = i + 1, j + 1, groups + 1
+            text += right
+            if i == len(a):
+                return text, tuple(links), groups
+            text, right = f"{text};{a[i]}", f"|{b[j]}"
+            end_a, end_b = size_a[a[i]], size_b[b[j]]
 
 
 class Aligner:
@@ -48,7 +59,7 @@ class Aligner:
         self.sizes = [np.array([len(t) for t in e.tokens]) for e in self.encoders]
         self.starts_word = [np.array([t[:1] == b" " for t in e.tokens]) for e in self.encoders]
         self.size_lists = [s.tolist() for s in self.sizes]
-        self.windows: dict[tuple, tuple[str, list[int], int]] = {}
+        self.windows: dict[tuple, tuple[str, tuple[int, ...], int]] = {}
 
     def anchors(self, ids: list[int], side: int) -> tuple[np.ndarray, np.ndarray]:
         """Bytes before each token that begins with a blank, and the token's number; then those of the end."""
@@ -96,7 +107,9 @@ def align_texts(docs: DataFrame, ranks: str, pieces: str, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(ByteRanks(shared[0].value), Pieces(shared[1].value))
+        aligner = _aligners.get((ranks, pieces))  # what one task has aligned serves the next one
+        if aligner is None:
+            aligner = _aligners[ranks, pieces] = Aligner(ByteRanks(shared[0].value), Pieces(shared[1].value))
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):  # token lists take more room than their texts
                 some = batch.slice(k, 1000)
