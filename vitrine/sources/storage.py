@@ -76,11 +76,11 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not move {staged} to {target}")
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the Parquet table at ``path`` with ``df`` as a whole."""
     spark = df.sparkSession
     staged = staging_path(path)
-    df.write.parquet(staged)
+    df.write.partitionBy(*partition_by).parquet(staged)
     swap_in(spark, staged, path)
 
 
@@ -99,7 +99,7 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if n[0] not in "._")
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` to ``path`` unless a complete table is already there.
 
     For outputs whose content is fixed by their name (a stream epoch, a numbered
@@ -108,7 +108,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     """
     if is_committed(df.sparkSession, path):
         return False
-    write_parquet(df, path)
+    write_parquet(df, path, partition_by)
     return True
 
 
