@@ -35,26 +35,38 @@ def varied_texts():
 
 
 def brute_force(rows, n, percent):
-    sets = {}
-    for i, text in rows:
+    """(id, set size, smallest id reached) of every row; ids may repeat, with the same text or another."""
+    sets = []
+    for _, text in rows:
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         w = re.findall(r"[^\x20\x09-\x0D]+", lower)
-        sets[i] = {tuple(w[k : k + n]) for k in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} - {()}
-    label = {i: i for i in sets}
-    for a in sets:
-        for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                low, high = sorted((label[a], label[b]))
-                label = {i: low if x == high else x for i, x in label.items()}
-    return {(i, len(sets[i]), label[i]) for i in sets}
+        sets.append({tuple(w[k : k + n]) for k in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} - {()})
+    label = list(range(len(rows)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if x and label[a] != label[b] and 100 * len(x & y) >= percent * len(x | y):
+                label = [label[b] if k == label[a] else k for k in label]
+    smallest = {k: min(i for (i, _), other in zip(rows, label) if other == k) for k in label}
+    return sorted((i, len(x), smallest[k]) for (i, _), x, k in zip(rows, sets, label))
 
 
 @pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 2048), (5, 80, 3)])
 def test_near_duplicates_match_brute_force(spark, n, percent, block):
     rows = varied_texts()
     found = jaccard_join.near_duplicates(docs(spark, rows), n=n, percent=percent, block=block).collect()
-    assert len(found) == len(rows)
-    assert {tuple(r) for r in found} == brute_force(rows, n, percent)
+    assert sorted(map(tuple, found)) == brute_force(rows, n, percent)
+
+
+@pytest.mark.parametrize("block", [2, 2048])
+def test_repeated_rows_and_ids_do_not_link_near_misses(spark, block):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join([*words[:k], "new", *words[k + 1 :]]) for k in range(5, 95, 9)]
+    misses = [" ".join([*words[:30], *[f"x{k}{j}" for j in range(9)], *words[39:]]) for k in range(6)]  # 81% alike
+    rows = [(9, " ".join(words)), *[(20 + k, t) for k, t in enumerate(misses)], (9, " ".join(words)), (21, misses[1])]
+    assert len({label for *_, label in brute_force(rows, 4, 85)}) == 7
+    for extra in ([], [(20, misses[3]), (9, misses[0]), (9, "other words of the same id")], [(50 + k, t) for k, t in enumerate(texts)]):
+        found = jaccard_join.near_duplicates(docs(spark, rows + extra), n=4, percent=85, block=block).collect()
+        assert sorted(map(tuple, found)) == brute_force(rows + extra, 4, 85)
 
 
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):

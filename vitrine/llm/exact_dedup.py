@@ -61,7 +61,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, each once, with all their columns."""
-    kept = copy_groups(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__id"), "text_sha256")
-    digests = docs.withColumn("__digest", text_digest(F.col(text_col)))
-    same = F.col(id_col).cast("bigint").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("text_sha256"))
-    return digests.join(kept, same, "left_semi").dropDuplicates([id_col, "__digest"]).drop("__digest")
+    kept = copy_groups(docs, id_col, text_col).where("kept").select(F.struct(id_col, "text_sha256").alias("kept"))
+    rows = docs.select(
+        F.struct(F.col(id_col).cast("bigint").alias(id_col), text_digest(F.col(text_col)).alias("text_sha256")).alias("key"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+    )
+    return rows.join(kept, F.col("key").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["key"]).select("row.*")

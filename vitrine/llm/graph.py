@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.joins import is_small
 from vitrine.session import ensure_checkpoint_dir
 
 _EDGE = "a bigint, b bigint"
@@ -45,7 +44,7 @@ def components(links: DataFrame, one_task: int = 500_000) -> DataFrame:
     Up to ``one_task`` links are a single partition, whose forest is the answer.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    if is_small(links, one_task):
+    if links.count() <= one_task:
         tree = links.coalesce(1).mapInArrow(_forest, _EDGE)
         roots = tree.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct()
         return tree.toDF("id", "label").union(roots).checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -22,10 +23,18 @@ BOILERPLATE = frozenset("nav footer aside button select textarea menu dialog".sp
 #: Words in a class, id or role that mark boilerplate. Those in a class or id, and forms, do not count
 #: around the page's article, because wrappers are named after all that they hold.
 MARKS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
-    "cookies disclaimer footer header hidden masthead menu modal nav navbar navigation newsletter notice notification "
-    "pagination popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split()
+    "ads advert advertisement adverts breadcrumb breadcrumbs contentinfo footer masthead modal nav navbar newsletter "
+    "pagination popup promo sidebar sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that can also be what a text is about, such as "share-price". They count if the rest of the name is one of BOXES.
+SUBJECTS = frozenset(
+    "ad banner comment comments complementary cookie cookies disclaimer header hidden menu navigation notice "
+    "notification promotion related search share sharing social".split()
+)
+BOXES = frozenset(
+    "area articles bar block bottom box button buttons consent container content form global group holder icons inner item "
+    "items left link links list main message module outer overlay page panel posts primary reply respond right row "
+    "secondary section signup site slot stories thread top unit wrap wrapper".split()
 )
 #: Those that mark an article element too: readers' comments are often articles of their own.
 COMMENTS = frozenset(["comment", "comments"])
@@ -61,15 +70,36 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """A line of text, the number of tags around and in it, and the number of the element that holds it."""
+    """A line of text, its characters in links, the tags around and in it, and the number of the element that holds it."""
 
     text: str
+    linked: int
     tags: int
     element: int
     in_article: bool
     boilerplate: bool
 
 
+@dataclass(slots=True)
+class Open:
+    """An open element: the number of the one that holds its lines, and what is true of all text in it."""
+
+    tag: str
+    element: int
+    article: bool = False
+    boilerplate: bool = False
+    hidden: bool = False
+    link: bool = False
+
+
+def boilerplate_words(name: str) -> set[str]:
+    """The words of a class, id or role that say that an element is boilerplate."""
+    words = {w for w in re.split(r"[\W_\d]+", name) if len(w) > 1}
+    if re.split(r"[\W_]+", name)[0] in LAYOUT:
+        return set()
+    return words & MARKS | (words & SUBJECTS if words <= MARKS | SUBJECTS | BOXES else set())
+
+
 class _Lines(HTMLParser):
     """Turns parser events into lines and the elements that hold them."""
 
@@ -77,26 +107,41 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
         self.elements = [Element("", 0, True, False, False)]
-        # (tag, element, in article, boilerplate, hidden) of each open element
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.open = [Open("", 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``
+
+    def read(self, html: str) -> None:
+        """Parses a whole page. Comments without an end count as text, a tag that the page's end cuts off as nothing."""
+        self.feed(html)
+        while not self.cdata_elem and re.match(r"<[\w/!?]", self.rawdata):
+            rest, self.rawdata = self.rawdata, ""
+            if rest.startswith(("<!--", "<![")):  # as this one has no end, those after it have none either
+                rest = rest.replace("<!--", "").replace("<![", "<! [")
+            else:
+                rest = rest[rest.find(">") + 1 :] if ">" in rest else ""
+            self.feed(rest)
+        self.close()
+        self.flush()
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, element, article, boilerplate, _ = self.open[-1]
-            self.lines.append(Line(text, max(1, self.tags), element, article, boilerplate))
+            at = self.open[-1]
+            self.lines.append(Line(text, self.linked, max(1, self.tags), at.element, at.article, at.boilerplate))
             self.tags = 0
-        self.parts = []
+        self.parts, self.linked = [], 0
+
+    def last(self, tags: set[str] | frozenset[str]) -> int:
+        """Where the innermost open element with one of these tags stands; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
 
     def close_to(self, tags: set[str], within: frozenset[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
-                return
+        found = self.last(tags)
+        if found and found >= self.last(within):
+            while len(self.open) > found:
+                self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -104,19 +149,19 @@ class _Lines(HTMLParser):
             self.flush()
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
-        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in IN_HEAD):
             self.close_to({"head"}, frozenset())
         if tag in CLOSES:
             self.close_to(CLOSES[tag], SCOPES - CLOSES[tag])
         if tag in VOID:
             return
-        _, element, article, boilerplate, hidden = self.open[-1]
+        around = self.open[-1]
+        element, article, boilerplate, hidden = around.element, around.article, around.boilerplate, around.hidden
         names: set[str] = set()
         roles: set[str] = set()
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                words = [re.split(r"[\W_]+", x) for x in (value or "").lower().split()]
-                found = set().union(*[w for w in words if w[0] not in LAYOUT])
+                found = set().union(*map(boilerplate_words, (value or "").lower().split()))
                 if name == "id" and (tag in HEADINGS or (tag == "section" and article)):
                     found &= COMMENTS if tag == "section" else set()  # made from the heading's text
                 (roles if name == "role" else names).update(found)
@@ -124,7 +169,7 @@ class _Lines(HTMLParser):
                 hidden = True
         if tag in ("html", "body", "main"):  # named after what the page has, not what they are
             names, roles = set(), set()
-        marks = COMMENTS if tag == "article" else MARKS
+        marks = COMMENTS if tag == "article" else MARKS | SUBJECTS
         marked = tag == "form" or not names.isdisjoint(marks)
         boilerplate = boilerplate or tag in BOILERPLATE or (tag == "header" and not article)
         boilerplate = boilerplate or not roles.isdisjoint(marks)
@@ -132,7 +177,8 @@ class _Lines(HTMLParser):
         if container or marked or tag in REGIONS:
             self.elements.append(Element(tag, element, container, marked, not names.isdisjoint(COMMENTS)))
             element = len(self.elements) - 1
-        self.open.append((tag, element, article or tag in REGIONS, boilerplate, hidden or tag in HIDDEN))
+        self.places[tag].append(len(self.open))
+        self.open.append(Open(tag, element, article or tag in REGIONS, boilerplate, hidden or tag in HIDDEN, around.link or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -144,22 +190,20 @@ class _Lines(HTMLParser):
         self.close_to({tag}, frozenset() if tag in SCOPES else SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][0] == "head" and data.strip():
-            self.open.pop()
-        if not self.open[-1][4]:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_to({"head"}, frozenset())
+        if not self.open[-1].hidden:
             self.parts.append(data)
+            self.linked += len(data.strip()) if self.open[-1].link else 0
 
 
 def _parse(html: str | None) -> _Lines:
     parser = _Lines()
     try:
-        parser.feed(html or "")
-        parser.close()
+        parser.read(html or "")
     except AssertionError:  # the parser refuses some malformed declarations: read them as comments
         parser = _Lines()
-        parser.feed(html.replace("<![", "<! ["))
-        parser.close()
-    parser.flush()
+        parser.read(html.replace("<![", "<! ["))
     return parser
 
 
@@ -230,7 +274,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     clusters that rise above the ratios' standard deviation are content, or the
     highest one if none does. A cluster is kept whole, so short lines and headings stay.
     A container of a single line is a paragraph of the container around it, and containers
-    inside one whose own lines are content and most of its text stay with it.
+    inside one whose own lines are content and most of its text stay with it. What stands beside
+    content in the same container stays too, however short, unless most of it is links.
     Boilerplate elements never count, nor does text beside the page's article element.
     """
     page = _parse(html)
@@ -260,8 +305,17 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         own[h] += len(lines[k].text)
     least = min(smooth.std(), max(peaks.values()))
     content = [peaks.get(k, -1.0) >= least for k in range(len(elements))]
-    whole = _inherited(elements, [c and 2 * n > m for c, n, m in zip(content, own, _inside(elements, own))])
-    return "\n".join(lines[k].text for k in used if content[h := holder[lines[k].element]] or whole[h])
+    inside = _inside(elements, own)
+    whole = _inherited(elements, [c and 2 * n > m for c, n, m in zip(content, own, inside)])
+    linked = [0] * len(elements)
+    for k in used:
+        linked[holder[lines[k].element]] += lines[k].linked
+    region = {holder[elements[k].around] for k, c in enumerate(content) if c}
+    beside = _inherited(elements, [k in region for k in range(len(elements))])
+    holds = _inside(elements, content)
+    links = _inherited(elements, [2 * n > m and not c for n, m, c in zip(_inside(elements, linked), inside, holds)])
+    kept = [c or w or (b and not x) for c, w, b, x in zip(content, whole, beside, links)]
+    return "\n".join(lines[k].text for k in used if kept[holder[lines[k].element]])
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -14,7 +14,8 @@ Two texts are linked when their sets of word n-grams overlap in at least
    overlap enough, or when all are linked already.
 3. At first only the most promising partner of each class is compared, within blocks of
    a bucket. Two such rounds link most of a large group of copies with a few comparisons per
-   text. The last round takes all candidates that are left, in pairs of blocks.
+   text. The last round takes all candidates that are left: in a bucket of several blocks, those texts
+   that are not linked to its largest group yet go to every block.
 4. Every candidate pair is compared by its full n-gram sets.
 """
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.graph import components
 from vitrine.llm.hashing import combine, distinct, texts, word_hashes
-from vitrine.operators.joins import small_lookup
+from vitrine.operators.joins import lookup_join
 from vitrine.session import ensure_checkpoint_dir
 
 _BITS = 1024
@@ -175,13 +176,13 @@ def _best(bits: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 def _search(percent: int, best: bool) -> Callable:
     """Candidate pairs of each bucket, or the ``best`` one of each row.
 
-    Rows are (bucket, left, right, block, id, n, label, bits), sorted by the first three.
+    Rows are (bucket, block, strays, id, n, label, bits), sorted by the first three.
     """
 
     def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = np.stack([rows.column(k).to_numpy() for k in range(3)])
-        block, ident, size, label = (rows.column(k).to_numpy() for k in range(3, 7))
-        bits = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(ident), _BITS // 64)
+        ident, size, label = (rows.column(k).to_numpy() for k in range(3, 6))
+        bits = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint64).reshape(len(ident), _BITS // 64)
         ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         starts, ends = np.concatenate([[0], ends]), np.concatenate([ends, [len(ident)]])
         members = ends - starts
@@ -195,8 +196,6 @@ def _search(percent: int, best: bool) -> Callable:
             found = tree_search(bits[start:end], size[start:end], label[start:end], percent)
             pairs.append(np.stack(found) + start)
         i, j = np.concatenate(pairs, axis=1)
-        across = (keys[1, i] == keys[2, i]) | (block[i] != block[j])  # else the pair belongs to another bucket
-        i, j = i[across], j[across]
         if best:
             chosen = _best(bits, i, j)
             i, j = i[chosen], j[chosen]
@@ -226,11 +225,11 @@ def _compare(n: int, percent: int) -> Callable:
     """Keep the pairs whose full n-gram sets are similar, from rows (a, b, digest, text) sorted by pair.
 
     A text whose digest is not the expected one has an id that occurs with several texts,
-    and is not the one that stands for the class.
+    and is not the one that stands for the class. One with the digest of the first text is a copy of that.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, first = None, None
+        last, first, of = None, None, None
         for batch in batches:
             similar = []
             pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
@@ -239,7 +238,8 @@ def _compare(n: int, percent: int) -> Callable:
                 if _digest(hashes) != digest:
                     continue
                 if last != (a, b):
-                    last, first = (a, b), hashes
+                    last, first, of = (a, b), hashes, digest
+                if digest == of:
                     continue
                 shared = len(np.intersect1d(first, hashes, assume_unique=True))
                 if 100 * shared >= percent * (len(first) + len(hashes) - shared):
@@ -271,11 +271,13 @@ def near_duplicates(
 
     classes = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"))
     one = sketches.where("n > 0").join(classes, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
-    one = one.checkpoint()
+    # Classes have numbers of their own, as an id can occur with several texts.
+    one = one.withColumnRenamed("id", "member").withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(one.select("id", "digest"), "id")
-        both = docs.join(small_lookup(ends, 2_000_000), "id").select("a", "b", "digest", "text")
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+        ends = ends.join(one.select("id", "member", "digest"), "id").select("a", "b", "digest", F.col("member").alias("id"))
+        both = docs.join(F.broadcast(ends) if pairs.count() <= 1_000_000 else ends, "id").select("a", "b", "digest", "text")
         return both.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_compare(n, percent), _PAIR)
 
     grams = one.select(F.explode("prefix").alias("gram"), "id", "spare")
@@ -295,16 +297,30 @@ def near_duplicates(
             .where("least < most")
             .select("gram", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
         )
-        own = F.pmod(F.xxhash64("id", F.lit(seed)), "blocks").cast("int")
-        others = F.array("block") if best else F.sequence(F.lit(0), F.col("blocks") - 1)
+        own = lambda blocks: F.pmod(F.xxhash64("id", F.lit(seed)), blocks).cast("int")
+        dealt = buckets.join(mixed, "gram").select("gram", own(F.col("blocks")).alias("block"), F.lit(0).alias("strays"), "id")
+        if not best:
+            large = mixed.where("blocks > 1").checkpoint()
+            inside = rows.join(F.broadcast(large), "gram")
+            groups = inside.groupBy("gram", "blocks", "label").agg(F.count("*").alias("n"))
+            groups = groups.groupBy("gram", "blocks").agg(
+                F.max_by("label", F.struct("n", "label")).alias("largest"),
+                F.ceil((F.sum("n") - F.max("n")) / block).cast("int").alias("parts"),
+            ).checkpoint()
+            # Every text of a large bucket meets each part of the strays, in the block of either.
+            each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+            all_rows = rows.join(F.broadcast(groups), "gram")
+            strays = all_rows.where("label != largest").withColumn("strays", own(F.col("parts")))
+            dealt = (
+                dealt.join(F.broadcast(large), "gram", "left_anti")
+                .union(all_rows.withColumns({"block": own(F.col("blocks")), "strays": each("parts")}).select(*dealt.columns))
+                .union(strays.withColumn("block", each("blocks")).select(*dealt.columns))
+            )
         dealt = (
-            buckets.join(mixed, "gram").withColumn("block", own).withColumn("other", F.explode(others))
-            .select("gram", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "block", "id")
-            .join(known, "id")
-            .repartition("gram", "left", "right")
-            .sortWithinPartitions("gram", "left", "right", "low", "id")
-            .select("gram", "left", "right", "block", "id", "n", "label", "bits")
+            dealt.join(known, "id")
+            .repartition("gram", "block", "strays")
+            .sortWithinPartitions("gram", "block", "strays", "low", "id")
+            .select("gram", "block", "strays", "id", "n", "label", "bits")
         )
         return dealt.mapInArrow(_search(percent, best), _PAIR).distinct().checkpoint()
 
@@ -314,7 +330,10 @@ def near_duplicates(
         found = found.union(more) if found else more
         labels = components(found)
 
-    classes = classes.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("component"))
+    linked = one.join(labels, "id").select("digest", "member", "label").checkpoint()
+    smallest = linked.groupBy(F.col("label").alias("group")).agg(F.min("member").alias("component"))
+    linked = lookup_join(linked, smallest, "label", "group", "inner").select("digest", "component")
+    classes = classes.join(linked, "digest", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return (
         sketches.select("id", "n", "digest")
         .join(classes, "digest", "left")

@@ -68,11 +68,11 @@ def mixing_plan(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", "source", "mix_slot", "mix_offset")
 
 
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens by source, language and tokenizer version after loading all documents into a new store."""
+def token_totals(spark: SparkSession, batches: list[tuple[int, DataFrame]]) -> DataFrame:
+    """Tokens by source, language and tokenizer version after applying numbered batches of changes to a new store."""
     store = new_work_dir(spark, "token-counts")
-    docs = read(spark, root, "documents").withColumn("deleted", F.lit(False))
-    token_counts.apply_batch(docs, store, 1, "byte_bpe_50k", token_counts.default_ranks())
+    for number, changes in batches:
+        token_counts.apply_batch(changes, store, number, "byte_bpe_50k", token_counts.default_ranks())
     return token_counts.totals(spark, store)
 
 

@@ -78,6 +78,14 @@ def mix_sources(
     ensure_checkpoint_dir(spark)
     runs = max(1, -(-docs.count() // rows_per_run))
 
+    # All columns of the caller's travel in one, so that no name can clash.
+    columns = [c for c in docs.columns if c not in ("mix_slot", "mix_offset")]
+    docs = docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), length.alias("length"),
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+    )
+    id_col, source_col, length = "id", "source", F.col("length")
+
     # A running sum of characters per source in two levels: within runs, then over the runs.
     shuffled = F.xxhash64(F.col(id_col))
     rows = docs.withColumns({"__len": length, "__run": F.pmod(F.shiftright(shuffled, 20), F.lit(runs))})
@@ -127,7 +135,5 @@ def mix_sources(
         F.broadcast(slots) if len(slot) <= BROADCAST_BLOCKS else slots,
         (F.col("__group") == F.col("__of")) & (F.col("__block") * F.col("__size") + F.col("__turn") == F.col("__index")),
     )
-    keep = [c for c in docs.columns if c not in ("mix_slot", "mix_offset")]
-    return timed.select(
-        *keep, F.col("__slot").alias("mix_slot"), (F.col("__at") % block_chars).alias("mix_offset")
-    ).orderBy("mix_slot", "mix_offset", id_col)
+    placed = timed.select("row", "id", F.col("__slot").alias("slot"), (F.col("__at") % block_chars).alias("offset"))
+    return placed.orderBy("slot", "offset", "id").select("row.*", F.col("slot").alias("mix_slot"), F.col("offset").alias("mix_offset"))

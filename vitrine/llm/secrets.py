@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.session import ensure_checkpoint_dir
@@ -21,33 +21,29 @@ KINDS = ("assign", "access", "hex", "login", "key", "endpoint")
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: int, value_group: int = 0, shortest: int = 0) -> Column:
-    """Spans (start, kind, end) in code points of a pattern's matches.
+_MATCH = "array<struct<kind:int,number:int,gap:int,hit:int,counts:boolean>>"
 
-    A match starts where the texts between the matches and the earlier matches end.
-    Matches whose ``value_group`` is shorter than ``shortest`` are left out afterwards.
+
+def _matches(text: Column, pattern: str, kind: int, value_group: int = 0, shortest: int = 0) -> Column:
+    """A pattern's matches by number: characters since the match before, own characters, and whether it counts.
+
+    It does not if its ``value_group`` is shorter than ``shortest``.
     """
     between = F.transform(F.split(text, pattern, -1), F.length)
     hits = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + x["hit"]).alias("end"))
-        spans = F.when(x["value"] >= shortest, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((begin + x["hit"]).alias("at"), spans.alias("spans"))
-
     # The text after the last match has no partner in the other arrays.
     matches = F.arrays_zip(F.slice(between, 1, F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
-    found = F.aggregate(matches, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPAN))
+    numbered = F.transform(matches, lambda x, k: F.struct(
+        F.lit(kind).alias("kind"), k.alias("number"), x["gap"].alias("gap"), x["hit"].alias("hit"),
+        (x["value"] >= shortest).alias("counts")))
+    return F.when(text.rlike(pattern), numbered).otherwise(F.array()).cast(_MATCH)
 
 
 def _listed(spans: Column) -> Column:
-    """``kind:start:end`` of each span by start, then kind, joined by commas."""
+    """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
-    words = F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
+    words = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
     return F.array_join(words, ",")
 
 
@@ -55,7 +51,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Secrets of every text, one row per input row.
 
     Gives ``id_col``, the base spans ``base`` and all spans ``spans`` as arrays of (start,
-    kind, end): code points, end exclusive, kind an index of ``KINDS``. Base spans are
+    kind, end) by start, then kind: code points, end exclusive, kind an index of ``KINDS``. Base spans are
     assignments, access identifiers and long hex strings. The weak kinds (login, key,
     endpoint) count only as part of a credential: a login or endpoint with at most ``reach``
     characters between it and a secret, a bare key as close to an identifier or endpoint. These
@@ -65,35 +61,38 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    parts = [
-        _spans(text, ASSIGN, 0, value_group=2, shortest=6),
-        *[_spans(text, p, k + 1) for k, p in enumerate((ACCESS, HEX, LOGIN, KEY, ENDPOINT))],
-    ]
+    patterns = enumerate((ACCESS, HEX, LOGIN, KEY, ENDPOINT), start=1)
+    matches = [_matches(text, ASSIGN, 0, value_group=2, shortest=6), *[_matches(text, p, k) for k, p in patterns]]
     rows = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .select("id", F.monotonically_increasing_id().alias("row"), F.concat(*parts[:3]).alias("base"),
-                F.concat(*parts[3:]).alias("weak"))
+        .select("id", F.monotonically_increasing_id().alias("row"), F.concat(*matches).alias("matches"))
         .checkpoint()  # fixes the row numbers
     )
+    # A match ends where the texts between the matches of its kind and these matches up to it end.
+    upto = Window.partitionBy("row", "kind").orderBy("number")
     part = (
-        rows.where(F.size("weak") > 0)
-        .select("row", F.explode(F.concat("base", "weak")).alias("s"))
-        .select("row", "s", F.col("s.kind").isin(0, 2, 4).alias("secret"))
+        rows.select("row", F.explode("matches").alias("m")).select("row", "m.*")
+        .withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(upto).cast("int")).where("counts")
+        .select("row", F.struct((F.col("end") - F.col("hit")).alias("start"), "kind", "end").alias("s"),
+                F.col("kind").isin(0, 2, 4).alias("secret"))
+        .checkpoint()
     )
     # A part is in every stretch that it covers, and is looked for in one more on either side.
     cells = lambda more: F.explode(F.expr(f"sequence(s.start div {reach} - {more}, s.end div {reach} + {more})"))
-    near = part.select("row", cells(1).alias("cell"), F.col("s").alias("o"), F.col("secret").alias("other"))
+    with_weak = part.where("s.kind >= 3").select("row").distinct()
+    near = part.join(with_weak, "row", "left_semi").select(
+        "row", cells(1).alias("cell"), F.col("s").alias("o"), F.col("secret").alias("other"))
     gap = F.greatest("s.start", "o.start") - F.least("s.end", "o.end")
     linked = (
         part.where("s.kind >= 3").withColumn("cell", cells(0))
         .join(near, ["row", "cell"])
         .where((F.col("secret") != F.col("other")) & (gap <= reach))
-        .groupBy("row")
-        .agg(F.collect_set("s").alias("linked"))
+        .select("row", "s").distinct()
     )
-    return rows.join(linked, "row", "left").select(
-        F.col("id").alias(id_col), "base",
-        F.concat("base", F.coalesce("linked", F.array().cast(_SPAN))).alias("spans"),
+    found = part.where("s.kind < 3").select("row", "s").union(linked).groupBy("row").agg(F.sort_array(F.collect_list("s")).alias("spans"))
+    spans = F.coalesce("spans", F.array().cast(_SPAN))
+    return rows.join(found, "row", "left").select(
+        F.col("id").alias(id_col), F.filter(spans, lambda s: s["kind"] < 3).alias("base"), spans.alias("spans")
     )
 
 
