@@ -26,6 +26,7 @@ RAW_TABLES = (
     "user_updates",
     "country_regions",
     "brand_tiers",
+    "events",
 )
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
-from vitrine.operators.baskets import also_bought
+from vitrine.operators.baskets import also_bought, product_bundles
+from vitrine.sources.tables import ShopTables
 
 
 def test_busy_customers_count_in_full(spark):
@@ -20,3 +21,23 @@ def test_busy_customers_count_in_full(spark):
         best = sorted((-n, other) for (this, other), n in shared.items() if this == p)[:5]
         expected |= {(p, rank + 1, other, -n) for rank, (n, other) in enumerate(best)}
     assert set(map(tuple, also_bought(orders, products, block=3).collect())) == expected
+
+
+def test_product_bundles_match_brute_force(spark, odd):
+    tables = ShopTables(spark, odd)
+    rows = [(u, p, None) for u in range(1, 8) for p in (1, 2, 3, 4)[: 2 + u % 3]] * 2 + [(1001, 1, None), (None, 2, None), (3, 99, None), (3, None, None)]
+    orders = spark.createDataFrame(rows, "user_id bigint, product_id bigint, quantity int")
+    products = spark.createDataFrame([(p,) for p in (1, 2, 3, 4)], "product_id bigint")
+    for orders, products, least in ((orders, products, 2), (tables.orders, tables.products, 3)):
+        known = {r.product_id for r in products.collect()}
+        bought: dict = {}
+        for r in orders.collect():
+            if r.product_id in known and r.user_id not in (None, 1001):
+                bought.setdefault(r.user_id, set()).add(r.product_id)
+        pairs = Counter(c for items in bought.values() for c in combinations(sorted(items), 2))
+        triples = Counter(c for items in bought.values() for c in combinations(sorted(items), 3) if all(pairs[p] >= least for p in combinations(c, 2)))
+        found = {(r.products, r.size, r.customers) for r in product_bundles(orders, products, min_customers=least).collect()}
+        assert {x for x in found if x[1] == 3} == {(",".join(map(str, c)), 3, n) for c, n in triples.items() if n >= least}
+        for listed, size, customers in found:
+            items = set(map(int, listed.split(",")))
+            assert size == len(items) and customers == sum(items <= other for other in bought.values())

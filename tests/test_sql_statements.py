@@ -6,12 +6,12 @@ import pytest
 
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
-from vitrine.operators import baskets, changes, enrich, fulfilment, kpis, quality, reports, star
+from vitrine.operators import baskets, changes, enrich, fulfilment, history, kpis, parcels, quality, reports, star, visits
 from vitrine.plans import kpis as kpi_jobs
 from vitrine.plans import checks as check_jobs
 from vitrine.plans import feeds as feed_jobs
 from vitrine.plans import reports as report_jobs
-from vitrine.plans import warehouse
+from vitrine.plans import etl, warehouse
 
 CASES = {
     "dim_time": (kpi_jobs.dim_time, star.DIM_TIME_SQL),
@@ -68,6 +68,11 @@ CASES = {
     "basket_size_distribution": (report_jobs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     "also_bought": (report_jobs.also_bought, baskets.ALSO_BOUGHT_SQL),
     "refresh_warehouse": (warehouse.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL),
+    "build_star_with_history": (etl.build_star_with_history, history.FACT_WITH_HISTORY_SQL),
+    "parcels_in_transit": (feed_jobs.parcels_in_transit, parcels.PARCELS_IN_TRANSIT_SQL),
+    "delivery_promise": (feed_jobs.delivery_promise, parcels.DELIVERY_PROMISE_SQL),
+    "reconcile_order_feeds": (feed_jobs.reconcile_order_feeds, parcels.RECONCILE_ORDER_FEEDS_SQL),
+    "shopping_sessions": (report_jobs.shopping_sessions, visits.SHOPPING_SESSIONS_SQL),
     "warehouse_as_of": (warehouse.warehouse_as_of, warehouse.WAREHOUSE_AS_OF_SQL),
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,27 @@ from vitrine.operators.joins import small_lookup
 from vitrine.session import ensure_checkpoint_dir
 
 
+def product_bundles(orders: DataFrame, products: DataFrame, guest: int = 1001, min_customers: int = 5) -> DataFrame:
+    """Sets of three or more products that at least ``min_customers`` customers bought, with their number.
+
+    Orders of the shared ``guest`` account and of unknown products do not count; orders of a product at any time
+    count once per customer. The sets are found with frequent-pattern trees, one for each group of products.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    baskets = (
+        orders.where((F.col("user_id") != guest) & F.col("product_id").isNotNull())
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .groupBy("user_id").agg(F.collect_set("product_id").alias("items"))
+        .where(F.size("items") >= 3).checkpoint()
+    )
+    # The least support is a share; half a customer less keeps its rounding from asking for one too many.
+    share = min(1.0, (min_customers - 0.5) / max(1, baskets.count()))
+    sets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.size("items") >= 3)
+    return sets.select(
+        F.array_join(F.array_sort("items"), ",").alias("products"), F.size("items").alias("size"), F.col("freq").alias("customers")
+    ).where(F.col("customers") >= min_customers)
+
+
 def also_bought(orders: DataFrame, products: DataFrame, guest: int = 1001, top: int = 5, block: int = 1000) -> DataFrame:
     """For each product, the ``top`` others that most of its customers bought too.
 

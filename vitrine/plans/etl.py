@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import kpis
 from vitrine.operators.star import Star, build_star, dim_products as make_dim_products, dim_users as make_dim_users
-from vitrine.operators.star import fact_orders_increment
+from vitrine.operators.changes import scd2_user_history
+from vitrine.operators.history import fact_with_history
+from vitrine.operators.star import dim_time, fact_orders_increment
 from vitrine.schemas import CSV_HEADERS, SHOP_ORDERS
 from vitrine.session import new_work_dir
 from vitrine.sources import storage
@@ -47,6 +49,25 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return run_star_build(spark, root, new_work_dir(spark, "star"))
 
 
+def run_star_with_history(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Publish the star with one user row per version; returns the fact, which shows customers as they were.
+
+    The history is written first and read back, so that the fact refers to the published versions.
+    """
+    t = ShopTables(spark, raw_root)
+    tables = {"dim_users": scd2_user_history(t.users, t.user_updates), "dim_products": make_dim_products(t.products, t.brand_tiers),
+              "dim_time": dim_time(t.orders)}
+    for name, table in tables.items():
+        storage.write_parquet(table, f"{out_root}/{name}")
+    versions, products = (spark.read.parquet(f"{out_root}/{name}") for name in ("dim_users", "dim_products"))
+    storage.write_parquet(fact_with_history(t.orders, versions, products), f"{out_root}/fact_orders")
+    return spark.read.parquet(f"{out_root}/fact_orders")
+
+
+def build_star_with_history(spark: SparkSession, root: str) -> DataFrame:
+    return run_star_with_history(spark, root, new_work_dir(spark, "star_with_history"))
+
+
 def run_csv_warehouse(
     spark: SparkSession, folders: Mapping[str, str], brand_tiers: DataFrame, database: str, out_root: str
 ) -> Star:

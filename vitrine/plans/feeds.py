@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import changes, fulfilment
+from vitrine.operators import changes, fulfilment, parcels
 from vitrine.schemas import SHOP_ORDERS
 from vitrine.session import new_work_dir
 from vitrine.sources.storage import recover, write_parquet
@@ -96,3 +96,16 @@ def return_reasons(spark: SparkSession, root: str) -> DataFrame:
 def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return fulfilment.carrier_performance(t.shipments, t.orders, t.users, t.country_regions)
+
+
+def parcels_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    return parcels.parcels_in_transit(ShopTables(spark, root).shipments)
+
+
+def delivery_promise(spark: SparkSession, root: str) -> DataFrame:
+    return parcels.delivery_promise(ShopTables(spark, root).shipments)
+
+
+def reconcile_order_feeds(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return parcels.reconcile_order_feeds(t.orders, t.order_updates, t.shipments, t.return_notices)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import baskets, enrich, reports
+from vitrine.operators import baskets, enrich, reports, visits
 from vitrine.sources.tables import ShopTables
 
 
@@ -167,3 +167,12 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 def also_bought(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return baskets.also_bought(t.orders, t.products)
+
+
+def product_bundles(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return baskets.product_bundles(t.orders, t.products)
+
+
+def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return visits.shopping_sessions(ShopTables(spark, root).events)

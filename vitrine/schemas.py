@@ -100,7 +100,15 @@ COUNTRY_REGIONS = _schema(("country", T.StringType()), ("region", T.StringType()
 
 BRAND_TIERS = _schema(("brand", T.StringType()), ("tier", T.StringType()))
 
+EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("ts", T.TimestampNTZType()),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
+    "events": EVENTS,
     "shop_users": SHOP_USERS,
     "shop_products": SHOP_PRODUCTS,
     "shop_orders": SHOP_ORDERS,

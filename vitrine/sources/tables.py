@@ -99,6 +99,10 @@ class ShopTables:
     def return_notices(self) -> DataFrame:
         return self.read("return_notices")
 
+    @property
+    def events(self) -> DataFrame:
+        return self.read("events")
+
     @property
     def order_drops(self) -> DataFrame:
         return self.read("order_drops")
