@@ -78,11 +78,11 @@ def mix_sources(
     ensure_checkpoint_dir(spark)
     runs = max(1, -(-docs.count() // rows_per_run))
 
-    # All columns of the caller's travel in one, so that no name can clash.
+    # The caller's columns are numbered on the way, so that no name can clash.
     columns = [c for c in docs.columns if c not in ("mix_slot", "mix_offset")]
     docs = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), length.alias("length"),
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+        *[F.col(f"`{c}`").alias(f"own{k}") for k, c in enumerate(columns)],
     )
     id_col, source_col, length = "id", "source", F.col("length")
 
@@ -135,5 +135,7 @@ def mix_sources(
         F.broadcast(slots) if len(slot) <= BROADCAST_BLOCKS else slots,
         (F.col("__group") == F.col("__of")) & (F.col("__block") * F.col("__size") + F.col("__turn") == F.col("__index")),
     )
-    placed = timed.select("row", "id", F.col("__slot").alias("slot"), (F.col("__at") % block_chars).alias("offset"))
-    return placed.orderBy("slot", "offset", "id").select("row.*", F.col("slot").alias("mix_slot"), F.col("offset").alias("mix_offset"))
+    ordered = timed.withColumn("__offset", F.col("__at") % block_chars).orderBy("__slot", "__offset", "id")
+    return ordered.select(
+        *[F.col(f"own{k}").alias(c) for k, c in enumerate(columns)], F.col("__slot").alias("mix_slot"), F.col("__offset").alias("mix_offset")
+    )
