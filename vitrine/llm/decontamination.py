@@ -9,20 +9,21 @@ from vitrine.operators.joins import small_lookup
 from vitrine.session import ensure_checkpoint_dir
 
 
-def shingle_hashes(text: Column, n: int) -> Column:
-    """64-bit hashes of all runs of ``n`` words, in order; fewer words give none.
+def _plain(text: Column) -> Column:
+    """The words of a text (anything but white space) in lower case, with blanks between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "))
 
-    Words are runs of anything but white space, in lower case.
-    """
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "))
-    words = F.transform(F.split(plain, " +"), lambda word: F.xxhash64(word))
 
-    def runs(w: Column) -> Column:
+def shingle_hashes(text: Column, *sizes: int) -> Column:
+    """64-bit hashes of all runs of ``n`` words, in order, for each ``n`` of ``sizes``."""
+    words = F.transform(F.split(_plain(text), " +"), lambda word: F.xxhash64(word))
+
+    def runs(w: Column, n: int) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), F.size(w) - n), lambda i: F.xxhash64(*[w[i + k] for k in range(n)]))
         return F.when(F.size(w) >= n, hashes).otherwise(F.array().cast("array<bigint>"))
 
     # A lambda over a one-element array binds the words, so that they are hashed once.
-    return F.flatten(F.transform(F.array(words), runs))
+    return F.flatten(F.transform(F.array(words), lambda w: F.concat(*[runs(w, n) for n in sizes])))
 
 
 def find_leaks(
@@ -46,15 +47,21 @@ def find_leaks(
     every document n-gram is looked up among the signatures only, and candidates are then
     verified by all n-grams of the item. The items are broadcast only if they are few.
 
-    Null, empty and short texts (under ``n`` words) contain nothing and are not contained.
+    An item of fewer than ``n`` words is one shingle as a whole: it is contained where its
+    words follow one another. Null, empty and blank texts contain nothing and are not contained.
     Repeated rows give their pairs once; if an id occurs with several texts, their n-grams
     count together. Rows without an id are not reported. Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
+    text = F.col(item_text_col)
+    items = items.select(
+        F.col(item_col).alias("item"), text.alias("text"), F.least(F.size(F.split(_plain(text), " +")), F.lit(n)).alias("words")
+    ).where((_plain(text) != "") & F.col(item_col).isNotNull())
+    sizes = sorted({n} | {row.words for row in items.select("words").distinct().collect()})  # n values at most
+    whole = F.coalesce(*[F.when(F.col("words") == k, shingle_hashes(F.col("text"), k)) for k in sizes])
     grams = (
-        items.select(F.col(item_col).alias("item"), F.explode(shingle_hashes(F.col(item_text_col), n)).alias("gram"))
-        .where("item IS NOT NULL")
+        items.select("item", F.explode(whole).alias("gram"))
         .distinct()
         .withColumn("n_item", F.count("*").over(Window.partitionBy("item")))
         .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("gram")))
@@ -65,7 +72,7 @@ def find_leaks(
     lacking = F.floor(largest * (100 - percent) / 100)
     signatures = small_lookup(grams.where(F.col("rank") <= lacking + 1).select("item", "gram"), 1_000_000)
     found = (
-        docs.select("doc", F.explode(shingle_hashes(F.col("text"), n)).alias("gram"))
+        docs.select("doc", F.explode(shingle_hashes(F.col("text"), *sizes)).alias("gram"))
         .join(signatures, "gram")
         .select("doc", "item")
         .distinct()
@@ -73,7 +80,7 @@ def find_leaks(
     )
     suspects = docs.join(small_lookup(found.select("doc").distinct(), 1_000_000), "doc", "left_semi")
     return (
-        suspects.select("doc", F.explode(shingle_hashes(F.col("text"), n)).alias("gram"))
+        suspects.select("doc", F.explode(shingle_hashes(F.col("text"), *sizes)).alias("gram"))
         .join(small_lookup(grams.select("item", "gram", "n_item"), 1_000_000), "gram")
         .distinct()
         .groupBy("doc", "item", "n_item")

@@ -16,6 +16,21 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
 
 
+def _some(column: str) -> Column:
+    """The column as a struct, or null; Spark takes the minimum of structs in one pass over sorted rows."""
+    return F.when(F.col(column).isNotNull(), F.struct(column))
+
+
+def _merge(runs: DataFrame) -> DataFrame:
+    """One row per digest of each run, from the sorted rows of all that now belong to the run."""
+    return (
+        runs.repartition("part", "run")
+        .sortWithinPartitions("part", "run", "digest")
+        .groupBy("part", "run", "digest")
+        .agg(F.min("keep").alias("keep"), F.sum("size").alias("size"))
+    )
+
+
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which row of each group of equal texts stays.
 
@@ -25,9 +40,11 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     repeat the id that stays, one is kept. An id that is null is never the smallest unless
     the whole group has none. An empty table gives an empty result; other columns are not read.
 
-    Rows are dealt into runs by id. Each round merges ``FAN_IN`` neighbouring runs, keeping
-    for every digest the smallest id and the number of rows, so that a text copied a
-    billion times meets as a few rows per task in every round. The answer returns to the
+    Rows are dealt into runs by id, and each run is sorted by digest. Each round merges
+    ``FAN_IN`` neighbouring runs into a sorted one, which keeps the smallest id and the
+    number of rows of every digest, so that a text copied a billion times meets as a few
+    rows per task in every round. Runs are cut into ranges of digests that merge apart from
+    each other, so the last runs are spread over all tasks too. The answer returns to the
     rows through the first level of runs, which spreads them just as far.
     """
     spark = docs.sparkSession
@@ -40,15 +57,12 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         text_digest(F.col(text_col)).alias("digest"),
         F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(FAN_IN**rounds)).alias("run"),
     ).checkpoint()
-    runs = rows.groupBy("run", "digest").agg(F.min("id").alias("keep"), F.count("*").alias("size"))
-    merged = runs
+    part = F.floor(F.conv(F.substring("digest", 1, 8), 16, 10).cast("bigint") * (FAN_IN * tasks) / 2**32)
+    merged = runs = _merge(rows.select("run", part.alias("part"), "digest", _some("id").alias("keep"), F.lit(1).alias("size")))
     for _ in range(rounds):
-        merged = (
-            merged.withColumn("run", F.expr(f"run div {FAN_IN}"))
-            .groupBy("run", "digest")
-            .agg(F.min("keep").alias("keep"), F.sum("size").alias("size"))
-        )
-    answer = runs.select("run", "digest").join(merged.drop("run"), "digest")
+        merged = _merge(merged.withColumn("run", F.expr(f"run div {FAN_IN}")))
+    merged = merged.select("digest", F.col("keep.id").alias("keep"), "size")
+    answer = runs.select("run", "digest").join(merged, "digest")
     first = F.row_number().over(Window.partitionBy("run", "digest", "id").orderBy("id")) == 1
     return rows.join(answer, ["run", "digest"]).select(
         F.col("id").alias(id_col),
