@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import changes, fulfilment, parcels
-from vitrine.schemas import SHOP_ORDERS
 from vitrine.session import new_work_dir
-from vitrine.sources.storage import recover, write_parquet
+from vitrine.sources import order_table
 from vitrine.sources.tables import ShopTables
 
 
@@ -60,22 +59,16 @@ def ingest_order_drops(spark: SparkSession, root: str) -> DataFrame:
     return parsed.valid
 
 
-def merge_drops_into_table(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
-    """Upsert landed records into the Parquet order table at ``table`` and replace
-    it as a whole (written beside it, then swapped in). Returns the new table."""
-    recover(spark, table)
-    current = spark.read.schema(SHOP_ORDERS).parquet(table)
-    write_parquet(changes.merge_order_drops(current, records), table)
-    return spark.read.schema(SHOP_ORDERS).parquet(table)
-
-
 def merge_order_drops(spark: SparkSession, root: str) -> DataFrame:
-    """The order table after merging the valid landed records, written under the shared folder."""
-    t = ShopTables(spark, root)
-    records = changes.ingest_order_drops(t.order_drops).valid
+    """The order table after merging the valid landed records.
+
+    The raw orders are laid out as an updatable table under the shared folder first; the
+    merge then rewrites only the folders of order ids that have records.
+    """
     table = new_work_dir(spark, "merge_order_drops") + "/shop_orders"
-    write_parquet(changes.merge_order_drops(t.orders, records), table)
-    return spark.read.schema(SHOP_ORDERS).parquet(table)
+    order_table.write_orders(ShopTables(spark, root).orders, table)
+    order_table.merge_into(spark, table, ingest_order_drops(spark, root))
+    return order_table.read_orders(spark, table)
 
 
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     swap_in(spark, staged, path)
 
 
+def swap_in_partitions(spark: SparkSession, staged: str, target: str) -> None:
+    """Move each partition folder of the complete table ``staged`` into the table ``target``.
+
+    Partitions that are replaced are moved aside, others stay. The emptied staging folder is removed.
+    """
+    for name in subfolders(spark, staged):
+        swap_in(spark, f"{staged}/{name}", f"{target.rstrip('/')}/{name}")
+    fs, staged_path = _fs(spark, staged)
+    fs.delete(staged_path, True)
+
+
+def recover_partitions(spark: SparkSession, target: str) -> None:
+    """Bring back partitions of ``target`` whose replacement stopped between its two renames."""
+    fs, target_path = _fs(spark, target)
+    names = [s.getPath().getName() for s in fs.listStatus(target_path)] if fs.exists(target_path) else []
+    for name in {n[1:].partition(".replaced-")[0] for n in names if n[0] == "." and ".replaced-" in n} - set(names):
+        recover(spark, f"{target.rstrip('/')}/{name}")
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table (its ``_SUCCESS`` marker)."""
     fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
