@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from vitrine.schemas import ORDER_UPDATES, SHOP_ORDERS
 from vitrine.streaming import jobs
 
@@ -46,6 +49,34 @@ def test_order_status_stream_survives_restart(spark):
     assert sorted(r.update_id for r in jobs.read_order_status_orphans(spark, sink).collect()) == [2, 6]
 
 
+def test_order_status_is_compacted_and_survives_a_stop_in_between(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="vitrine-stream-test-")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/status", f"{work}/ckpt"
+    orders = spark.createDataFrame([(o, 1, 1, 1, None, "Pending", None, T0, T0) for o in range(5)], SHOP_ORDERS)
+    monkeypatch.setattr(jobs, "COMPACT", 2)
+    write_once, stops = jobs.write_once, [True]
+
+    def stop_once(df, path):
+        if "status_base" in path and stops:
+            stops.pop()
+            raise OSError("stopped")
+        return write_once(df, path)
+
+    monkeypatch.setattr(jobs, "write_once", stop_once)
+    for k in range(5):
+        # Made-up changes: order 0 changes every time, another order once.
+        rows = [(2 * k, 0, "Completed", _h(k), _h(k)), (2 * k + 1, k, "Returned", _h(k), _h(k))]
+        spark.createDataFrame(rows, ORDER_UPDATES).coalesce(1).write.mode("append").parquet(landing)
+        if k == 1:
+            with pytest.raises(Exception, match="stopped"):
+                jobs.start_order_status(spark, landing, orders, sink, ckpt).awaitTermination(300)
+        jobs.start_order_status(spark, landing, orders, sink, ckpt).awaitTermination(300)
+        found = {r.order_id: (r.status_time, r.changes) for r in jobs.read_order_status(spark, sink, orders).collect()}
+        assert found == {i: (_h(i), 1) for i in range(1, k + 1)} | {0: (_h(k), k + 2)}
+    assert len(jobs.read_order_status(spark, sink, orders).inputFiles()) < 5 + len(orders.inputFiles())
+    assert sorted(os.listdir(f"{sink}/status_base")) == ["epoch=1", "epoch=3"]
+
+
 def test_dedup_stream_keeps_late_first_deliveries(spark):
     work = tempfile.mkdtemp(prefix="vitrine-stream-test-")
     landing, sink, ckpt = f"{work}/landing", f"{work}/changes", f"{work}/ckpt"

@@ -189,6 +189,12 @@ def start_dedup_order_updates(
 # --------------------------------------------------------------------------
 
 
+#: Epochs after which the order status so far is merged into one table.
+COMPACT = 50
+
+_STATUS = "order_id bigint, last struct<event_time: timestamp_ntz, update_id: bigint, status: string>, changes bigint"
+
+
 def start_order_status(
     spark: SparkSession,
     landing: str,
@@ -203,7 +209,10 @@ def start_order_status(
     ``status`` an order's latest counted change and their number per epoch, and
     ``orphans`` every change that names an order absent from ``orders``. The latest
     change is the greatest (event time, update id), so a late one never overrides a
-    newer one, and the epochs of an order merge in any sequence.
+    newer one, and the epochs of an order merge in any sequence. Every ``COMPACT`` epochs
+    all status so far is merged into one table in ``status_base``, so that readers open that
+    and the few epochs after it, however long the stream has run. The folders of merged
+    epochs are not read any more; removing them is left to the lake's retention policy.
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
@@ -222,18 +231,31 @@ def _write_status_epoch(batch: DataFrame, epoch_id: int, orders: DataFrame, sink
         F.max(F.struct("event_time", "update_id", "status")).alias("last"), F.count(F.lit(1)).alias("changes")
     )
     write_once(status, f"{sink}/status/{epoch}")
+    if (epoch_id + 1) % COMPACT == 0:
+        write_once(_merged_status(batch.sparkSession, sink, epoch_id), f"{sink}/status_base/{epoch}")
     named = small_lookup(changes.select("order_id").distinct())
     known = orders.select("order_id").join(named, "order_id", "left_semi")
     write_once(order_update_orphans(known, changes), f"{sink}/orphans/{epoch}")
     return changes
 
 
+def _merged_status(spark: SparkSession, sink: str, last_epoch: int | None = None) -> DataFrame:
+    """Latest counted change of each order and their number, up to ``last_epoch`` (all epochs by default)."""
+
+    def epochs(table: str) -> list[int]:
+        found = (int(name.partition("=")[2]) for name in subfolders(spark, f"{sink}/{table}"))
+        return sorted(k for k in found if last_epoch is None or k <= last_epoch)
+
+    base = epochs("status_base")[-1:]
+    folders = [f"{sink}/status_base/{_EPOCH}={k}" for k in base]
+    folders += [f"{sink}/status/{_EPOCH}={k}" for k in epochs("status") if not base or k > base[0]]
+    rows = spark.read.schema(_STATUS).parquet(*folders) if folders else spark.createDataFrame([], _STATUS)
+    return rows.groupBy("order_id").agg(F.max("last").alias("last"), F.sum("changes").alias("changes"))
+
+
 def read_order_status(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
     """Current status of every order of ``orders`` that has counted changes."""
-    merged = spark.read.parquet(f"{sink}/status").groupBy("order_id").agg(
-        F.max("last").alias("last"), F.sum("changes").alias("changes")
-    )
-    return merged.join(orders.select("order_id"), "order_id", "left_semi").select(
+    return _merged_status(spark, sink).join(orders.select("order_id"), "order_id", "left_semi").select(
         "order_id", F.col("last.status").alias("status"), F.col("last.event_time").alias("status_time"), "changes"
     )
 
@@ -289,9 +311,8 @@ def start_late_order_alerts(
             fresh = F.col("timestamp") > F.lit(before).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
         changed = small_lookup(changes.select("order_id").distinct())
         looked_at = dated.where(fresh).unionByName(dated.where(~fresh).join(changed, "order_id", "left_semi"))
-        status = session.read.parquet(f"{sink}/status").where(F.col(_EPOCH) <= epoch_id)
-        status = status.join(small_lookup(looked_at.select("order_id")), "order_id", "left_semi")
-        latest = status.groupBy("order_id").agg(F.max("last").alias("last"))
+        named = small_lookup(looked_at.select("order_id"))
+        latest = _merged_status(session, sink, epoch_id).join(named, "order_id", "left_semi").select("order_id", "last")
         current = F.coalesce("last.status", canonical_status(F.col("order_status")))
         alerts = looked_at.join(latest, "order_id", "left").select(
             "order_id", F.col("timestamp").alias("ordered_at"), "total_price",
