@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations, permutations
 
+from vitrine.operators import baskets
 from vitrine.operators.baskets import also_bought, product_bundles
 from vitrine.sources.tables import ShopTables
 
@@ -41,3 +42,11 @@ def test_product_bundles_match_brute_force(spark, odd):
         for listed, size, customers in found:
             items = set(map(int, listed.split(",")))
             assert size == len(items) and customers == sum(items <= other for other in bought.values())
+
+
+def test_bundles_are_found_in_many_tasks(spark, monkeypatch):
+    """Customer u has bought products u to u + 19, so eighteen customers share three in a row."""
+    monkeypatch.setattr(baskets, "_PAIRS", 500)
+    orders = spark.createDataFrame([(u, p) for u in range(50) for p in range(u, u + 20)], "user_id bigint, product_id bigint")
+    found = product_bundles(orders, orders.select("product_id").distinct(), min_customers=18)
+    assert set(map(tuple, found.collect())) == {(f"{p},{p + 1},{p + 2}", 3, 18) for p in range(17, 50)}
