@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations, permutations
 
+from pyspark.sql.functions import spark_partition_id
+
 from vitrine.operators import baskets
 from vitrine.operators.baskets import also_bought, product_bundles
 from vitrine.sources.tables import ShopTables
@@ -44,6 +46,19 @@ def test_product_bundles_match_brute_force(spark, odd):
             assert size == len(items) and customers == sum(items <= other for other in bought.values())
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """Fifty customers of twenty products make 9,500 pairs out of a thousand rows."""
+    monkeypatch.setattr(baskets, "_PAIRS", 500)
+    rows = [(u, p) for u in range(50) for p in range(u, u + 20)]
+    orders = spark.createDataFrame(rows, "user_id bigint, product_id bigint")
+    pairs, tasks = baskets._paired(orders, ["user_id"], "product_id")
+    held = [r["count"] for r in pairs.groupBy(spark_partition_id()).count().collect()]
+    assert tasks == 21 and sum(held) == 9_500 and max(held) <= 8 * 190
+    shared = Counter(pair for u in range(50) for pair in permutations(range(u, u + 20), 2))
+    found = also_bought(orders, orders.select("product_id").distinct()).collect()
+    assert len(found) == 69 * 5 and all(r.shared_customers == shared[r.product_id, r.other_product_id] for r in found)
+
+
 def test_bundles_are_found_in_many_tasks(spark, monkeypatch):
     """Customer u has bought products u to u + 19, so eighteen customers share three in a row."""
     monkeypatch.setattr(baskets, "_PAIRS", 500)

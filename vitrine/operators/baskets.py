@@ -7,6 +7,7 @@ decide how many tasks make and count them.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -81,34 +82,19 @@ def also_bought(orders: DataFrame, products: DataFrame, guest: int = 1001, top:
     """For each product, the ``top`` others that most of its customers bought too.
 
     Orders of the shared ``guest`` account do not count. A customer's products are paired
-    with each other once, whatever the number of orders. The pairs of a customer with more
-    than ``block`` products are made in several tasks, each of which pairs one part of the
-    products with all of them.
+    with each other once, whatever the number of orders; ``block`` is the number of products
+    from which several tasks pair those of one customer.
     """
-    ensure_checkpoint_dir(orders.sparkSession)
-    bought = (
-        orders.where(F.col("user_id") != guest)
-        .select("user_id", "product_id")
-        .distinct()
-        .join(small_lookup(products.select("product_id")), "product_id", "left_semi")
-        .checkpoint()
-    )
-    busy = (
-        bought.groupBy("user_id")
-        .agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
-        .where("parts > 1")
-    )
-    dealt = bought.join(small_lookup(busy), "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    one = dealt.select(
-        "user_id", F.pmod(F.hash("product_id"), "parts").alias("part"), F.col("product_id").alias("a")
-    )
-    other = dealt.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product_id").alias("b")
+    pairs, tasks = _paired(_purchases(orders, products, guest), ["user_id"], "product_id", block)
+    # Pairs are counted in the cells of a grid. A product's pairs lie in one row and one column of it, so each
+    # cell can keep the best few of many, and only those are compared across cells.
+    side = 4 * math.isqrt(tasks) + 1
+    cells = pairs.select("a", "b", *[F.pmod(F.hash(x), F.lit(side)).alias(f"{x}_cell") for x in "ab"])
+    counted = cells.repartition(tasks, "a_cell", "b_cell").groupBy("a_cell", "b_cell", "a", "b").agg(
+        F.count(F.lit(1)).alias("shared_customers")
     )
-    pairs = one.join(other, ["user_id", "part"]).where("a < b")
-    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_customers"))
     directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("other_product_id")) for x, y in ("ab", "ba")]
-    both = pairs.select("shared_customers", F.inline(F.array(*directions)))
+    both = counted.select("shared_customers", F.inline(F.array(*directions)))
     best = Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "other_product_id")
     return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
         "product_id", "rank", "other_product_id", "shared_customers"
