@@ -192,3 +192,15 @@ def test_kpi_suite_publishes_each_report_exactly(spark, sf0001):
         assert published.dtypes == expected.dtypes
         assert Counter(map(tuple, published.collect())) == Counter(map(tuple, expected.collect()))
         assert counts[name] == published.count()
+
+
+def test_single_file_is_not_fed_by_a_shuffle(spark, tmp_path):
+    """The one writing task reads compressed columns, and the folder they lay in is gone afterwards."""
+    context, rows = spark.sparkContext, spark.range(0, 1000, 1, 4)
+    context.setJobGroup("single file", "export")
+    path = storage.export_single_file(rows, str(tmp_path), "numbers")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("single file")]
+    assert stages and all(len(ids) == 1 for ids in stages)
+    assert os.listdir(tmp_path) == ["numbers"] and spark.read.parquet(path).count() == 1000

@@ -157,16 +157,20 @@ def load_star(spark: SparkSession, root: str) -> Star:
 def export_single_file(df: DataFrame, root: str, name: str) -> str:
     """Compact ``df`` into exactly one Parquet file ``root/name/name.parquet``.
 
-    The file is written by one task into a staging folder beside the table's
-    folder, renamed there, and the staging folder is then swapped into place.
+    All tasks first write their rows, well compressed, into a folder of parts beside the table's
+    folder. One task then copies the columns of the parts into a file in a staging folder, which takes a
+    fraction of the bytes that the rows have in a shuffle. The file is renamed there, and the
+    staging folder is swapped into place.
     Use for tables a downstream tool needs as one file; at scale the single
     writer task is the bottleneck, so the default sink is ``write_parquet``.
     """
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{name}"
-    staged = staging_path(target)
-    df.repartition(1).write.parquet(staged)
+    staged, collected = staging_path(target), staging_path(target, "parts")
+    df.write.option("compression", "zstd").parquet(collected)
+    spark.read.schema(df.schema).parquet(collected).coalesce(1).write.parquet(staged)
     fs, staged_path = _fs(spark, staged)
+    fs.delete(_path(spark, collected), True)
     parts = [s.getPath() for s in fs.listStatus(staged_path) if s.getPath().getName().endswith(".parquet")]
     if len(parts) != 1:
         raise OSError(f"expected one data file in {staged}, found {len(parts)}")
