@@ -11,9 +11,11 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.operators import kpis, star
 from vitrine.schemas import BRAND_TIERS, SHOP_ORDERS, SHOP_PRODUCTS, SHOP_USERS
+from vitrine.sources.tables import ShopTables
 
 
 def _users(spark):
@@ -190,3 +192,15 @@ def test_dates_are_calendar_days(fixture_star):
     days = {r.date_id: (r.year, r.month, r.day) for r in fixture_star.dim_time.collect() if r.date_id}
     assert days["20230105"] == (2023, 1, 5)
     assert date(2023, 4, 1).strftime("%Y%m%d") in days
+
+
+def test_many_tasks_sum_the_same(spark, sf0001, monkeypatch):
+    t = ShopTables(spark, sf0001)
+    tables = star.build_star(t.users, t.products, t.orders, t.brand_tiers)
+    reports = kpis.return_rates, kpis.country_sales, kpis.clv_by_order_month
+    expected = [report(tables).collect() for report in reports]
+    monkeypatch.setattr(star, "_ORDERS_A_TASK", 100)
+    assert [report(tables).collect() for report in reports] == expected
+    orders = tables.fact_orders.withColumn("day", F.col("date_id"))
+    sums = star._sum_orders(orders, ["userkey", "month"])
+    assert sums.rdd.getNumPartitions() == orders.count() // 100 + 1

@@ -53,10 +53,21 @@ class Star:
 
 SUMS = ("orders", "priced", "revenue", "returned", "returned_revenue")
 
+#: Orders that one task sums per user.
+_ORDERS_A_TASK = 250_000
+
 
 def _sum_orders(orders: DataFrame, keys) -> DataFrame:
-    """Per ``keys``: orders, those with a price, their revenue, returned orders and their revenue."""
+    """Per ``keys``: orders, those with a price, their revenue, returned orders and their revenue.
+
+    Sums per user are nearly as many as the orders, so summing before the shuffle would only fill memory. The orders
+    are dealt out instead, to as many tasks as they need; without another key than the user, also by day, since
+    a shared account may hold a large part of them.
+    """
     status, price = F.col("order_status"), F.col("total_price")
+    if {"userkey", "user_id"} & {*keys} and (tasks := orders.count() // _ORDERS_A_TASK + 1) > 1:
+        alone = {*keys} <= {"userkey", "user_id", "country"}
+        orders = orders.select(*{*keys, "day", "order_status", "total_price"}).repartition(tasks, *keys, *["day"] * alone)
     return orders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(price).alias("priced"),
