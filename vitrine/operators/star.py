@@ -48,7 +48,9 @@ class Star:
         if "premium_member" not in keys:
             return _sum_orders(fact, keys)
         per_user = _sum_orders(fact, {*keys, "userkey"} - {"premium_member"})
-        return _add_sums(per_user.join(self.dim_users.select("userkey", "premium_member"), "userkey", "left"), keys)
+        flagged = per_user.join(self.dim_users.select("userkey", "premium_member"), "userkey", "left")
+        # A user has one flag, so sums per user have the grain that is asked for.
+        return flagged.select(*keys, *SUMS) if "userkey" in keys else _add_sums(flagged, keys)
 
 
 SUMS = ("orders", "priced", "revenue", "returned", "returned_revenue")
