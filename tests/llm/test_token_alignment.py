@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -80,6 +83,53 @@ def test_alignment_matches_byte_ranges(spark, encoders, small):
     assert token_alignment.link_strength(nothing).count() == 0
 
 
+def assert_aligned(encoders, texts):
+    found = token_alignment.Aligner(*encoders).align(pa.array(texts, pa.string()))
+    for text, n_a, n_b, n_groups, groups, links, times in zip(texts, *(column.to_pylist() for column in found), strict=True):
+        a, b, expected, pairs = plain(encoders, text)
+        assert (n_a, n_b, n_groups, groups) == (len(a), len(b), len(expected.split(";")) if expected else 0, expected), text
+        assert list(zip(links, times)) == sorted(Counter(x << 32 | y for x, y in pairs).items()), text
+
+
+def test_words_align_as_in_their_texts(encoders):
+    rng = random.Random(5)
+    # Made-up texts with white space of all kinds between, before and after words.
+    parts = ["a", "the", "é", "日", "😀", "’", "'s", "1", ".", "▁", *"    \n\t\x00\x1c\x7f\x85\xa0\u2003\u200b\u3000\u0301"]
+    assert_aligned(encoders, ["", None, *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000))])
+    assert_aligned(encoders, [None])
+    assert_aligned(encoders, [])
+
+
+def test_repeated_words_are_encoded_once(encoders):
+    seen = []
+
+    class Counting:
+        def __init__(self, encoder):
+            self.encoder, self.tokens, self.cross_words = encoder, encoder.tokens, False
+
+        def encode(self, text):
+            seen.append(len(text))
+            return self.encoder.encode(text)
+
+    texts = [f"the same words again and again, but {k % 7} times" for k in range(1000)]
+    token_alignment.Aligner(*map(Counting, encoders)).align(pa.array(texts))
+    assert sum(seen) < 4 * len(texts[0])
+
+
+def test_tokens_may_reach_over_words(encoders):
+    import sentencepiece
+
+    model = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(["of the end of the day", "in the end of the week"] * 20), model_writer=model, vocab_size=300,
+        model_type="bpe", split_by_whitespace=False, byte_fallback=True, normalization_rule_name="identity",
+        remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2,
+    )
+    pieces = encoding.Pieces(model.getvalue())
+    assert pieces.cross_words and not encoders[1].cross_words
+    assert_aligned((encoders[0], pieces), ["of the end of the day", "the end", "in the end  of the week "])
+
+
 def test_long_texts_encode_like_whole_ones(encoders):
     text = " Words, and 12 more: " + "the fox’s den  is\nwarm " * 300
     for encoder in encoders:
